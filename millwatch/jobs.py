@@ -240,7 +240,8 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = quality.quarantine_flags(tables.readings(spark, data_dir))
     out = new_run_dir(spark, "quarantine")
     flagged.write.partitionBy("quarantined").parquet(out)
-    back = spark.read.parquet(out)
+    schema = "time timestamp, tag string, value double, unit string, reason string, quarantined boolean"
+    back = spark.read.schema(schema).parquet(out)
     return back.select("time", "tag", "value", "unit", "quarantined", "reason")
 
 

@@ -1 +1,556 @@
-QUERIES = {}
+"""Reference SQL for the jobs, in DuckDB's dialect.
+
+Each statement states, over the raw tables registered as views under their
+own names (``sensor_readings``, ``readings_increment``, ``machines``,
+``status_labels``), what the job of the same name returns.  They use plain
+whole-series windows, which is the simplest correct formulation; the tests
+compare every job with its statement.  Jobs whose result is approximate by
+design (quantile sketches, distinct-count sketches) or iterative have none.
+"""
+
+from __future__ import annotations
+
+RUNNING_ABOVE = 40.0
+GAP_SECONDS = 30.0
+
+# Readings with the value as double, epoch micros and UTC date.
+READINGS = """
+readings AS (
+    SELECT time, tag, CAST(value AS DOUBLE) AS value, unit,
+           epoch_us(time) AS us,
+           DATE '1970-01-01' + CAST(floor(epoch_us(time) / 86400000000) AS INTEGER) AS date
+    FROM sensor_readings
+)"""
+
+# Every reading with its neighbours in the order time, value, unit.
+LINKED = READINGS + """,
+linked AS (
+    SELECT *,
+           lag(us) OVER w AS prev_us,
+           lead(us) OVER w AS next_us,
+           lead(value) OVER w AS next_value
+    FROM readings
+    WINDOW w AS (PARTITION BY tag ORDER BY us, value, unit)
+)"""
+
+SPANS = LINKED + f""",
+spans AS (
+    SELECT tag, time, us, next_us, next_value, value, unit, next_us - us AS d,
+           CASE WHEN value > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END AS status,
+           CASE WHEN (next_us - us) / 1e6 > {GAP_SECONDS} THEN next_us - us ELSE 0 END AS gap_us,
+           CASE WHEN (next_us - us) / 1e6 <= {GAP_SECONDS} AND value > {RUNNING_ABOVE} THEN next_us - us ELSE 0 END AS running_us,
+           CASE WHEN (next_us - us) / 1e6 <= {GAP_SECONDS} AND NOT (value > {RUNNING_ABOVE}) THEN next_us - us ELSE 0 END AS stopped_us
+    FROM linked
+)"""
+
+PERCENT = "CASE WHEN r + s > 0 THEN r / (r + s) * 100 ELSE 0.0 END"
+
+GOLD_BODY = f"""
+totals AS (
+    SELECT tag, count(*) AS n,
+           CAST(sum(running_us) AS BIGINT) / 1e6 AS r,
+           CAST(sum(stopped_us) AS BIGINT) / 1e6 AS s,
+           CAST(sum(gap_us) AS BIGINT) / 1e6 AS g
+    FROM spans GROUP BY tag
+),
+gold AS (
+    SELECT tag, r AS running_seconds, s AS stopped_seconds, g AS gap_seconds,
+           {PERCENT} AS availability_percent
+    FROM totals WHERE n >= 2
+)"""
+
+AVAILABILITY = f"""
+WITH {SPANS},{GOLD_BODY}
+SELECT * FROM gold"""
+
+SILVER_BODY = f"""
+SELECT time, tag, value, unit,
+       (us - prev_us) / 1e6 AS interval_seconds,
+       coalesce((us - prev_us) / 1e6 > {GAP_SECONDS}, false) AS is_gap,
+       CASE WHEN value > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END AS status,
+       date
+FROM linked"""
+
+SILVER = f"WITH {LINKED}{SILVER_BODY}"
+
+BRONZE = f"""
+WITH {READINGS}
+SELECT time, tag, value, unit, date FROM readings"""
+
+TIME_SERIES = f"""
+SELECT time, tag, CAST(value AS DOUBLE) AS value, unit,
+       CASE WHEN CAST(value AS DOUBLE) > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END AS status
+FROM sensor_readings
+ORDER BY time, tag, value, unit"""
+
+LATEST_READINGS = f"""
+WITH {LINKED}, s AS ({SILVER_BODY})
+SELECT time, tag, value, unit, status, is_gap FROM s
+ORDER BY time DESC, tag ASC, value DESC, unit DESC, interval_seconds ASC
+LIMIT 10"""
+
+CURRENT_STATUS = f"""
+SELECT tag, CAST(value AS DOUBLE) AS value, unit,
+       CASE WHEN CAST(value AS DOUBLE) > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END AS status
+FROM sensor_readings
+ORDER BY time DESC, tag ASC, value DESC, unit DESC
+LIMIT 1"""
+
+MINUTE = "make_timestamptz(epoch_us(time) - epoch_us(time) % 60000000)"
+
+MINUTE_AVERAGE = f"""
+SELECT {MINUTE} AS minute, avg(CAST(value AS DOUBLE)) AS avg_value
+FROM sensor_readings GROUP BY 1 ORDER BY 1"""
+
+PER_TAG_MINUTE_AVERAGE = f"""
+SELECT tag, {MINUTE} AS minute, avg(CAST(value AS DOUBLE)) AS avg_value, count(*) AS readings
+FROM sensor_readings GROUP BY 1, 2"""
+
+NEWEST = """
+newest AS (
+    SELECT tag, arg_max(struct_pack(time := time, value := CAST(value AS DOUBLE), unit := unit),
+                        struct_pack(t := time, v := CAST(value AS DOUBLE), u := unit)) AS r
+    FROM sensor_readings GROUP BY tag
+)"""
+
+STATUS_OVERVIEW = f"""
+WITH {SPANS},{GOLD_BODY},{NEWEST},
+labels AS (SELECT status, any_value(label) AS label FROM status_labels WHERE locale = 'en' GROUP BY status)
+SELECT g.*, n.r.time AS time, n.r.value AS value, n.r.unit AS unit,
+       CASE WHEN n.r.value > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END AS status,
+       l.label
+FROM gold g JOIN newest n USING (tag)
+LEFT JOIN labels l ON l.status = CASE WHEN n.r.value > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END"""
+
+DUPLICATE_READINGS = """
+SELECT time, tag, CAST(value AS DOUBLE) AS value, unit, count(*) AS copies
+FROM sensor_readings GROUP BY time, tag, sensor_readings.value, unit HAVING count(*) > 1"""
+
+TIED_TIMESTAMPS = """
+SELECT tag, time, count(*) AS rows, count(DISTINCT (value, unit)) AS distinct_readings,
+       CAST(min(value) AS DOUBLE) AS min_value, CAST(max(value) AS DOUBLE) AS max_value
+FROM sensor_readings GROUP BY tag, time HAVING count(DISTINCT (value, unit)) >= 2"""
+
+DISTINCT_READINGS = """
+SELECT time, tag, CAST(value AS DOUBLE) AS value, unit
+FROM (SELECT DISTINCT time, tag, value, unit FROM sensor_readings)"""
+
+WS = r"[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{1C}-\x{1F}\x{0B}]"
+
+
+def _blank(c: str) -> str:
+    return f"regexp_matches({c}, '^{WS}*$')"
+
+
+READING_QUARANTINE = f"""
+SELECT time, tag, CAST(value AS DOUBLE) AS value, unit,
+       {_blank('tag')} OR {_blank('unit')} AS quarantined,
+       CASE WHEN {_blank('tag')} THEN 'blank_tag' WHEN {_blank('unit')} THEN 'blank_unit' END AS reason
+FROM sensor_readings"""
+
+UNIT_CHANGES = """
+WITH u AS (
+    SELECT tag, unit, min(time) AS first_time, max(time) AS last_time, count(*) AS readings
+    FROM sensor_readings GROUP BY tag, unit
+)
+SELECT * FROM u WHERE tag IN (SELECT tag FROM u GROUP BY tag HAVING count(*) >= 2)"""
+
+CANON = f"lower(replace(regexp_replace(tag, '^{WS}+|{WS}+$', '', 'g'), '\\', '/'))"
+
+TAG_VARIANTS = f"""
+SELECT canonical_tag, list_sort(list(DISTINCT tag)) AS spellings, count(*) AS readings
+FROM (SELECT {CANON} AS canonical_tag, tag FROM sensor_readings)
+WHERE canonical_tag <> ''
+GROUP BY canonical_tag
+HAVING count(DISTINCT tag) >= 2"""
+
+ORPHAN_TAGS = """
+SELECT tag, count(*) AS readings, min(time) AS first_time, max(time) AS last_time
+FROM sensor_readings WHERE tag NOT IN (SELECT tag FROM machines)
+GROUP BY tag"""
+
+SILENT_MACHINES = """
+WITH last AS (SELECT tag, max(time) AS last_time FROM sensor_readings GROUP BY tag),
+latest AS (SELECT max(epoch_us(time)) AS l FROM sensor_readings)
+SELECT m.tag, m.machine_id, last.last_time,
+       (latest.l - epoch_us(last.last_time)) / 1e6 AS silent_seconds
+FROM machines m LEFT JOIN last USING (tag), latest
+WHERE last.last_time IS NULL OR (latest.l - epoch_us(last.last_time)) / 1e6 > 86400"""
+
+UNIT_MISMATCH = """
+SELECT r.tag, r.unit, m.unit AS registered_unit, count(*) AS readings
+FROM sensor_readings r JOIN machines m USING (tag)
+WHERE r.unit IS DISTINCT FROM m.unit
+GROUP BY r.tag, r.unit, m.unit"""
+
+THRESHOLDED = READINGS + f""",
+th AS (
+    SELECT r.*, coalesce(m.running_above_value, {RUNNING_ABOVE}) AS rt, coalesce(m.gap_seconds, {GAP_SECONDS}) AS gt
+    FROM readings r LEFT JOIN machines m USING (tag)
+),
+linked AS (
+    SELECT *, lag(us) OVER w AS prev_us, lead(us) OVER w AS next_us
+    FROM th WINDOW w AS (PARTITION BY tag ORDER BY us, value, unit)
+)"""
+
+MACHINE_THRESHOLD_SILVER = f"""
+WITH {THRESHOLDED}
+SELECT time, tag, value, unit,
+       (us - prev_us) / 1e6 AS interval_seconds,
+       coalesce((us - prev_us) / 1e6 > gt, false) AS is_gap,
+       CASE WHEN value > rt THEN 'running' ELSE 'stopped' END AS status,
+       date
+FROM linked"""
+
+THRESHOLD_AVAILABILITY = f"""
+WITH {THRESHOLDED},
+sp AS (
+    SELECT tag, rt, gt, next_us - us AS d, value FROM linked
+),
+t AS (
+    SELECT tag, any_value(rt) AS running_threshold, any_value(gt) AS gap_threshold, count(*) AS n,
+           CAST(sum(CASE WHEN d / 1e6 <= gt AND value > rt THEN d ELSE 0 END) AS BIGINT) / 1e6 AS r,
+           CAST(sum(CASE WHEN d / 1e6 <= gt AND NOT (value > rt) THEN d ELSE 0 END) AS BIGINT) / 1e6 AS s,
+           CAST(sum(CASE WHEN d / 1e6 > gt THEN d ELSE 0 END) AS BIGINT) / 1e6 AS g
+    FROM sp GROUP BY tag
+)
+SELECT tag, r AS running_seconds, s AS stopped_seconds, g AS gap_seconds, {PERCENT} AS availability_percent,
+       running_threshold, gap_threshold
+FROM t WHERE n >= 2"""
+
+CANONICAL_TAG_AVAILABILITY = (
+    AVAILABILITY.replace(
+        "FROM sensor_readings\n)",
+        f"FROM (SELECT time, {CANON} AS tag, value, unit FROM sensor_readings) WHERE tag <> ''\n)",
+    ).replace("SELECT * FROM gold", "SELECT tag AS canonical_tag, running_seconds, stopped_seconds, gap_seconds, availability_percent FROM gold")
+)
+
+
+def _periodic(period_us: int, label: str) -> str:
+    return f"""
+WITH {SPANS},
+pieces AS (
+    SELECT tag, p * {period_us} AS start_us,
+           least(next_us, (p + 1) * {period_us}) - greatest(us, p * {period_us}) AS piece,
+           CASE WHEN gap_us > 0 THEN 'gap' ELSE status END AS state
+    FROM spans, unnest(range(CAST(floor(us / {period_us}) AS BIGINT), CAST(floor((next_us - 1) / {period_us}) AS BIGINT) + 1)) AS t(p)
+    WHERE d > 0
+),
+agg AS (
+    SELECT tag, start_us,
+           CAST(sum(CASE WHEN state = 'running' THEN piece ELSE 0 END) AS BIGINT) / 1e6 AS r,
+           CAST(sum(CASE WHEN state = 'stopped' THEN piece ELSE 0 END) AS BIGINT) / 1e6 AS s,
+           CAST(sum(CASE WHEN state = 'gap' THEN piece ELSE 0 END) AS BIGINT) / 1e6 AS g
+    FROM pieces GROUP BY tag, start_us
+)
+SELECT tag, r AS running_seconds, s AS stopped_seconds, g AS gap_seconds, {PERCENT} AS availability_percent,
+       {label}
+FROM agg"""
+
+
+DAILY_AVAILABILITY = _periodic(86_400_000_000, "DATE '1970-01-01' + CAST(start_us // 86400000000 AS INTEGER) AS date")
+HOURLY_AVAILABILITY = _periodic(3_600_000_000, "make_timestamptz(start_us) AS hour")
+
+AVAILABILITY_DROP_ALERTS = f"""
+WITH daily AS ({DAILY_AVAILABILITY}),
+kept AS (
+    SELECT tag, date, availability_percent,
+           lag(date) OVER (PARTITION BY tag ORDER BY date) AS previous_date,
+           lag(availability_percent) OVER (PARTITION BY tag ORDER BY date) AS previous_percent
+    FROM daily WHERE running_seconds + stopped_seconds > 0
+)
+SELECT tag, date, previous_date, previous_percent, availability_percent,
+       previous_percent - availability_percent AS drop_points
+FROM kept WHERE previous_percent - availability_percent > 10.0"""
+
+FLEET_AVAILABILITY = f"""
+WITH {SPANS},
+per AS (
+    SELECT tag, count(*) AS n, sum(running_us) AS ru, sum(stopped_us) AS su, sum(gap_us) AS gu
+    FROM spans GROUP BY tag HAVING count(*) >= 2
+),
+t AS (
+    SELECT count(*) AS machines,
+           CAST(coalesce(sum(ru), 0) AS BIGINT) / 1e6 AS r,
+           CAST(coalesce(sum(su), 0) AS BIGINT) / 1e6 AS s,
+           CAST(coalesce(sum(gu), 0) AS BIGINT) / 1e6 AS g
+    FROM per
+)
+SELECT machines, r AS running_seconds, s AS stopped_seconds, g AS gap_seconds, {PERCENT} AS availability_percent
+FROM t"""
+
+LINE_AVAILABILITY = f"""
+WITH {SPANS},
+per AS (
+    SELECT tag, sum(running_us) AS ru, sum(stopped_us) AS su, sum(gap_us) AS gu
+    FROM spans GROUP BY tag HAVING count(*) >= 2
+),
+j AS (SELECT per.*, m.site, m.line FROM per JOIN machines m USING (tag)),
+t AS (
+    SELECT CASE grouping(site, line) WHEN 0 THEN 'line' WHEN 1 THEN 'site' ELSE 'total' END AS level,
+           site, line, count(*) AS machines,
+           CAST(sum(ru) AS BIGINT) / 1e6 AS r, CAST(sum(su) AS BIGINT) / 1e6 AS s, CAST(sum(gu) AS BIGINT) / 1e6 AS g
+    FROM j GROUP BY ROLLUP (site, line)
+)
+SELECT level, site, line, machines, r AS running_seconds, s AS stopped_seconds, g AS gap_seconds,
+       {PERCENT} AS availability_percent
+FROM t"""
+
+AVAILABILITY_RANKING = f"""
+WITH {SPANS},{GOLD_BODY}
+SELECT CAST(row_number() OVER (ORDER BY availability_percent, tag) AS INTEGER) AS rank,
+       tag, availability_percent, running_seconds, stopped_seconds
+FROM gold WHERE running_seconds + stopped_seconds >= 3600
+ORDER BY availability_percent, tag
+LIMIT 10"""
+
+EPISODE_SPANS = SPANS + f""",
+states AS (
+    SELECT tag, us, next_us, value, unit,
+           CASE WHEN d / 1e6 > {GAP_SECONDS} THEN 'no_data' WHEN value > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END AS state,
+           row_number() OVER (PARTITION BY tag ORDER BY us, value, unit) AS i
+    FROM spans WHERE next_us IS NOT NULL
+),
+flagged AS (
+    SELECT *, CASE WHEN lag(state) OVER (PARTITION BY tag ORDER BY i) IS DISTINCT FROM state THEN 1 ELSE 0 END AS f
+    FROM states
+),
+numbered AS (
+    SELECT *, sum(f) OVER (PARTITION BY tag ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS episode
+    FROM flagged
+),
+episodes AS (
+    SELECT tag, CAST(episode AS INTEGER) AS episode, any_value(state) AS state,
+           make_timestamptz(min(us)) AS start_time, make_timestamptz(max(next_us)) AS end_time,
+           (max(next_us) - min(us)) / 1e6 AS seconds, count(*) AS spans
+    FROM numbered GROUP BY tag, episode
+)"""
+
+STATE_EPISODES = f"WITH {EPISODE_SPANS}\nSELECT * FROM episodes"
+
+MTTR = f"""
+WITH {EPISODE_SPANS},
+e AS (
+    SELECT *, lag(state) OVER (PARTITION BY tag ORDER BY episode) AS before,
+              lead(state) OVER (PARTITION BY tag ORDER BY episode) AS after
+    FROM episodes
+)
+SELECT tag, count(*) AS stops, avg(seconds) AS mean_stop_seconds, max(seconds) AS max_stop_seconds
+FROM e WHERE state = 'stopped' AND before = 'running' AND after = 'running'
+GROUP BY tag"""
+
+OUTAGE_EPISODES = f"""
+WITH {SPANS}
+SELECT tag, time AS start_time, make_timestamptz(next_us) AS end_time, d / 1e6 AS seconds
+FROM spans WHERE gap_us > 0"""
+
+LONGEST_GAPS = f"""
+WITH o AS ({OUTAGE_EPISODES})
+SELECT CAST(row_number() OVER (ORDER BY seconds DESC, tag, start_time) AS INTEGER) AS rank, tag, start_time, end_time, seconds
+FROM o ORDER BY seconds DESC, tag, start_time LIMIT 20"""
+
+MTBF = f"""
+WITH {SPANS},
+t AS (
+    SELECT tag, count(*) AS n, CAST(sum(running_us) AS BIGINT) / 1e6 AS r,
+           count(*) FILTER (WHERE value > {RUNNING_ABOVE} AND next_value <= {RUNNING_ABOVE} AND d / 1e6 <= {GAP_SECONDS}) AS failures
+    FROM spans
+    GROUP BY tag
+)
+SELECT tag, r AS running_seconds, failures, CASE WHEN failures > 0 THEN r / failures END AS mtbf_seconds
+FROM t WHERE n >= 2"""
+
+STATUS_LABEL = f"""
+WITH l AS (SELECT status, any_value(label) AS label, any_value(icon) AS icon, true AS hit
+           FROM status_labels WHERE locale = 'en' GROUP BY status),
+r AS (SELECT tag, time, CASE WHEN CAST(value AS DOUBLE) > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END AS status
+      FROM sensor_readings)
+SELECT r.tag, r.time, r.status,
+       CASE WHEN l.hit THEN l.label ELSE 'unknown' END AS label,
+       CASE WHEN l.hit THEN l.icon ELSE '⚪' END AS icon
+FROM r LEFT JOIN l USING (status)"""
+
+AVAILABILITY_REPORT = f"""
+WITH {SPANS},{GOLD_BODY}
+SELECT tag, round_even(availability_percent, 1) AS availability_percent,
+       round_even(running_seconds, 0) AS running_seconds, round_even(stopped_seconds, 0) AS stopped_seconds,
+       round_even(gap_seconds, 0) AS gap_seconds,
+       round_even(running_seconds / 60, 0) AS running_minutes, round_even(stopped_seconds / 60, 0) AS stopped_minutes,
+       round_even(gap_seconds / 60, 0) AS gap_minutes
+FROM gold"""
+
+READING_SPANS = f"""
+WITH {SPANS}
+SELECT tag, time, value, status, d / 1e6 AS duration_seconds,
+       running_us / 1e6 AS running_seconds, stopped_us / 1e6 AS stopped_seconds, gap_us / 1e6 AS gap_seconds
+FROM spans WHERE next_us IS NOT NULL"""
+
+PER_TAG_LATEST_READINGS = f"""
+WITH {LINKED}, s AS ({SILVER_BODY}),
+ranked AS (
+    SELECT *, CAST(row_number() OVER (PARTITION BY tag ORDER BY time DESC, value DESC, unit DESC, interval_seconds ASC) AS INTEGER) AS rank
+    FROM s
+)
+SELECT time, tag, value, unit, rank, status, is_gap FROM ranked WHERE rank <= 10"""
+
+MACHINE_CURRENT_STATUS = f"""
+WITH {NEWEST}, latest AS (SELECT max(epoch_us(time)) AS l FROM sensor_readings)
+SELECT n.r.time AS time, tag, n.r.value AS value, n.r.unit AS unit,
+       CASE WHEN n.r.value > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END AS status,
+       (latest.l - epoch_us(n.r.time)) / 1e6 AS seconds_behind
+FROM newest n, latest"""
+
+WINDOW_START_US = 1777593600000000  # 2026-05-01 00:00 UTC
+WINDOW_END_US = 1780272000000000  # 2026-06-01 00:00 UTC
+
+AVAILABILITY_WINDOW = f"""
+WITH {SPANS},
+pieces AS (
+    SELECT tag, least(next_us, {WINDOW_END_US}) - greatest(us, {WINDOW_START_US}) AS piece,
+           CASE WHEN gap_us > 0 THEN 'gap' ELSE status END AS state
+    FROM spans WHERE next_us IS NOT NULL
+),
+agg AS (
+    SELECT tag,
+           CAST(sum(CASE WHEN state = 'running' THEN piece ELSE 0 END) AS BIGINT) / 1e6 AS r,
+           CAST(sum(CASE WHEN state = 'stopped' THEN piece ELSE 0 END) AS BIGINT) / 1e6 AS s,
+           CAST(sum(CASE WHEN state = 'gap' THEN piece ELSE 0 END) AS BIGINT) / 1e6 AS g
+    FROM pieces WHERE piece > 0 GROUP BY tag
+)
+SELECT tag, r AS running_seconds, s AS stopped_seconds, g AS gap_seconds, {PERCENT} AS availability_percent
+FROM agg"""
+
+TAG_PROFILE = """
+SELECT tag, count(*) AS readings, min(time) AS first_time, max(time) AS last_time,
+       CAST(min(value) AS DOUBLE) AS min_value, CAST(max(value) AS DOUBLE) AS max_value,
+       avg(CAST(value AS DOUBLE)) AS mean_value, list_sort(list(DISTINCT unit)) AS units
+FROM sensor_readings GROUP BY tag"""
+
+GAP_THRESHOLD_SWEEP = f"""
+WITH {LINKED},
+sp AS (SELECT tag, next_us - us AS d, value FROM linked),
+t AS (
+    SELECT tag, g AS gap_threshold, count(*) AS n,
+           CAST(sum(CASE WHEN d / 1e6 <= g AND value > {RUNNING_ABOVE} THEN d ELSE 0 END) AS BIGINT) / 1e6 AS r,
+           CAST(sum(CASE WHEN d / 1e6 <= g AND NOT (value > {RUNNING_ABOVE}) THEN d ELSE 0 END) AS BIGINT) / 1e6 AS s,
+           CAST(sum(CASE WHEN d / 1e6 > g THEN d ELSE 0 END) AS BIGINT) / 1e6 AS gs
+    FROM sp, (VALUES (10.0::DOUBLE), (30.0), (60.0), (300.0), (86400.0)) v(g)
+    GROUP BY tag, g
+)
+SELECT tag, r AS running_seconds, s AS stopped_seconds, gs AS gap_seconds, {PERCENT} AS availability_percent, gap_threshold
+FROM t WHERE n >= 2"""
+
+EMPTY_GOLD = f"{AVAILABILITY}\nWHERE false"
+
+LAYER_COUNTS = f"""
+WITH {SPANS},{GOLD_BODY}
+SELECT 'bronze' AS layer, (SELECT count(*) FROM sensor_readings) AS row_count
+UNION ALL SELECT 'silver', (SELECT count(*) FROM sensor_readings)
+UNION ALL SELECT 'gold', (SELECT count(*) FROM gold)"""
+
+LAYER_RECONCILIATION = f"""
+WITH {READINGS}
+SELECT date, count(*) AS bronze_rows, count(*) AS silver_rows, true AS matches
+FROM readings GROUP BY date"""
+
+SOURCE_SNAPSHOT_SCAN = """
+SELECT time, tag, CAST(value AS DOUBLE) AS value, unit
+FROM sensor_readings WHERE time < TIMESTAMPTZ '2026-06-15 00:00:00+00'"""
+
+PARTITION_REWRITE = f"""
+WITH {READINGS},
+busiest AS (SELECT date FROM readings GROUP BY date ORDER BY count(*) DESC, date LIMIT 1)
+SELECT time, tag, CASE WHEN date = (SELECT date FROM busiest) THEN value + 1.0 ELSE value END AS value, unit, date
+FROM readings"""
+
+# Merged bronze: each distinct row as often as the larger of its counts in
+# the snapshot and in the increment.
+MERGED = """
+merged_counts AS (
+    SELECT time, tag, value, unit, max(c) AS copies
+    FROM (
+        SELECT time, tag, value, unit, count(*) AS c FROM sensor_readings GROUP BY ALL
+        UNION ALL
+        SELECT time, tag, value, unit, count(*) AS c FROM readings_increment GROUP BY ALL
+    ) GROUP BY ALL
+),
+merged AS (
+    SELECT time, tag, value, unit FROM merged_counts, unnest(range(copies))
+)"""
+
+INCREMENTAL_INGEST = f"""
+WITH {MERGED}
+SELECT time, tag, CAST(value AS DOUBLE) AS value, unit,
+       DATE '1970-01-01' + CAST(floor(epoch_us(time) / 86400000000) AS INTEGER) AS date
+FROM merged"""
+
+LATE_SILVER_REFRESH = f"WITH {MERGED},\n" + SILVER.replace("WITH ", "", 1).replace("FROM sensor_readings", "FROM merged")
+AVAILABILITY_AFTER_INCREMENT = f"WITH {MERGED},\n" + AVAILABILITY.replace("WITH ", "", 1).replace(
+    "FROM sensor_readings", "FROM merged"
+)
+
+STREAMING_CURRENT_STATUS = f"""
+WITH {NEWEST}
+SELECT n.r.time AS time, tag, n.r.value AS value, n.r.unit AS unit,
+       CASE WHEN n.r.value > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END AS status
+FROM newest n"""
+
+QUERIES: dict[str, str] = {
+    "full_refresh_run": AVAILABILITY,
+    "bronze_load": BRONZE,
+    "silver_build": SILVER,
+    "availability": AVAILABILITY,
+    "time_series": TIME_SERIES,
+    "latest_readings": LATEST_READINGS,
+    "current_status": CURRENT_STATUS,
+    "minute_average": MINUTE_AVERAGE,
+    "status_overview": STATUS_OVERVIEW,
+    "duplicate_readings": DUPLICATE_READINGS,
+    "tied_timestamps": TIED_TIMESTAMPS,
+    "distinct_readings": DISTINCT_READINGS,
+    "reading_quarantine": READING_QUARANTINE,
+    "unit_changes": UNIT_CHANGES,
+    "tag_variants": TAG_VARIANTS,
+    "orphan_tags": ORPHAN_TAGS,
+    "silent_machines": SILENT_MACHINES,
+    "unit_mismatch": UNIT_MISMATCH,
+    "machine_threshold_silver": MACHINE_THRESHOLD_SILVER,
+    "gold_layer_write": AVAILABILITY,
+    "canonical_tag_availability": CANONICAL_TAG_AVAILABILITY,
+    "daily_availability": DAILY_AVAILABILITY,
+    "hourly_availability": HOURLY_AVAILABILITY,
+    "availability_drop_alerts": AVAILABILITY_DROP_ALERTS,
+    "fleet_availability": FLEET_AVAILABILITY,
+    "line_availability": LINE_AVAILABILITY,
+    "availability_ranking": AVAILABILITY_RANKING,
+    "state_episodes": STATE_EPISODES,
+    "outage_episodes": OUTAGE_EPISODES,
+    "longest_gaps": LONGEST_GAPS,
+    "mtbf": MTBF,
+    "mttr": MTTR,
+    "status_label": STATUS_LABEL,
+    "availability_report": AVAILABILITY_REPORT,
+    "reading_spans": READING_SPANS,
+    "threshold_availability": THRESHOLD_AVAILABILITY,
+    "per_tag_minute_average": PER_TAG_MINUTE_AVERAGE,
+    "per_tag_latest_readings": PER_TAG_LATEST_READINGS,
+    "machine_current_status": MACHINE_CURRENT_STATUS,
+    "availability_window": AVAILABILITY_WINDOW,
+    "tag_profile": TAG_PROFILE,
+    "gap_threshold_sweep": GAP_THRESHOLD_SWEEP,
+    "resume_from_bronze": AVAILABILITY,
+    "partition_rewrite": PARTITION_REWRITE,
+    "empty_source_run": EMPTY_GOLD,
+    "incremental_ingest": INCREMENTAL_INGEST,
+    "late_silver_refresh": LATE_SILVER_REFRESH,
+    "availability_after_increment": AVAILABILITY_AFTER_INCREMENT,
+    "layer_counts": LAYER_COUNTS,
+    "layer_reconciliation": LAYER_RECONCILIATION,
+    "streaming_bronze_append": BRONZE,
+    "source_snapshot_scan": SOURCE_SNAPSHOT_SCAN,
+    "streaming_minute_average": MINUTE_AVERAGE,
+    "streaming_current_status": STREAMING_CURRENT_STATUS,
+    "streaming_gap_alerts": OUTAGE_EPISODES,
+    "streaming_availability": AVAILABILITY,
+    "streaming_increment_merge": INCREMENTAL_INGEST,
+}
