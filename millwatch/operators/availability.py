@@ -49,7 +49,8 @@ def classified_spans(
     ``next_<c>``.
     """
     cols = [key, "time", "value", "unit"] + ([status] if status else []) + list(extra)
-    seq = link_neighbours(collapse_copies(readings.select(*cols), cols), chunk_seconds, key, carry=carry)
+    picked = readings.select(*cols)
+    seq = link_neighbours(collapse_copies(picked, cols), chunk_seconds, key, carry=carry, edge_rows=picked)
     duration = F.col("next_us") - F.col("us")
     st = F.col(status) if status else classify_status("value", running_above)
     is_gap = micros_to_seconds(duration) > _lit(gap_seconds)

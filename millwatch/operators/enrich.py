@@ -58,7 +58,8 @@ def silver(
     run_t = thresholds.running_above_value if running_above is None else running_above
     gap_t = thresholds.gap_seconds if gap_seconds is None else gap_seconds
     cols = ["tag", "time", "value", "unit", *extra]
-    seq = link_neighbours(collapse_copies(readings.select(*cols), cols), chunk_seconds)
+    picked = readings.select(*cols)
+    seq = link_neighbours(collapse_copies(picked, cols), chunk_seconds, edge_rows=picked)
     rows = expand_copies(seq)
     interval = (
         F.when(F.col("copy") > 1, F.lit(0.0))

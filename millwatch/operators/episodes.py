@@ -34,8 +34,9 @@ def span_pieces(
     chunk the rows are partitioned by.
     """
     cols = ("tag", "time", "value", "unit")
-    base = collapse_copies(readings.select(*cols), cols)
-    linked = link_neighbours(base, chunk_seconds, carry=("value",), keep_chunk=True)
+    picked = readings.select(*cols)
+    base = collapse_copies(picked, cols)
+    linked = link_neighbours(base, chunk_seconds, carry=("value",), keep_chunk=True, edge_rows=picked)
     status = classify_status("value", thresholds.running_above_value)
     a_state = F.when(F.col("n") > 1, status)
     b_state = F.when(F.col("next_us").isNotNull(), span_state(F.col("next_us") - F.col("us"), "value", thresholds))

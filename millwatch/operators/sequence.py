@@ -46,6 +46,7 @@ def link_neighbours(
     order_tail=ORDER_TAIL,
     carry: tuple[str, ...] = (),
     keep_chunk: bool = False,
+    edge_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``us``, ``prev_us`` and ``next_us`` to each row.
 
@@ -60,7 +61,13 @@ def link_neighbours(
     One hash exchange on ``(key, chunk)`` carries the rows; the edge summary
     is aggregated partially before its own, small, exchange; the final join
     reuses the rows' partitioning, so only the summary moves again.
+
+    ``edge_rows`` (same readings, before copies were folded) lets the edge
+    summary aggregate straight from the scan, partially on the map side,
+    instead of reading the folded rows a second time.
     """
+    if any(c != "value" for c in carry):
+        raise ValueError("only 'value' can be carried across chunk edges")
     chunk_us = max(1, int(chunk_seconds * MICROS_PER_SECOND))
     base = rows.withColumn("us", epoch_us("time")).withColumn("_chunk", floor_us("us", chunk_us))
     w = Window.partitionBy(key, "_chunk").orderBy("us", *order_tail)
@@ -68,19 +75,24 @@ def link_neighbours(
     for c in ("us",) + tuple(carry):
         linked = linked.withColumn(f"_p_{c}", F.lag(c).over(w)).withColumn(f"_n_{c}", F.lead(c).over(w))
 
-    ordering = ["us", *order_tail]
-    edge_struct = F.struct(*[F.col(c) for c in ordering], *[F.col(c).alias(f"_c_{c}") for c in carry])
-    edges = base.groupBy(key, "_chunk").agg(F.min(edge_struct).alias("_first"), F.max(edge_struct).alias("_last"))
+    src = base if edge_rows is None else edge_rows.withColumn("us", epoch_us("time")).withColumn(
+        "_chunk", floor_us("us", chunk_us)
+    )
+    edges = _chunk_edges(src, key, carry)
     ew = Window.partitionBy(key).orderBy("_chunk")
-    edges = edges.select(
+    picked = [
         F.col(key).alias("_ekey"),
         F.col("_chunk").alias("_echunk"),
-        F.lag("_last").over(ew).alias("_chunk_prev"),
-        F.lead("_first").over(ew).alias("_chunk_next"),
-    )
+        F.lag("_last_us").over(ew).alias("_chunk_prev_us"),
+        F.lead("_first_us").over(ew).alias("_chunk_next_us"),
+    ]
+    for c in carry:
+        picked.append(F.lag(f"_last_{c}").over(ew).alias(f"_chunk_prev_{c}"))
+        picked.append(F.lead(f"_first_{c}").over(ew).alias(f"_chunk_next_{c}"))
+    edges = edges.select(*picked)
     joined = linked.join(
         edges,
-        (linked[key].eqNullSafe(edges["_ekey"])) & (linked["_chunk"] == edges["_echunk"]),
+        (linked[key].eqNullSafe(edges["_ekey"])) & (linked["_chunk"].eqNullSafe(edges["_echunk"])),
         "inner",
     )
     # A row with no neighbour inside its chunk is the first (or last) of the
@@ -88,21 +100,41 @@ def link_neighbours(
     first_in_chunk = F.col("_p_us").isNull()
     last_in_chunk = F.col("_n_us").isNull()
 
-    def pick(side_flag, local, edge_field):
-        return F.when(side_flag, F.col(edge_field)).otherwise(F.col(local))
+    def pick(side_flag, local, edge):
+        return F.when(side_flag, F.col(edge)).otherwise(F.col(local))
 
     out = [F.col(c) for c in rows.columns]
     out.append(F.col("us"))
     if keep_chunk:
         out.append(F.col("_chunk"))
-    out.append(pick(first_in_chunk, "_p_us", "_chunk_prev.us").alias("prev_us"))
-    out.append(pick(last_in_chunk, "_n_us", "_chunk_next.us").alias("next_us"))
+    out.append(pick(first_in_chunk, "_p_us", "_chunk_prev_us").alias("prev_us"))
+    out.append(pick(last_in_chunk, "_n_us", "_chunk_next_us").alias("next_us"))
     for c in carry:
-        out.append(pick(first_in_chunk, f"_p_{c}", f"_chunk_prev._c_{c}").alias(f"prev_{c}"))
-        out.append(pick(last_in_chunk, f"_n_{c}", f"_chunk_next._c_{c}").alias(f"next_{c}"))
+        out.append(pick(first_in_chunk, f"_p_{c}", f"_chunk_prev_{c}").alias(f"prev_{c}"))
+        out.append(pick(last_in_chunk, f"_n_{c}", f"_chunk_next_{c}").alias(f"next_{c}"))
     return joined.select(*out)
 
 
+def _chunk_edges(base: DataFrame, key: str, carry: tuple[str, ...]) -> DataFrame:
+    """Per ``(key, _chunk)``: the first and last timestamp, and the value of
+    the first and last row when ``value`` is carried.
+
+    Only fixed-width aggregates are used, so Spark plans hash aggregation
+    with a partial step on the map side.  With ties on the timestamp the
+    first row has the smallest value and the last row the largest, which
+    two levels of aggregation find (first per timestamp, then per chunk).
+    """
+    if not carry:
+        return base.groupBy(key, "_chunk").agg(F.min("us").alias("_first_us"), F.max("us").alias("_last_us"))
+    per_us = base.groupBy(key, "_chunk", "us").agg(F.min("value").alias("_vmin"), F.max("value").alias("_vmax"))
+    return per_us.groupBy(key, "_chunk").agg(
+        F.min("us").alias("_first_us"),
+        F.max("us").alias("_last_us"),
+        F.min_by("_vmin", "us").alias("_first_value"),
+        F.max_by("_vmax", "us").alias("_last_value"),
+    )
+
+
 def distinct_sequence(
     readings: DataFrame,
     chunk_seconds: float = DEFAULT_CHUNK_SECONDS,
@@ -117,4 +149,5 @@ def distinct_sequence(
     last copy to the next distinct reading.
     """
     cols = (key, "time", "value", "unit")
-    return link_neighbours(collapse_copies(readings.select(*cols), cols), chunk_seconds, key, carry=carry)
+    picked = readings.select(*cols)
+    return link_neighbours(collapse_copies(picked, cols), chunk_seconds, key, carry=carry, edge_rows=picked)
