@@ -20,7 +20,9 @@ from millwatch.functions.columns import (
 )
 from millwatch.model import DEFAULT_THRESHOLDS, Thresholds
 
-NEWEST_FIRST = [F.col("time").desc(), F.col("value").desc(), F.col("unit").desc()]
+def newest_first() -> list[Column]:
+    """Within a tag: time, then value, then unit, all descending."""
+    return [F.col("time").desc(), F.col("value").desc(), F.col("unit").desc()]
 
 
 def time_series(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -65,7 +67,7 @@ def top_per_tag(
     row-number filter is applied on the map side before the shuffle, which
     bounds what one tag sends to a task by ``k + 1`` rows per input task.
     """
-    w = Window.partitionBy("tag").orderBy(*NEWEST_FIRST)
+    w = Window.partitionBy("tag").orderBy(*newest_first())
     ranked = readings.select("time", "tag", "value", "unit").withColumn("rank", F.row_number().over(w))
     kept = ranked.where(F.col("rank") <= k + 1)
     # The predecessor in time order is the next row in newest-first order.
