@@ -130,8 +130,8 @@ def learn_running_threshold(
         s = stats(centres.select("tag", "c0", "c1"))
         new = s.select(
             "tag",
-            (F.col("idle_sum") / F.col("idle_n")).cast("double").alias("c0"),
-            (F.col("run_sum") / F.col("run_n")).cast("double").alias("c1"),
+            (F.col("idle_sum").cast("double") / F.col("idle_n")).alias("c0"),
+            (F.col("run_sum").cast("double") / F.col("run_n")).alias("c1"),
             F.col("idle_n").cast("long").alias("idle_n"),
         )
         path = f"{work_dir}/centres-{i}"
