@@ -21,7 +21,7 @@ from millwatch.functions.columns import (
 )
 from millwatch.model import DEFAULT_THRESHOLDS, RUNNING, STOPPED, Thresholds
 from millwatch.operators.availability import classified_spans
-from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS
+from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, edge_reading
 
 
 def _state(spans: DataFrame) -> DataFrame:
@@ -116,23 +116,12 @@ def availability_drops(daily: DataFrame, min_drop_points: float = 10.0) -> DataF
 def range_edges(readings: DataFrame, start_us: int, end_us: int) -> DataFrame:
     """The readings a range needs: those inside ``[start, end)`` plus, per
     tag, the last reading before the range and the first one at or after its
-    end.  The edges are aggregates (partial on the map side), so the rows
-    outside the range are never shuffled."""
+    end.  The edges are hash aggregates (partial on the map side), so the
+    rows outside the range are never shuffled or sorted."""
     us = epoch_us("time")
     inside = readings.where((us >= F.lit(start_us)) & (us < F.lit(end_us)))
-    key = F.struct("time", "value", "unit")
-    before = (
-        readings.where(us < F.lit(start_us))
-        .groupBy("tag")
-        .agg(F.max(key).alias("r"))
-        .select("tag", "r.time", "r.value", "r.unit")
-    )
-    after = (
-        readings.where(us >= F.lit(end_us))
-        .groupBy("tag")
-        .agg(F.min(key).alias("r"))
-        .select("tag", "r.time", "r.value", "r.unit")
-    )
+    before = edge_reading(readings.where(us < F.lit(start_us)), "tag", last=True)
+    after = edge_reading(readings.where(us >= F.lit(end_us)), "tag", last=False)
     cols = ["time", "tag", "value", "unit"]
     return inside.select(*cols).unionByName(before.select(*cols)).unionByName(after.select(*cols))
 

@@ -110,8 +110,9 @@ def state_episodes(
     first to last reading without overlap.
     """
     numbered = number_runs(span_pieces(readings, thresholds, chunk_seconds))
-    folded = numbered.groupBy("tag", "episode").agg(
-        F.min("state").alias("state"),
+    # An episode has one state, so grouping by it too keeps every buffer
+    # fixed-width (hash aggregation).
+    folded = numbered.groupBy("tag", "episode", "state").agg(
         F.min("start_us").alias("start_us"),
         F.max("end_us").alias("end_us"),
         F.sum("spans").alias("spans"),
@@ -131,21 +132,32 @@ def closed_stops(episodes: DataFrame) -> DataFrame:
     """Mean time to restore: per tag, the stopped episodes directly preceded
     and followed by a running episode.
 
-    Episode numbers are consecutive, so the neighbours are found by joining
-    on ``episode ± 1`` rather than by a window over a tag's whole history.
+    Episode numbers are consecutive, so each episode tells its neighbours its
+    state: it is sent to ``episode - 1`` as their successor and to
+    ``episode + 1`` as their predecessor, and one hash aggregation per
+    ``(tag, episode)`` gathers the three.  No window spans a tag's history.
     """
-    stops = episodes.where(F.col("state") == STOPPED).select("tag", "episode", "seconds")
-    running = episodes.where(F.col("state") == RUNNING).select(
-        F.col("tag").alias("_rtag"), F.col("episode").alias("_rep")
+    code = F.when(F.col("state") == RUNNING, 2).when(F.col("state") == STOPPED, 1).otherwise(0)
+    roles = F.array(
+        F.struct(F.lit(0).alias("shift"), F.lit("self").alias("role")),
+        F.struct(F.lit(1).alias("shift"), F.lit("prev").alias("role")),
+        F.struct(F.lit(-1).alias("shift"), F.lit("next").alias("role")),
     )
-    before = stops.join(
-        running, (stops.tag == running._rtag) & (running._rep == stops.episode - 1), "left_semi"
-    )
-    running2 = running.select(F.col("_rtag").alias("_ntag"), F.col("_rep").alias("_nep"))
-    both = before.join(
-        running2, (before.tag == running2._ntag) & (running2._nep == before.episode + 1), "left_semi"
-    )
-    return both.groupBy("tag").agg(
+    sent = episodes.select("tag", "episode", "seconds", code.alias("code"), F.explode(roles).alias("r")).select(
+        "tag",
+        (F.col("episode") + F.col("r.shift")).alias("episode"),
+        "r.role",
+        "code",
+        "seconds",
+    )
+    gathered = sent.groupBy("tag", "episode").agg(
+        F.max(F.when(F.col("role") == "self", F.col("code"))).alias("self"),
+        F.max(F.when(F.col("role") == "prev", F.col("code"))).alias("prev"),
+        F.max(F.when(F.col("role") == "next", F.col("code"))).alias("next"),
+        F.max(F.when(F.col("role") == "self", F.col("seconds"))).alias("seconds"),
+    )
+    closed = gathered.where((F.col("self") == 1) & (F.col("prev") == 2) & (F.col("next") == 2))
+    return closed.groupBy("tag").agg(
         F.count(F.lit(1)).alias("stops"),
         F.avg("seconds").alias("mean_stop_seconds"),
         F.max("seconds").alias("max_stop_seconds"),

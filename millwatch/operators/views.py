@@ -19,6 +19,7 @@ from millwatch.functions.columns import (
     utc_minute,
 )
 from millwatch.model import DEFAULT_THRESHOLDS, Thresholds
+from millwatch.operators.sequence import edge_reading
 
 def newest_first() -> list[Column]:
     """Within a tag: time, then value, then unit, all descending."""
@@ -116,10 +117,9 @@ def current_status(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHO
 
 
 def newest_per_tag(readings: DataFrame) -> DataFrame:
-    """Each tag's newest reading (largest time, then value, then unit), as an
-    aggregate: partial maxima on the map side, one row per tag after the shuffle."""
-    newest = readings.groupBy("tag").agg(F.max(F.struct("time", "value", "unit")).alias("r"))
-    return newest.select("tag", "r.time", "r.value", "r.unit")
+    """Each tag's newest reading (largest time, then value, then unit), found
+    by hash aggregation (see ``edge_reading``), never by sorting a tag."""
+    return edge_reading(readings, "tag", last=True)
 
 
 def machine_current_status(readings: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
