@@ -63,40 +63,37 @@ def span_pieces(
     )
     pieces = linked.select(
         "tag",
+        "_k",
         "_chunk",
         "us",
         "value",
         "unit",
         F.explode(F.filter(F.array(piece_a, piece_b), lambda p: p["state"].isNotNull())).alias("p"),
     )
-    return pieces.select("tag", "_chunk", "us", "value", "unit", "p.*")
+    return pieces.select("tag", "_k", "_chunk", "us", "value", "unit", "p.*")
 
 
 def number_runs(pieces: DataFrame, key: str = "tag") -> DataFrame:
     """Add ``episode``: 1 + the number of state changes before each piece.
 
-    Local running counts per ``(key, _chunk)`` plus the changes of all earlier
+    Local running counts per ``(_k, _chunk)`` plus the changes of all earlier
     chunks of the key.
     """
     starts = F.when(F.col("pred").isNull() | (F.col("pred") != F.col("state")), 1).otherwise(0)
     flagged = pieces.withColumn("_start", starts)
     w = (
-        Window.partitionBy(key, "_chunk")
+        Window.partitionBy("_k", "_chunk")
         .orderBy("us", "value", "unit", "slot")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = flagged.withColumn("_local", F.sum("_start").over(w))
-    per_chunk = flagged.groupBy(key, "_chunk").agg(F.sum("_start").alias("_chunk_starts"))
-    cw = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    per_chunk = flagged.groupBy("_k", "_chunk").agg(F.sum("_start").alias("_chunk_starts"))
+    cw = Window.partitionBy("_k").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
-        F.col(key).alias("_okey"),
-        F.col("_chunk").alias("_ochunk"),
-        F.coalesce(F.sum("_chunk_starts").over(cw), F.lit(0)).alias("_offset"),
+        "_k", "_chunk", F.coalesce(F.sum("_chunk_starts").over(cw), F.lit(0)).alias("_offset")
     )
-    joined = local.join(
-        offsets, local[key].eqNullSafe(offsets["_okey"]) & (local["_chunk"] == offsets["_ochunk"]), "inner"
-    )
-    return joined.withColumn("episode", F.col("_offset") + F.col("_local")).drop("_okey", "_ochunk", "_offset", "_local", "_start")
+    joined = local.join(offsets, ["_k", "_chunk"], "inner")
+    return joined.withColumn("episode", F.col("_offset") + F.col("_local")).drop("_offset", "_local", "_start")
 
 
 def state_episodes(
@@ -109,7 +106,11 @@ def state_episodes(
     Episodes are numbered from 1 in time order per tag and tile the tag's
     first to last reading without overlap.
     """
-    numbered = number_runs(span_pieces(readings, thresholds, chunk_seconds))
+    # The pieces feed two consumers (the running count and the per-chunk
+    # totals); a checkpoint in the session's checkpoint folder computes them
+    # once instead of linking the readings twice.
+    pieces = span_pieces(readings, thresholds, chunk_seconds).checkpoint(eager=True)
+    numbered = number_runs(pieces)
     # An episode has one state, so grouping by it too keeps every buffer
     # fixed-width (hash aggregation).
     folded = numbered.groupBy("tag", "episode", "state").agg(

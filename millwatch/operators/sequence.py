@@ -69,20 +69,20 @@ def link_neighbours(
     if any(c != "value" for c in carry):
         raise ValueError("only 'value' can be carried across chunk edges")
     chunk_us = max(1, int(chunk_seconds * MICROS_PER_SECOND))
-    base = rows.withColumn("us", epoch_us("time")).withColumn("_chunk", floor_us("us", chunk_us))
-    w = Window.partitionBy(key, "_chunk").orderBy("us", *order_tail)
+    base = _keyed(rows, key, chunk_us)
+    w = Window.partitionBy("_k", "_chunk").orderBy("us", *order_tail)
     linked = base
     for c in ("us",) + tuple(carry):
         linked = linked.withColumn(f"_p_{c}", F.lag(c).over(w)).withColumn(f"_n_{c}", F.lead(c).over(w))
 
-    src = base if edge_rows is None else edge_rows.withColumn("us", epoch_us("time")).withColumn(
-        "_chunk", floor_us("us", chunk_us)
+    src = base if edge_rows is None else _keyed(edge_rows, key, chunk_us, wrap=False)
+    edges = _chunk_edges(src, "_k" if edge_rows is None else key, carry).withColumn(
+        "_k", F.struct(F.col(key).alias("k")) if edge_rows is not None else F.col("_k")
     )
-    edges = _chunk_edges(src, key, carry)
-    ew = Window.partitionBy(key).orderBy("_chunk")
+    ew = Window.partitionBy("_k").orderBy("_chunk")
     picked = [
-        F.col(key).alias("_ekey"),
-        F.col("_chunk").alias("_echunk"),
+        F.col("_k"),
+        F.col("_chunk"),
         F.lag("_last_us").over(ew).alias("_chunk_prev_us"),
         F.lead("_first_us").over(ew).alias("_chunk_next_us"),
     ]
@@ -90,11 +90,9 @@ def link_neighbours(
         picked.append(F.lag(f"_last_{c}").over(ew).alias(f"_chunk_prev_{c}"))
         picked.append(F.lead(f"_first_{c}").over(ew).alias(f"_chunk_next_{c}"))
     edges = edges.select(*picked)
-    joined = linked.join(
-        edges,
-        (linked[key].eqNullSafe(edges["_ekey"])) & (linked["_chunk"].eqNullSafe(edges["_echunk"])),
-        "inner",
-    )
+    # Plain equality on (_k, _chunk): the rows are already hash-partitioned
+    # by exactly these columns, so only the small edge table moves.
+    joined = linked.join(edges, ["_k", "_chunk"], "inner")
     # A row with no neighbour inside its chunk is the first (or last) of the
     # chunk; its neighbour is then the edge row of the adjacent chunk.
     first_in_chunk = F.col("_p_us").isNull()
@@ -106,7 +104,7 @@ def link_neighbours(
     out = [F.col(c) for c in rows.columns]
     out.append(F.col("us"))
     if keep_chunk:
-        out.append(F.col("_chunk"))
+        out += [F.col("_k"), F.col("_chunk")]
     out.append(pick(first_in_chunk, "_p_us", "_chunk_prev_us").alias("prev_us"))
     out.append(pick(last_in_chunk, "_n_us", "_chunk_next_us").alias("next_us"))
     for c in carry:
@@ -115,7 +113,22 @@ def link_neighbours(
     return joined.select(*out)
 
 
-def _chunk_edges(base: DataFrame, key: str, carry: tuple[str, ...]) -> DataFrame:
+def _keyed(rows: DataFrame, key: str, chunk_us: int, wrap: bool = True) -> DataFrame:
+    """Add ``us``, the grouping key ``_k`` and the time chunk ``_chunk``.
+
+    ``_k`` wraps the key in a struct, whose equality treats a null key as a
+    value, so joins on it need no null-safe rewrite (which would hash
+    differently from the window's partitioning).  A null time falls in a
+    chunk of its own.
+    """
+    us = epoch_us("time")
+    out = rows.withColumn("us", us)
+    if wrap:
+        out = out.withColumn("_k", F.struct(F.col(key).alias("k")))
+    return out.withColumn("_chunk", F.coalesce(floor_us("us", chunk_us), F.lit(-(2**63))))
+
+
+def _chunk_edges(base: DataFrame, by: str, carry: tuple[str, ...]) -> DataFrame:
     """Per ``(key, _chunk)``: the first and last timestamp, and the value of
     the first and last row when ``value`` is carried.
 
@@ -125,9 +138,9 @@ def _chunk_edges(base: DataFrame, key: str, carry: tuple[str, ...]) -> DataFrame
     two levels of aggregation find (first per timestamp, then per chunk).
     """
     if not carry:
-        return base.groupBy(key, "_chunk").agg(F.min("us").alias("_first_us"), F.max("us").alias("_last_us"))
-    per_us = base.groupBy(key, "_chunk", "us").agg(F.min("value").alias("_vmin"), F.max("value").alias("_vmax"))
-    return per_us.groupBy(key, "_chunk").agg(
+        return base.groupBy(by, "_chunk").agg(F.min("us").alias("_first_us"), F.max("us").alias("_last_us"))
+    per_us = base.groupBy(by, "_chunk", "us").agg(F.min("value").alias("_vmin"), F.max("value").alias("_vmax"))
+    return per_us.groupBy(by, "_chunk").agg(
         F.min("us").alias("_first_us"),
         F.max("us").alias("_last_us"),
         F.min_by("_vmin", "us").alias("_first_value"),
