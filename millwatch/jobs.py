@@ -15,9 +15,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.functions.columns import classify_status, epoch_us
+from millwatch.functions.columns import canonical_tag, classify_status
 from millwatch.functions.labels import label_columns, locale_labels
-from millwatch.model import DEFAULT_THRESHOLDS, GOLD_COLUMNS, Thresholds
+from millwatch.model import DEFAULT_THRESHOLDS, GOLD_COLUMNS
 from millwatch.operators import availability as avail
 from millwatch.operators import calendar, calibration, episodes, quality, spans, views
 from millwatch.operators.enrich import silver as build_silver
@@ -25,6 +25,7 @@ from millwatch.operators.thresholds import with_machine_thresholds
 from millwatch.plans import pipeline
 from millwatch.session import new_run_dir
 from millwatch.sources import layers, tables
+from millwatch.sources.snapshot import snapshot_before
 
 T = DEFAULT_THRESHOLDS
 
@@ -67,8 +68,6 @@ def availability_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_tag_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Availability per sensor with its variant tag spellings merged."""
-    from millwatch.functions.columns import canonical_tag
-
     r = tables.readings(spark, data_dir)
     r = r.withColumn("canonical_tag", canonical_tag("tag")).where(F.col("canonical_tag") != "")
     return avail.availability(r, T, key="canonical_tag")
@@ -361,6 +360,4 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_snapshot_scan(spark: SparkSession, data_dir: str, cutoff: str = "2026-06-15T00:00:00") -> DataFrame:
     """Every source reading taken before ``cutoff`` (UTC), each exactly once."""
-    from millwatch.sources.snapshot import snapshot_before
-
     return snapshot_before(tables.source(spark, data_dir), _us(cutoff))
