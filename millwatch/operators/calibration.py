@@ -58,16 +58,16 @@ def interval_quantiles(
     ranks (step ``GRID_STEP``), well inside the allowed rank error of 1%.
     """
     seq = distinct_sequence(readings, chunk_seconds)
-    intervals = seq.where(F.col("prev_us").isNotNull()).select(
-        "tag", micros_to_seconds(F.col("us") - F.col("prev_us")).alias("interval")
-    )
-    zeros = seq.groupBy("tag").agg((F.sum("n") - F.count(F.lit(1))).alias("z"))
+    interval = F.when(F.col("prev_us").isNotNull(), micros_to_seconds(F.col("us") - F.col("prev_us")))
     steps = int(round(1 / GRID_STEP))
     grid = [i / steps for i in range(steps + 1)]
-    sketch = intervals.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("m"), F.percentile_approx("interval", grid, accuracy).alias("g")
+    # One aggregation: the sketch skips the null interval of a tag's first
+    # reading, and the extra zeros of copies are counted beside it.
+    joined = seq.groupBy("tag").agg(
+        (F.sum("n") - F.count(F.lit(1))).alias("z"),
+        F.count(interval).alias("m"),
+        F.percentile_approx(interval, grid, accuracy).alias("g"),
     )
-    joined = zeros.join(sketch, "tag", "left").withColumn("m", F.coalesce("m", F.lit(0)))
     total = F.col("m") + F.col("z")
     outs = []
     for p in probabilities:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,19 +21,45 @@ from pyspark.sql import types as T
 from millwatch.model import BRONZE_SCHEMA, GOLD_SCHEMA, SILVER_SCHEMA
 
 
+@contextmanager
+def micros_timestamps(spark: SparkSession):
+    """Write timestamps as Parquet TIMESTAMP_MICROS while the block runs.
+
+    Unlike the legacy INT96 encoding, it keeps min/max statistics, so a
+    later filter on ``time`` skips row groups.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    old = spark.conf.get(key, None)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
+
+
 def write_by_date(df: DataFrame, path: str, partition: str = "date") -> int:
     """Write ``df`` partitioned by ``partition``, replacing only the partitions
-    it contains; returns the number of rows written.  Nothing is written, and
-    nothing removed, when ``df`` is empty."""
+    it contains; returns the number of rows written.
+
+    Within each task rows are sorted by date, tag and time, so each file
+    holds a tag's readings together and its statistics let tag and time
+    filters skip row groups.
+    """
     obs = Observation()
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    (
-        observed.hint("rebalance", partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+    order = [partition] + [c for c in ("tag", "time") if c in df.columns]
+    with micros_timestamps(df.sparkSession):
+        (
+            observed.hint("rebalance", partition)
+            .sortWithinPartitions(*order)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition)
+            .parquet(path)
+        )
     return int(obs.get["rows"])
 
 
@@ -76,7 +103,8 @@ def write_snapshot(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     Earlier versions are left in place for readers still using them.
     """
     version = f"{table_dir}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(version)
+    with micros_timestamps(spark):
+        df.write.mode("errorifexists").parquet(version)
     return version
 
 
