@@ -166,22 +166,28 @@ def distinct_sequence(
     return link_neighbours(collapse_copies(picked, cols), chunk_seconds, key, carry=carry, edge_rows=picked)
 
 
-def edge_reading(readings: DataFrame, key: str = "tag", last: bool = True, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+def edge_reading(
+    readings: DataFrame, key: str | list[str] = "tag", last: bool = True, max_broadcast_rows: int = 2_000_000
+) -> DataFrame:
     """Each key's last (or first) reading in the order ``time, value, unit``:
-    ``key, time, value, unit``.
+    ``*key, time, value, unit``.
 
     Two hash aggregations instead of a sort: the largest (smallest) time per
     key, then, among the few rows at that time, the largest (smallest) value
     and unit.  The per-key times are broadcast to filter the scan when their
     row count, checked first, is under ``max_broadcast_rows``.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     us = epoch_us("time")
     extreme = F.max(us) if last else F.min(us)
-    tops = readings.groupBy(key).agg(extreme.alias("_edge_us")).withColumnRenamed(key, "_edge_key")
+    tops = readings.groupBy(*keys).agg(extreme.alias("_edge_us"))
+    tops = tops.select(*[F.col(k).alias(f"_edge_{k}") for k in keys], "_edge_us")
     small = tops.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     right = F.broadcast(tops) if small else tops
-    cond = readings[key].eqNullSafe(right["_edge_key"]) & (epoch_us(readings["time"]) == right["_edge_us"])
+    cond = epoch_us(readings["time"]) == right["_edge_us"]
+    for k in keys:
+        cond = cond & readings[k].eqNullSafe(right[f"_edge_{k}"])
     at_edge = readings.join(right, cond, "left_semi")
     order = F.struct("time", "value", "unit")
     pick = F.max(order) if last else F.min(order)
-    return at_edge.groupBy(key).agg(pick.alias("_r")).select(key, "_r.time", "_r.value", "_r.unit")
+    return at_edge.groupBy(*keys).agg(pick.alias("_r")).select(*keys, "_r.time", "_r.value", "_r.unit")
