@@ -108,6 +108,13 @@ def hourly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return h.drop("running_us", "stopped_us")
 
 
+def weekly_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Availability per machine per ISO week (Monday 00:00 UTC), spans cut at
+    week boundaries, for trend reports longer than the daily view."""
+    w = calendar.periodic_availability(tables.readings(spark, data_dir), "week", T)
+    return w.drop("running_us", "stopped_us")
+
+
 def availability_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Machine-days whose availability fell by more than ten points from the
     machine's previous observed day."""

@@ -55,18 +55,18 @@ def _sum_pieces(pieces: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def cut_by_period(spans: DataFrame, period_us: int) -> DataFrame:
-    """Cut each positive span at multiples of ``period_us`` (epoch micros).
+def cut_by_period(spans: DataFrame, period_us: int, origin_us: int = 0) -> DataFrame:
+    """Cut each positive span at ``origin_us + k * period_us`` (epoch micros).
 
     Output: ``tag, state, period_us`` (start of the period) and ``piece_us``.
     A span that stays inside one period yields one piece; only spans that
     cross boundaries are expanded, one row per period touched.
     """
     s = _state(spans)
-    first = F.floor(F.col("us") / F.lit(period_us)).cast("long")
-    last = F.floor((F.col("next_us") - 1) / F.lit(period_us)).cast("long")
+    first = F.floor((F.col("us") - F.lit(origin_us)) / F.lit(period_us)).cast("long")
+    last = F.floor((F.col("next_us") - 1 - F.lit(origin_us)) / F.lit(period_us)).cast("long")
     s = s.withColumn("_p", F.explode(F.sequence(first, last)))
-    start = F.col("_p") * F.lit(period_us)
+    start = F.col("_p") * F.lit(period_us) + F.lit(origin_us)
     piece = F.least(F.col("next_us"), start + F.lit(period_us)) - F.greatest(F.col("us"), start)
     return s.select("tag", "state", start.alias("period_us"), piece.alias("piece_us"))
 
@@ -77,14 +77,20 @@ def periodic_availability(
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     chunk_seconds: float = DEFAULT_CHUNK_SECONDS,
 ) -> DataFrame:
-    """Availability per tag and UTC day (``date``) or UTC hour (``hour``)."""
-    period_us = {"day": MICROS_PER_DAY, "hour": MICROS_PER_HOUR}[period]
+    """Availability per tag and UTC day (``date``), UTC hour (``hour``) or
+    ISO week starting Monday 00:00 UTC (``week_start``, a date)."""
+    period_us = {"day": MICROS_PER_DAY, "hour": MICROS_PER_HOUR, "week": 7 * MICROS_PER_DAY}[period]
+    # 1970-01-01 was a Thursday; weeks start on the Monday three days before.
+    origin_us = -3 * MICROS_PER_DAY if period == "week" else 0
     spans = classified_spans(
         readings, thresholds.running_above_value, thresholds.gap_seconds, chunk_seconds=chunk_seconds
     )
-    out = _sum_pieces(cut_by_period(spans, period_us), ["tag", "period_us"])
+    out = _sum_pieces(cut_by_period(spans, period_us, origin_us), ["tag", "period_us"])
+    day_of = F.date_from_unix_date(F.floor(F.col("period_us") / F.lit(MICROS_PER_DAY)).cast("int"))
     if period == "day":
-        label = F.date_from_unix_date((F.col("period_us") / F.lit(MICROS_PER_DAY)).cast("int")).alias("date")
+        label = day_of.alias("date")
+    elif period == "week":
+        label = day_of.alias("week_start")
     else:
         label = from_epoch_us("period_us").alias("hour")
     return out.select(

@@ -226,14 +226,16 @@ CANONICAL_TAG_AVAILABILITY = (
 )
 
 
-def _periodic(period_us: int, label: str) -> str:
+def _periodic(period_us: int, label: str, origin_us: int = 0) -> str:
+    o = origin_us
     return f"""
 WITH {SPANS},
 pieces AS (
-    SELECT tag, p * {period_us} AS start_us,
-           least(next_us, (p + 1) * {period_us}) - greatest(us, p * {period_us}) AS piece,
+    SELECT tag, p * {period_us} + {o} AS start_us,
+           least(next_us, (p + 1) * {period_us} + {o}) - greatest(us, p * {period_us} + {o}) AS piece,
            CASE WHEN gap_us > 0 THEN 'gap' ELSE status END AS state
-    FROM spans, unnest(range(CAST(floor(us / {period_us}) AS BIGINT), CAST(floor((next_us - 1) / {period_us}) AS BIGINT) + 1)) AS t(p)
+    FROM spans, unnest(range(CAST(floor((us - {o}) / {period_us}) AS BIGINT),
+                             CAST(floor((next_us - 1 - {o}) / {period_us}) AS BIGINT) + 1)) AS t(p)
     WHERE d > 0
 ),
 agg AS (
@@ -250,6 +252,11 @@ FROM agg"""
 
 DAILY_AVAILABILITY = _periodic(86_400_000_000, "DATE '1970-01-01' + CAST(start_us // 86400000000 AS INTEGER) AS date")
 HOURLY_AVAILABILITY = _periodic(3_600_000_000, "make_timestamptz(start_us) AS hour")
+WEEKLY_AVAILABILITY = _periodic(
+    604_800_000_000,
+    "DATE '1970-01-01' + CAST(floor(start_us / 86400000000) AS INTEGER) AS week_start",
+    -259_200_000_000,
+)
 
 AVAILABILITY_DROP_ALERTS = f"""
 WITH daily AS ({DAILY_AVAILABILITY}),
@@ -519,6 +526,7 @@ QUERIES: dict[str, str] = {
     "canonical_tag_availability": CANONICAL_TAG_AVAILABILITY,
     "daily_availability": DAILY_AVAILABILITY,
     "hourly_availability": HOURLY_AVAILABILITY,
+    "weekly_availability": WEEKLY_AVAILABILITY,
     "availability_drop_alerts": AVAILABILITY_DROP_ALERTS,
     "fleet_availability": FLEET_AVAILABILITY,
     "line_availability": LINE_AVAILABILITY,

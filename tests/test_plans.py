@@ -27,6 +27,7 @@ READ_ONLY_JOBS = [
     "canonical_tag_availability",
     "daily_availability",
     "hourly_availability",
+    "weekly_availability",
     "availability_drop_alerts",
     "fleet_availability",
     "line_availability",
