@@ -93,6 +93,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
+
+
 def write_snapshot(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     """Store ``df`` as a new version of a table; returns the version folder.
 

@@ -16,7 +16,16 @@ from millwatch.sources import layers, tables
 from millwatch.streaming import live
 
 
+# Files per micro-batch when a table is a folder of files.
+MAX_FILES_PER_BATCH = 1000
+
+
 def _stream(spark: SparkSession, data_dir: str, name: str = "sensor_readings") -> DataFrame:
+    """The table as a stream: a folder of Parquet files is read in batches of
+    files; a single file is one batch."""
+    path = tables.table_path(data_dir, name)
+    if layers.is_directory(spark, path):
+        return live.file_stream(spark, path, max_files=MAX_FILES_PER_BATCH)
     return live.file_stream(spark, data_dir.rstrip("/"), pattern=f"{name}.parquet")
 
 
