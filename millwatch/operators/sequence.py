@@ -13,7 +13,10 @@ own window over ``tag`` holds at most one row per chunk of a tag's history.
 
 Exact copies of a reading are folded into one row with a count ``n`` before
 any shuffle (partial aggregation on the map side), so a burst of repeated
-inserts cannot pile up in one task either.
+inserts cannot pile up in one task either.  A chunk that still holds more
+than ``MAX_ROWS_PER_CHUNK`` readings (found by a counting pass over the time
+column, aggregated on the map side) is cut into finer chunks of its own
+width, so no single tag-hour can overload a task.
 """
 
 from __future__ import annotations
@@ -28,6 +31,14 @@ from millwatch.functions.columns import MICROS_PER_SECOND, epoch_us, floor_us
 # chunks has one row per tag and non-empty hour.
 DEFAULT_CHUNK_SECONDS = 3600
 
+# A chunk holding more readings than this is cut into finer chunks, so even a
+# flood of distinct readings in one tag and hour spreads over several tasks.
+MAX_ROWS_PER_CHUNK = 2_000_000
+
+# Hot chunks are listed on the driver and broadcast when there are at most
+# this many (a few dozen bytes each); beyond it they join through a shuffle.
+MAX_LISTED_HOT_CHUNKS = 100_000
+
 ORDER_TAIL = ("value", "unit")
 
 
@@ -47,6 +58,7 @@ def link_neighbours(
     carry: tuple[str, ...] = (),
     keep_chunk: bool = False,
     edge_rows: DataFrame | None = None,
+    max_rows_per_chunk: int | None = None,
 ) -> DataFrame:
     """Add ``us``, ``prev_us`` and ``next_us`` to each row.
 
@@ -65,17 +77,25 @@ def link_neighbours(
     ``edge_rows`` (same readings, before copies were folded) lets the edge
     summary aggregate straight from the scan, partially on the map side,
     instead of reading the folded rows a second time.
+
+    ``max_rows_per_chunk`` (default ``MAX_ROWS_PER_CHUNK``; 0 turns it off)
+    bounds the readings of one chunk: busier chunks are cut finer.
     """
     if any(c != "value" for c in carry):
         raise ValueError("only 'value' can be carried across chunk edges")
     chunk_us = max(1, int(chunk_seconds * MICROS_PER_SECOND))
-    base = _keyed(rows, key, chunk_us)
+    limit = MAX_ROWS_PER_CHUNK if max_rows_per_chunk is None else max_rows_per_chunk
+    hot = None
+    if limit > 0:
+        counted = edge_rows if edge_rows is not None else rows
+        hot = _hot_chunks(rows.sparkSession, counted, key, chunk_us, limit)
+    base = _keyed(rows, key, chunk_us, hot=hot)
     w = Window.partitionBy("_k", "_chunk").orderBy("us", *order_tail)
     linked = base
     for c in ("us",) + tuple(carry):
         linked = linked.withColumn(f"_p_{c}", F.lag(c).over(w)).withColumn(f"_n_{c}", F.lead(c).over(w))
 
-    src = base if edge_rows is None else _keyed(edge_rows, key, chunk_us, wrap=False)
+    src = base if edge_rows is None else _keyed(edge_rows, key, chunk_us, wrap=False, hot=hot)
     edges = _chunk_edges(src, "_k" if edge_rows is None else key, carry).withColumn(
         "_k", F.struct(F.col(key).alias("k")) if edge_rows is not None else F.col("_k")
     )
@@ -113,19 +133,63 @@ def link_neighbours(
     return joined.select(*out)
 
 
-def _keyed(rows: DataFrame, key: str, chunk_us: int, wrap: bool = True) -> DataFrame:
+def _keyed(rows: DataFrame, key: str, chunk_us: int, wrap: bool = True, hot: tuple | None = None) -> DataFrame:
     """Add ``us``, the grouping key ``_k`` and the time chunk ``_chunk``.
 
     ``_k`` wraps the key in a struct, whose equality treats a null key as a
     value, so joins on it need no null-safe rewrite (which would hash
     differently from the window's partitioning).  A null time falls in a
-    chunk of its own.
+    chunk of its own.  Rows of a hot chunk (listed in ``hot`` with a finer
+    ``_width``) fall in finer chunks; a chunk id is always the epoch micros
+    of the chunk's start, so chunks of both widths order correctly.
     """
     us = epoch_us("time")
-    out = rows.withColumn("us", us)
+    out = rows.withColumn("us", us).withColumn("_coarse", F.coalesce(floor_us("us", chunk_us), F.lit(-(2**63))))
+    if hot is not None:
+        table, listed = hot
+        right = table.select(F.col(key).alias("_hkey"), F.col("_chunk").alias("_hchunk"), "_width")
+        joined = out.join(
+            F.broadcast(right) if listed else right,
+            out[key].eqNullSafe(right["_hkey"]) & (out["_coarse"] == right["_hchunk"]),
+            "left",
+        )
+        fine = F.col("_coarse") + F.floor((F.col("us") - F.col("_coarse")) / F.col("_width")).cast("long") * F.col("_width")
+        out = joined.withColumn("_chunk", F.when(F.col("_width").isNull(), F.col("_coarse")).otherwise(fine)).drop(
+            "_hkey", "_hchunk", "_width"
+        )
+    else:
+        out = out.withColumn("_chunk", F.col("_coarse"))
+    out = out.drop("_coarse")
     if wrap:
         out = out.withColumn("_k", F.struct(F.col(key).alias("k")))
-    return out.withColumn("_chunk", F.coalesce(floor_us("us", chunk_us), F.lit(-(2**63))))
+    return out
+
+
+def _hot_chunks(spark, readings: DataFrame, key: str, chunk_us: int, max_rows: int) -> tuple | None:
+    """``key, _chunk, _width`` for the chunks holding more than ``max_rows``
+    readings, each with a finer width that splits it into pieces of about
+    ``max_rows``, as ``(table, listed)``; None when there is none (the usual
+    case).
+
+    The count per chunk reads only ``key`` and ``time`` and aggregates on
+    the map side.  At most ``total rows / max_rows`` chunks can be hot; a
+    list up to ``MAX_LISTED_HOT_CHUNKS`` is brought to the driver and
+    broadcast, a longer one stays distributed.
+    """
+    counts = (
+        readings.select(key, floor_us(epoch_us("time"), chunk_us).alias("_chunk"))
+        .groupBy(key, "_chunk")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") > F.lit(max_rows))
+    )
+    width = F.greatest(F.lit(1), (F.lit(chunk_us) * F.lit(max_rows) / F.col("_rows")).cast("long"))
+    hot = counts.select(key, "_chunk", width.alias("_width"))
+    listed = hot.limit(MAX_LISTED_HOT_CHUNKS + 1).collect()
+    if not listed:
+        return None
+    if len(listed) > MAX_LISTED_HOT_CHUNKS:
+        return hot, False
+    return spark.createDataFrame(listed, hot.schema), True
 
 
 def _chunk_edges(base: DataFrame, by: str, carry: tuple[str, ...]) -> DataFrame:

@@ -106,3 +106,21 @@ def test_gold_laws(spark, rows):
     }
     for row in totals.values():
         assert abs(row["running_seconds"] + row["stopped_seconds"] + row["gap_seconds"] - row["span"]) < 1e-6
+
+
+@SETTINGS
+@given(tables)
+def test_hot_chunks_are_cut_finer(spark, rows):
+    # With a limit of three readings per chunk nearly every chunk is hot and
+    # cut finer; results must not change.
+    from millwatch.operators import sequence
+
+    old = sequence.MAX_ROWS_PER_CHUNK
+    sequence.MAX_ROWS_PER_CHUNK = 3
+    try:
+        r = normalize_readings(to_source(spark, rows))
+        assert diff(spark_rows(availability(r, T)), sql_rows(rows, reference_sql.AVAILABILITY)) is None
+        assert diff(spark_rows(silver(r, T)), sql_rows(rows, reference_sql.SILVER)) is None
+        assert diff(spark_rows(state_episodes(r, T)), sql_rows(rows, reference_sql.STATE_EPISODES)) is None
+    finally:
+        sequence.MAX_ROWS_PER_CHUNK = old
