@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs, in DuckDB's dialect.
+"""What each job returns, stated as plain SQL in DuckDB's dialect.
 
 Each statement states, over the raw tables registered as views under their
 own names (``sensor_readings``, ``readings_increment``, ``machines``,

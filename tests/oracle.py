@@ -1,4 +1,4 @@
-"""Compare a Spark result with the rows a reference SQL statement gives in DuckDB."""
+"""Compare a Spark result with the rows an SQL statement gives in DuckDB."""
 
 from __future__ import annotations
 

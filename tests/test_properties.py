@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millwatch import reference_sql
+from millwatch import sql_statements
 from millwatch.model import SOURCE_SCHEMA, Thresholds
 from millwatch.operators.availability import availability
 from millwatch.operators.enrich import silver
@@ -64,7 +64,7 @@ SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(H
 def test_availability_any_chunk_width(spark, rows, chunk):
     r = normalize_readings(to_source(spark, rows))
     got = spark_rows(availability(r, T, chunk_seconds=chunk))
-    assert diff(got, sql_rows(rows, reference_sql.AVAILABILITY)) is None
+    assert diff(got, sql_rows(rows, sql_statements.AVAILABILITY)) is None
 
 
 @SETTINGS
@@ -73,7 +73,7 @@ def test_silver_any_chunk_width(spark, rows, chunk):
     r = normalize_readings(to_source(spark, rows, parts=2))
     s = silver(r, T, chunk_seconds=chunk)
     got = spark_rows(s)
-    assert diff(got, sql_rows(rows, reference_sql.SILVER)) is None
+    assert diff(got, sql_rows(rows, sql_statements.SILVER)) is None
     # Laws: as many rows as bronze; per tag the intervals add up to last - first.
     assert s.count() == len(rows)
     per_tag = s.groupBy("tag").agg(
@@ -89,7 +89,7 @@ def test_silver_any_chunk_width(spark, rows, chunk):
 def test_episodes_any_chunk_width(spark, rows, chunk):
     r = normalize_readings(to_source(spark, rows))
     got = spark_rows(state_episodes(r, T, chunk_seconds=chunk))
-    assert diff(got, sql_rows(rows, reference_sql.STATE_EPISODES)) is None
+    assert diff(got, sql_rows(rows, sql_statements.STATE_EPISODES)) is None
 
 
 @SETTINGS
@@ -119,8 +119,8 @@ def test_hot_chunks_are_cut_finer(spark, rows):
     sequence.MAX_ROWS_PER_CHUNK = 3
     try:
         r = normalize_readings(to_source(spark, rows))
-        assert diff(spark_rows(availability(r, T)), sql_rows(rows, reference_sql.AVAILABILITY)) is None
-        assert diff(spark_rows(silver(r, T)), sql_rows(rows, reference_sql.SILVER)) is None
-        assert diff(spark_rows(state_episodes(r, T)), sql_rows(rows, reference_sql.STATE_EPISODES)) is None
+        assert diff(spark_rows(availability(r, T)), sql_rows(rows, sql_statements.AVAILABILITY)) is None
+        assert diff(spark_rows(silver(r, T)), sql_rows(rows, sql_statements.SILVER)) is None
+        assert diff(spark_rows(state_episodes(r, T)), sql_rows(rows, sql_statements.STATE_EPISODES)) is None
     finally:
         sequence.MAX_ROWS_PER_CHUNK = old

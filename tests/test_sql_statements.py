@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the rows the SQL gives in DuckDB,
+"""Every job with an SQL statement returns the rows the statement gives in DuckDB,
 on the smallest data folder and on the folder of odd rows (nulls, repeated
 rows, repeated keys)."""
 
@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from millwatch import jobs, reference_sql
+from millwatch import jobs, sql_statements
 from millwatch.plans import incremental_jobs
 from millwatch.streaming import jobs as streaming_jobs
 from tests.oracle import diff, duck, rows_of_spark, rows_of_sql
@@ -22,7 +22,7 @@ def job(name):
     return None
 
 
-NAMES = sorted(n for n in reference_sql.QUERIES if job(n) is not None)
+NAMES = sorted(n for n in sql_statements.QUERIES if job(n) is not None)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -35,5 +35,5 @@ def folder(request, data_root):
 def test_job_matches_sql(spark, folder, name):
     path, con = folder
     got = rows_of_spark(job(name)(spark, path))
-    want = rows_of_sql(con, reference_sql.QUERIES[name])
+    want = rows_of_sql(con, sql_statements.QUERIES[name])
     assert diff(got, want, ordered=name in ORDERED) is None
