@@ -1,4 +1,4 @@
-"""Readers for the source extract and the reference tables.
+"""Readers for the source extract, the machine registry and the display labels.
 
 Every reader declares its schema, so no job depends on inference and the
 Parquet scan reads only the columns a query projects.
