@@ -182,7 +182,9 @@ def _hot_chunks(spark, readings: DataFrame, key: str, chunk_us: int, max_rows: i
         .agg(F.count(F.lit(1)).alias("_rows"))
         .where(F.col("_rows") > F.lit(max_rows))
     )
-    width = F.greatest(F.lit(1), (F.lit(chunk_us) * F.lit(max_rows) / F.col("_rows")).cast("long"))
+    # In double: chunk width times row limit can exceed the long range.
+    share = F.lit(float(max_rows)) / F.col("_rows").cast("double")
+    width = F.greatest(F.lit(1).cast("long"), F.floor(F.lit(float(chunk_us)) * share).cast("long"))
     hot = counts.select(key, "_chunk", width.alias("_width"))
     listed = hot.limit(MAX_LISTED_HOT_CHUNKS + 1).collect()
     if not listed:
