@@ -23,6 +23,10 @@ class CountingTrie:
 
     def __init__(self, pieces: Pieces) -> None:
         self.pieces = pieces
+        self.lengths: dict[str, list[int]] = {}  # of the pieces with the same last two characters, longest first
+        for length in range(pieces.longest, 1, -1):
+            for ending in {p[-2:] for p in pieces.scores if len(p) == length}:
+                self.lengths.setdefault(ending, []).append(length)
         self.clear()
 
     def clear(self) -> None:
@@ -38,19 +42,21 @@ class CountingTrie:
         UTF-8 bytes.
         """
         children, scores, counts = self.children, self.scores, self.counts
-        known, unknown, longest = self.pieces.scores, self.pieces.unknown, self.pieces.longest
+        known, unknown, lengths = self.pieces.scores, self.pieces.unknown, self.lengths
         path = [0]
         for end, character in enumerate(word, 1):
             key = (path[-1], character)
             node = children.get(key)
             if node is None:
                 best, count = float("-inf"), 0
-                for start in range(max(0, end - longest), end):
-                    score = known.get(word[start:end])
-                    if score is not None and (total := scores[path[start]] + score) > best:
-                        best, count = total, counts[path[start]] + 1
-                if character not in known and (total := scores[path[-1]] + unknown) > best:
-                    best, count = total, counts[path[-1]] + len(character.encode())
+                for length in lengths.get(word[end - 2 : end], ()) if end > 1 else ():
+                    if length <= end:
+                        score = known.get(word[end - length : end])
+                        if score is not None and (total := scores[path[-length]] + score) > best:
+                            best, count = total, counts[path[-length]] + 1
+                total = scores[path[-1]] + known.get(character, unknown)
+                if total > best:
+                    best, count = total, counts[path[-1]] + (1 if character in known else len(character.encode()))
                 node = children[key] = len(scores)
                 scores.append(best)
                 counts.append(count)
@@ -61,7 +67,7 @@ class CountingTrie:
         """Token counts of whole texts."""
         words = self.words
         split = [pre_tokens(text) for text in texts]
-        for word in {w for text in split for w in text} - words.keys():
+        for word in set().union(*split).difference(words):
             words[word] = self.insert(word)
         found = [sum(map(words.__getitem__, text)) for text in split]
         if len(self.scores) > MOST_NODES:

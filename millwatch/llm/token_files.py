@@ -14,6 +14,8 @@ over the parts: ``slice`` and ``doc_id``, ``n_tokens``, ``words`` (little-endian
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,11 +115,35 @@ def unpack(words: np.ndarray, blocks: np.ndarray, counts: np.ndarray) -> np.ndar
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 
+#: Words of Latin letters, whose lower case has as many letters, with marks after them.
+PLAIN_WORD = re.compile("([a-zA-ZÀ-ÖØ-öø-ý]*)([!\"#$%&()*+,./:;<=>?@^_`{|}~-]*)")
+
+
 def word_cache(definition: str) -> WordCache:
-    """Ids by a tokenizer, given as JSON, that never joins text over a space."""
+    """Ids by a tokenizer, given as JSON, that never joins text over a space.
+
+    Most time of such a tokenizer goes into finding where letters end.  If it
+    lower-cases words and parts them from marks, as a trial shows, plain words
+    go straight to its model.
+    """
     tokenizer = Tokenizer.from_str(definition)
-    ids = lambda words: [np.array(found.ids, "<u4").tobytes() for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    return WordCache(lambda text: text.replace("\n", " ").split(" "), ids)
+    whole = lambda words: [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    letters = "".join(map(chr, range(0xDF, 0xFE))).replace("÷", "")
+    spelled = {ord(c): "".join(x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in letters} if tokenizer.pre_tokenizer else {}
+    tokenize = tokenizer.model.tokenize
+
+    def plain(word: str, marks: str) -> list[int]:
+        return [t.id for part in (word.lower().translate(spelled), marks) if part for t in tokenize(part)]
+
+    probe = ["Word", "ÉtÉñ", "und,", "a.", "***", "I", "Straße%%%", "###"]
+    trusted = [plain(*PLAIN_WORD.fullmatch(w).groups()) for w in probe] == whole(probe)
+
+    def encode(words: list[str]) -> list[bytes]:
+        found = list(map(PLAIN_WORD.fullmatch, words)) if trusted else [None] * len(words)
+        others = iter(whole([w for w, m in zip(words, found) if m is None]))
+        return [array("I", plain(*m.groups()) if m else next(others)).tobytes() for m in found]
+
+    return WordCache(lambda text: text.replace("\n", " ").split(" "), encode)
 
 
 def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, slice_rows: int = 8192) -> None:

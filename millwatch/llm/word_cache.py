@@ -6,7 +6,9 @@ from collections.abc import Callable
 
 import numpy as np
 
-CACHED_WORDS = 300_000
+CACHED_WORDS = 200_000
+#: New words are encoded in portions of this size, which bounds the arrays that ``encode`` makes.
+PORTION = 10_000
 
 
 class WordCache:
@@ -26,7 +28,8 @@ class WordCache:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         split = [self.split(t) for t in texts]
-        new = list({w for words in split for w in words} - self.known.keys())
-        self.known.update(zip(new, self.encode(new)))
+        new = list(set().union(*split).difference(self.known))
+        for at in range(0, len(new), PORTION):
+            self.known.update(zip(words := new[at : at + PORTION], self.encode(words)))
         parts = [b"".join(map(self.known.__getitem__, words)) + last for words in split]
         return np.frombuffer(b"".join(parts), "<u4"), np.append(0, np.cumsum([len(p) // 4 for p in parts])).astype(np.int64)
