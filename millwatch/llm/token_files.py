@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -132,8 +133,13 @@ def word_cache(definition: str) -> WordCache:
     spelled = {ord(c): "".join(x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in letters} if tokenizer.pre_tokenizer else {}
     tokenize = tokenizer.model.tokenize
 
+    @lru_cache(1 << 14)
+    def of_marks(marks: str) -> list[int]:
+        return [t.id for t in tokenize(marks)] if marks else []
+
     def plain(word: str, marks: str) -> list[int]:
-        return [t.id for part in (word.lower().translate(spelled), marks) if part for t in tokenize(part)]
+        word = word.lower() if word.isascii() else word.lower().translate(spelled)
+        return [t.id for t in tokenize(word)] + of_marks(marks) if word else of_marks(marks)
 
     probe = ["Word", "ÉtÉñ", "und,", "a.", "***", "I", "Straße%%%", "###"]
     trusted = [plain(*PLAIN_WORD.fullmatch(w).groups()) for w in probe] == whole(probe)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 
-CACHED_WORDS = 200_000
+CACHED_WORDS = 150_000
 #: New words are encoded in portions of this size, which bounds the arrays that ``encode`` makes.
 PORTION = 10_000
 
@@ -16,19 +16,22 @@ class WordCache:
 
     ``split`` cuts a text into words and ``encode`` gives the ids of new ones, as
     little-endian 32-bit numbers.  A word is encoded once while it is
-    remembered; the memory is emptied when it holds ``CACHED_WORDS`` words.
+    remembered: the words in use since the last ``CACHED_WORDS`` new ones are.
     """
 
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]]) -> None:
         self.split, self.encode = split, encode
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def ids(self, texts: list[str], last: bytes = b"") -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``last``, and each text's first place (and the end)."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
         split = [self.split(t) for t in texts]
-        new = list(set().union(*split).difference(self.known))
+        missing = set().union(*split).difference(self.known)
+        self.known.update((word, self.older[word]) for word in missing.intersection(self.older))
+        new = list(missing.difference(self.older))
         for at in range(0, len(new), PORTION):
             self.known.update(zip(words := new[at : at + PORTION], self.encode(words)))
         parts = [b"".join(map(self.known.__getitem__, words)) + last for words in split]
