@@ -117,3 +117,15 @@ def availability_percent(running: str | Column, stopped: str | Column) -> Column
     r, s = col(running), col(stopped)
     observed = r + s
     return F.when(observed > 0, r / observed * F.lit(100.0)).otherwise(F.lit(0.0))
+
+
+CANONICAL_UNITS = {"c": "C", "°c": "C", "degc": "C", "bar": "bar", "rpm": "rpm", "a": "A", "mm/s": "mm/s"}
+
+
+def canonical_unit(unit: str | Column = "unit") -> Column:
+    """One spelling for the units of each metric, whatever the case of A to Z
+    and the white space around them; any other unit as it is stored."""
+    trimmed = F.regexp_replace(col(unit), rf"^{_SPACE}+|{_SPACE}+$", "")
+    plain = F.translate(trimmed, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    known = F.create_map(*[F.lit(x) for pair in CANONICAL_UNITS.items() for x in pair])
+    return F.coalesce(F.try_element_at(known, plain), col(unit))

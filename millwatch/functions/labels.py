@@ -2,7 +2,7 @@
 
 The label table holds one row per status and locale, a handful of rows that
 does not grow with the readings.  Its rows for one locale are read once
-(after checking that they are few) and turned into a map literal, so the
+(those of the known statuses) and turned into a map literal, so the
 lookup is a JVM-side expression and no join touches the readings.
 """
 
@@ -12,28 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.columns import col
+from millwatch.model import NO_DATA, RUNNING, STOPPED
+
+STATUSES = (RUNNING, STOPPED, NO_DATA)
 
 # Shown when a status has no label in the chosen locale.
 FALLBACK_LABEL = "unknown"
 FALLBACK_ICON = "⚪"  # medium white circle
 
-# More rows than this for one locale means the table is not a label table.
-MAX_LABELS_PER_LOCALE = 10_000
-
 
 def locale_labels(labels: DataFrame, locale: str) -> dict[str, tuple[str | None, str | None]]:
     """``status -> (label, icon)`` for one locale; rows equal in status and
     locale are copies, so any one of them stands for all."""
     rows = (
-        labels.where(F.col("locale") == F.lit(locale))
+        labels.where((F.col("locale") == F.lit(locale)) & F.col("status").isin(*STATUSES))
         .dropDuplicates(["status"])
         .select("status", "label", "icon")
-        .limit(MAX_LABELS_PER_LOCALE + 1)
         .collect()
     )
-    if len(rows) > MAX_LABELS_PER_LOCALE:
-        raise ValueError(f"more than {MAX_LABELS_PER_LOCALE} labels for locale {locale!r}")
-    return {r["status"]: (r["label"], r["icon"]) for r in rows if r["status"] is not None}
+    return {r["status"]: (r["label"], r["icon"]) for r in rows}
 
 
 def _map(entries: dict[str, str | None]) -> Column:

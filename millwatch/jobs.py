@@ -15,11 +15,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.functions.columns import canonical_tag, classify_status
+from millwatch.functions.columns import canonical_tag, canonical_unit, classify_status
 from millwatch.functions.labels import label_columns, locale_labels
 from millwatch.model import DEFAULT_THRESHOLDS, GOLD_COLUMNS
 from millwatch.operators import availability as avail
-from millwatch.operators import calendar, calibration, episodes, quality, spans, views
+from millwatch.operators import calendar, calibration, episodes, quality, spans, trends, views
 from millwatch.operators.enrich import silver as build_silver
 from millwatch.operators.thresholds import with_machine_thresholds
 from millwatch.plans import pipeline
@@ -368,3 +368,31 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_snapshot_scan(spark: SparkSession, data_dir: str, cutoff: str = "2026-06-15T00:00:00") -> DataFrame:
     """Every source reading taken before ``cutoff`` (UTC), each exactly once."""
     return snapshot_before(tables.source(spark, data_dir), _us(cutoff))
+
+
+# --- planning ---------------------------------------------------------------
+
+
+def availability_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each machine's daily availability rises or falls, in points per day."""
+    return trends.availability_trend(calendar.periodic_availability(tables.readings(spark, data_dir), "day", T))
+
+
+def line_mtbf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean time between failures by site and production line."""
+    return trends.line_mtbf(episodes.mtbf(tables.readings(spark, data_dir), T), tables.machines(spark, data_dir))
+
+
+def gap_threshold_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A gap threshold per machine from its own reading intervals."""
+    return trends.gap_threshold_suggestion(tables.readings(spark, data_dir))
+
+
+def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings that an extraction starting at the end of the last one would lose."""
+    return trends.late_readings(tables.source(spark, data_dir), tables.source(spark, data_dir, "readings_increment"))
+
+
+def unit_normalized_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All readings with one spelling for each metric's unit beside the stored one."""
+    return tables.readings(spark, data_dir).withColumn("canonical_unit", canonical_unit())

@@ -150,14 +150,17 @@ def line_rollup(gold_micros_df: DataFrame, machines: DataFrame) -> DataFrame:
     aggregation.
     """
     reg = machines.select("tag", "site", "line")
-    joined = gold_micros_df.join(reg, "tag", "inner")
-    rolled = joined.rollup("site", "line").agg(
-        F.count(F.lit(1)).alias("machines"),
+    sums = ["running_us", "stopped_us", "gap_us"]
+    joined = gold_micros_df.join(reg, "tag", "inner").select("site", "line", *sums, F.lit(1).alias("counted"))
+    # A row that counts nothing, so that there is a total without any machine.
+    none = joined.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(c) for c in ("site", "line")], *[F.lit(0).cast("long").alias(c) for c in sums], F.lit(0).alias("counted"))
+    rolled = joined.unionByName(none).rollup("site", "line").agg(
+        F.sum("counted").alias("machines"),
         F.sum("running_us").alias("running_us"),
         F.sum("stopped_us").alias("stopped_us"),
         F.sum("gap_us").alias("gap_us"),
         F.grouping_id().alias("_gid"),
-    )
+    ).where("machines > 0 or _gid = 3")
     level = F.when(F.col("_gid") == 0, "line").when(F.col("_gid") == 1, "site").otherwise("total")
     return gold_columns(rolled.withColumn("level", level), ["level", "site", "line", "machines"])
 

@@ -91,7 +91,6 @@ def learn_running_threshold(
     spark: SparkSession,
     source: DataFrame,
     work_dir: str,
-    max_iterations: int = 100,
 ) -> DataFrame:
     """Split each tag's values into an idle and an operating group (1-D
     two-means) and return ``tag, idle_centre, running_centre, threshold,
@@ -101,8 +100,8 @@ def learn_running_threshold(
     centre (ties to idle), move each centre to its group's mean, and stop
     when no assignment changes.  Readings are first folded to distinct
     values with counts and stored once in ``work_dir``; every round then
-    reads that table and a one-row-per-tag table of centres.  The loop on
-    the driver only counts the tags whose split moved.
+    reads that table and a one-row-per-tag table of centres, and only tags
+    whose split still moved go into the next round.
     """
     values = source.groupBy("tag", "value").agg(F.count(F.lit(1)).alias("n"))
     values.write.mode("overwrite").parquet(f"{work_dir}/values")
@@ -112,12 +111,16 @@ def learn_running_threshold(
         j = values.join(centres, "tag", "inner")
         v = F.col("value").cast("double")
         idle = F.abs(v - F.col("c0")) <= F.abs(v - F.col("c1"))
-        n = F.col("n")
+        n = F.col("n").cast("decimal(10,0)")
+        # Whole and fractional parts apart: a product with the count then keeps every decimal.
+        whole = F.floor("value")
+        fraction = F.pmod("value", F.lit(1)).cast("decimal(19,18)")
+        total = lambda kept: F.sum(F.when(kept, whole * n)).cast("double") + F.sum(F.when(kept, fraction * n)).cast("double")
         return j.groupBy("tag").agg(
             F.sum(F.when(idle, n).otherwise(0)).alias("idle_n"),
-            F.sum(F.when(idle, F.col("value") * n)).alias("idle_sum"),
+            total(idle).alias("idle_sum"),
             F.sum(F.when(~idle, n).otherwise(0)).alias("run_n"),
-            F.sum(F.when(~idle, F.col("value") * n)).alias("run_sum"),
+            total(~idle).alias("run_sum"),
         )
 
     start = values.groupBy("tag").agg(
@@ -125,28 +128,22 @@ def learn_running_threshold(
         F.max("value").cast("double").alias("c1"),
         F.count(F.lit(1)).alias("distinct_values"),
     ).where(F.col("distinct_values") >= 2).select("tag", "c0", "c1", F.lit(-1).cast("long").alias("idle_n"))
-    centres = start
-    for i in range(max_iterations):
-        s = stats(centres.select("tag", "c0", "c1"))
-        new = s.select(
+    centres, settled, turn = start, [], 0
+    while True:
+        new = stats(centres.select("tag", "c0", "c1")).join(centres.select("tag", F.col("idle_n").alias("before")), "tag").select(
             "tag",
-            (F.col("idle_sum").cast("double") / F.col("idle_n")).alias("c0"),
-            (F.col("run_sum").cast("double") / F.col("run_n")).alias("c1"),
+            (F.col("idle_sum") / F.col("idle_n")).alias("c0"),
+            (F.col("run_sum") / F.col("run_n")).alias("c1"),
             F.col("idle_n").cast("long").alias("idle_n"),
+            (F.col("idle_n") != F.col("before")).alias("moved"),
         )
-        path = f"{work_dir}/centres-{i}"
+        path = f"{work_dir}/centres-{turn}"
         new.write.mode("overwrite").parquet(path)
-        new = spark.read.parquet(path)
-        moved = (
-            new.alias("a")
-            .join(centres.alias("b"), "tag")
-            .where(F.col("a.idle_n") != F.col("b.idle_n"))
-            .limit(1)
-            .count()
-        )
-        centres = new
-        if moved == 0:
+        settled.append(path)
+        centres, turn = spark.read.parquet(path).where("moved"), turn + 1
+        if centres.isEmpty():
             break
+    centres = spark.read.parquet(*settled).where("not moved")
     return centres.select(
         "tag",
         F.col("c0").alias("idle_centre"),

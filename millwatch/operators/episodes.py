@@ -18,6 +18,7 @@ from millwatch.functions.columns import classify_status, from_epoch_us, micros_t
 from millwatch.model import DEFAULT_THRESHOLDS, RUNNING, STOPPED, Thresholds
 from millwatch.operators.availability import classified_spans
 from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, collapse_copies, link_neighbours
+from millwatch.session import new_run_dir
 
 
 def span_pieces(
@@ -107,9 +108,11 @@ def state_episodes(
     first to last reading without overlap.
     """
     # The pieces feed two consumers (the running count and the per-chunk
-    # totals); a checkpoint in the session's checkpoint folder computes them
-    # once instead of linking the readings twice.
-    pieces = span_pieces(readings, thresholds, chunk_seconds).checkpoint(eager=True)
+    # totals); storing them in the session's work folder computes them once
+    # instead of linking the readings twice.
+    path = new_run_dir(readings.sparkSession, "episode-pieces")
+    span_pieces(readings, thresholds, chunk_seconds).write.parquet(path)
+    pieces = readings.sparkSession.read.parquet(path)
     numbered = number_runs(pieces)
     # An episode has one state, so grouping by it too keeps every buffer
     # fixed-width (hash aggregation).

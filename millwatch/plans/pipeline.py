@@ -151,6 +151,6 @@ def resume_from_bronze(
 
 
 def layer_counts(spark: SparkSession, result: RunResult) -> DataFrame:
-    """The counts of a run as rows ``layer, row_count``."""
-    rows = [("bronze", result.bronze_count), ("silver", result.silver_count), ("gold", result.gold_count)]
+    """The counts of a run as rows ``layer, row_count``; a layer the run did not reach gained 0."""
+    rows = [("bronze", result.bronze_count), ("silver", result.silver_count or 0), ("gold", result.gold_count or 0)]
     return spark.createDataFrame(rows, "layer string, row_count bigint")

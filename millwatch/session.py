@@ -26,7 +26,6 @@ def work_root(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="millwatch-")
-    spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)
     return root
 

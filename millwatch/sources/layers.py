@@ -65,7 +65,9 @@ def write_by_date(df: DataFrame, path: str, partition: str = "date") -> int:
 
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a date-partitioned layer with an explicit schema; ``date`` comes
-    back from the folder names.  An empty folder reads as zero rows."""
+    back from the folder names.  A layer that was never written has no rows."""
+    if not layer_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 

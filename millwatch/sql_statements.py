@@ -502,7 +502,57 @@ SELECT n.r.time AS time, tag, n.r.value AS value, n.r.unit AS unit,
        CASE WHEN n.r.value > {RUNNING_ABOVE} THEN 'running' ELSE 'stopped' END AS status
 FROM newest n"""
 
+AVAILABILITY_TREND = f"""
+SELECT tag, count(*) AS observed_days, min(date) AS first_date, max(date) AS last_date,
+       regr_slope(availability_percent, date_diff('day', DATE '2026-01-01', date)) AS points_per_day
+FROM ({DAILY_AVAILABILITY}) WHERE running_seconds + stopped_seconds > 0
+GROUP BY tag HAVING count(*) >= 2
+"""
+
+LINE_MTBF = f"""
+WITH j AS (SELECT site, line, running_seconds, failures FROM ({MTBF}) JOIN machines USING (tag)),
+r AS (
+  SELECT 'line' AS level, site, line, count(*) AS machines, sum(running_seconds) AS running_seconds, sum(failures) AS failures FROM j GROUP BY site, line
+  UNION ALL SELECT 'site', site, NULL, count(*), sum(running_seconds), sum(failures) FROM j GROUP BY site
+  UNION ALL SELECT 'total', NULL, NULL, count(*), coalesce(sum(running_seconds), 0), coalesce(sum(failures), 0) FROM j)
+SELECT level, site, line, machines, running_seconds, failures::BIGINT AS failures,
+       CASE WHEN failures > 0 THEN running_seconds / failures END AS mtbf_seconds
+FROM r
+"""
+
+GAP_THRESHOLD_SUGGESTION = """
+WITH t AS (SELECT DISTINCT tag, epoch_us(time) AS us FROM sensor_readings),
+i AS (SELECT tag, us - lag(us) OVER (PARTITION BY tag ORDER BY us) AS length FROM t),
+p AS (SELECT tag, count(*) AS intervals, quantile_disc(length, 0.9) AS p90, sum(length) AS total FROM i WHERE length IS NOT NULL GROUP BY tag)
+SELECT tag, any_value(intervals) AS intervals, any_value(p90) / 1e6 AS p90_seconds, 2 * any_value(p90) / 1e6 AS suggested_gap_seconds,
+       sum(CASE WHEN length > 2 * p90 THEN length ELSE 0 END) / any_value(total) * 100 AS blind_percent
+FROM i JOIN p USING (tag) GROUP BY tag
+"""
+
+LATE_READINGS_REPORT = """
+WITH mark AS (SELECT max(time) AS mark FROM sensor_readings),
+a AS (SELECT time, tag, value, unit, count(*) AS m FROM readings_increment, mark WHERE time <= mark GROUP BY ALL),
+b AS (SELECT time, tag, value, unit, count(*) AS n FROM sensor_readings GROUP BY ALL),
+late AS (SELECT time, tag, m - coalesce(n, 0) AS k FROM a LEFT JOIN b USING (time, tag, value, unit) WHERE m > coalesce(n, 0))
+SELECT tag, sum(k)::BIGINT AS late_readings, min(time) AS first_time, max(time) AS last_time,
+       (epoch_us(any_value(mark)) - epoch_us(min(time))) / 1e6 AS overlap_seconds
+FROM late, mark GROUP BY tag
+"""
+
+UNIT_NORMALIZED_READINGS = """
+SELECT time, tag, value::DOUBLE AS value, unit,
+       CASE WHEN trim(unit) IN ('C', 'c', '°C', '°c') OR lower(trim(unit)) = 'degc' THEN 'C'
+            WHEN lower(trim(unit)) IN ('bar', 'rpm', 'mm/s') THEN lower(trim(unit))
+            WHEN lower(trim(unit)) = 'a' THEN 'A' ELSE unit END AS canonical_unit
+FROM sensor_readings
+"""
+
 QUERIES: dict[str, str] = {
+    "availability_trend": AVAILABILITY_TREND,
+    "line_mtbf": LINE_MTBF,
+    "gap_threshold_suggestion": GAP_THRESHOLD_SUGGESTION,
+    "late_readings_report": LATE_READINGS_REPORT,
+    "unit_normalized_readings": UNIT_NORMALIZED_READINGS,
     "full_refresh_run": AVAILABILITY,
     "bronze_load": BRONZE,
     "silver_build": SILVER,

@@ -6,7 +6,6 @@ TEST_DATA_DIR names the folder that holds sf0.001, sf0.01, sf0.1 and odd.
 from __future__ import annotations
 
 import os
-import tempfile
 import time
 
 import pytest
@@ -29,8 +28,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="millwatch-test-"))
     yield session
     session.stop()
 
