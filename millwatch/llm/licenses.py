@@ -7,6 +7,7 @@ template's shingles that the window holds decides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -46,34 +47,40 @@ def shingles(hashes: np.ndarray) -> np.ndarray:
     return total ^ (total >> np.uint64(31))
 
 
-def signatures(values: np.ndarray, size: int) -> np.ndarray:
-    """A row of band keys for each window of ``size`` values."""
-    bands = np.zeros((len(values) - size + 1, BANDS), np.uint64)
-    for k, turn in enumerate(_TURN):
-        least = values * turn
-        least ^= least >> np.uint64(32)
+def band_keys(values: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Band, size and the band's keys of all windows of that size, for ascending ``sizes``.
+
+    A band joins the smallest values of its hash functions in the window.
+    """
+    for band in range(BANDS):
+        least = [(mixed := values * turn) ^ (mixed >> np.uint64(32)) for turn in _TURN[band * BAND_ROWS : (band + 1) * BAND_ROWS]]
         width = 1
-        while width < size:  # the minimum of a wider window from two that overlap
-            step = min(width, size - width)
-            least, width = np.minimum(least[: len(least) - step], least[step:]), width + step
-        bands[:, k // BAND_ROWS] = bands[:, k // BAND_ROWS] * np.uint64(0x9E3779B97F4A7C15) + least
-    return bands
+        for size in sizes:
+            if size > len(values):
+                break
+            while width < size:  # the minimum of a wider window from two that overlap
+                step = min(width, size - width)
+                least, width = [np.minimum(x[: len(x) - step], x[step:]) for x in least], width + step
+            keys = least[0]
+            for more in least[1:]:
+                keys = keys * np.uint64(0x9E3779B97F4A7C15) + more
+            yield band, size, keys
 
 
 class Template(NamedTuple):
     name: str
     shingles: np.ndarray
-    bands: np.ndarray
+    bands: list[int]
 
 
 def templates(notices: list[tuple[str, str]]) -> dict[int, list[Template]]:
-    """Templates by their number of shingles; a notice needs at least five words."""
+    """Templates by their number of shingles, ascending; a notice needs at least five words."""
     found: dict[int, list[Template]] = {}
     for name, text in notices:
         values = shingles(split_words(*buffers(pa.array([text]))).hashes)
         if len(values):
-            found.setdefault(len(values), []).append(Template(name, np.unique(values), signatures(values, len(values))[0]))
-    return found
+            found.setdefault(len(values), []).append(Template(name, np.unique(values), [keys[0] for _, _, keys in band_keys(values, [len(values)])]))
+    return dict(sorted(found.items()))
 
 
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
@@ -88,18 +95,16 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -
         counts = np.diff(words.firsts)
         found: list[set[str]] = [set() for _ in counts]
         values = shingles(words.hashes)
-        if len(values):
-            for size, group in by_size.items():
-                if len(values) < size:
-                    continue
-                bands = signatures(values, size)
-                for template in group:
-                    for at in np.flatnonzero((bands == template.bands).any(1)).tolist():
-                        owner = int(np.searchsorted(words.firsts, at, "right")) - 1
-                        end = words.firsts[owner + 1] - SHINGLE + 1  # later shingles reach into the next text
-                        window = values[at : min(at + size, max(end, words.firsts[owner]))]
-                        if np.isin(template.shingles, window).mean() >= SIMILARITY:
-                            found[owner].add(template.name)
+        retrieved = set()
+        for band, size, keys in band_keys(values, list(by_size)):
+            for template in by_size[size]:
+                retrieved |= {(at, size, template.name) for at in np.flatnonzero(keys == template.bands[band]).tolist()}
+        for at, size, name in retrieved:
+            owner = int(np.searchsorted(words.firsts, at, "right")) - 1
+            end = max(words.firsts[owner + 1] - SHINGLE + 1, words.firsts[owner])  # later shingles reach into the next text
+            window = values[at : min(at + size, end)]
+            if any(t.name == name and np.isin(t.shingles, window).mean() >= SIMILARITY for t in by_size[size]):
+                found[owner].add(name)
         return {"licenses": pa.array([sorted(f) for f in found], pa.list_(pa.string()))}
 
     return map_texts(docs, scanned, "licenses array<string>")
