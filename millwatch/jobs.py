@@ -2,8 +2,8 @@
 
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as
 ``<name>.parquet``: ``sensor_readings`` (the source extract),
-``readings_increment`` (the next extraction), ``machines`` (the registry) and
-``status_labels``.  Jobs that store layers write under a fresh folder of the
+``readings_increment`` (the next extraction), ``machines`` (the registry),
+``production_counts`` and ``status_labels``.  Jobs that store layers write under a fresh folder of the
 session's shared work folder (see ``millwatch.session``) and return what they
 read back.  The global thresholds are 40.0 (running above) and 30.0 s (gap).
 """
@@ -19,7 +19,7 @@ from millwatch.functions.columns import canonical_tag, canonical_unit, classify_
 from millwatch.functions.labels import label_columns, locale_labels
 from millwatch.model import DEFAULT_THRESHOLDS, GOLD_COLUMNS
 from millwatch.operators import availability as avail
-from millwatch.operators import calendar, calibration, episodes, quality, spans, trends, views
+from millwatch.operators import calendar, calibration, episodes, production, quality, spans, trends, views
 from millwatch.operators.enrich import silver as build_silver
 from millwatch.operators.thresholds import with_machine_thresholds
 from millwatch.plans import pipeline
@@ -396,3 +396,13 @@ def late_readings_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_normalized_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """All readings with one spelling for each metric's unit beside the stored one."""
     return tables.readings(spark, data_dir).withColumn("canonical_unit", canonical_unit())
+
+
+def equipment_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Availability, performance, quality and their product per machine and shift."""
+    return production.equipment_effectiveness(tables.readings(spark, data_dir), tables.production_counts(spark, data_dir), T)
+
+
+def line_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each production line stood still: a machine stopped and none running."""
+    return production.line_standstills(tables.readings(spark, data_dir), tables.machines(spark, data_dir), T)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.columns import availability_percent, classify_status, col, micros_to_seconds
 from millwatch.model import DEFAULT_THRESHOLDS, RUNNING, STOPPED, Thresholds
-from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, collapse_copies, link_neighbours
+from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, link_neighbours
 
 
 def _lit(x: float | Column) -> Column:
@@ -49,8 +49,7 @@ def classified_spans(
     ``next_<c>``.
     """
     cols = [key, "time", "value", "unit"] + ([status] if status else []) + list(extra)
-    picked = readings.select(*cols)
-    seq = link_neighbours(collapse_copies(picked, cols), chunk_seconds, key, carry=carry, edge_rows=picked)
+    seq = link_neighbours(readings.select(*cols), chunk_seconds, key, carry)
     duration = F.col("next_us") - F.col("us")
     st = F.col(status) if status else classify_status("value", running_above)
     is_gap = micros_to_seconds(duration) > _lit(gap_seconds)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millwatch.functions.columns import classify_status, flag_gap, micros_to_seconds, utc_date
 from millwatch.model import DEFAULT_THRESHOLDS, SILVER_COLUMNS, Thresholds
-from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, collapse_copies, link_neighbours
+from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, link_neighbours
 
 # Copies of one reading are emitted in blocks of at most this many rows, so
 # no single array built while expanding a heavily repeated reading is large.
@@ -50,7 +50,7 @@ def silver(
 ) -> DataFrame:
     """Silver rows ``time, tag, value, unit, interval_seconds, is_gap, status, date``.
 
-    Copies are folded before the shuffle and expanded again at the end: the
+    Copies are folded while neighbours are linked and expanded again at the end: the
     first copy carries the interval since the previous distinct reading, the
     others 0.  ``running_above`` and ``gap_seconds`` may be columns (per-tag
     thresholds carried in ``extra`` columns of ``readings``).
@@ -58,8 +58,7 @@ def silver(
     run_t = thresholds.running_above_value if running_above is None else running_above
     gap_t = thresholds.gap_seconds if gap_seconds is None else gap_seconds
     cols = ["tag", "time", "value", "unit", *extra]
-    picked = readings.select(*cols)
-    seq = link_neighbours(collapse_copies(picked, cols), chunk_seconds, edge_rows=picked)
+    seq = link_neighbours(readings.select(*cols), chunk_seconds)
     rows = expand_copies(seq)
     interval = (
         F.when(F.col("copy") > 1, F.lit(0.0))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millwatch.functions.columns import classify_status, from_epoch_us, micros_to_seconds, span_state
 from millwatch.model import DEFAULT_THRESHOLDS, RUNNING, STOPPED, Thresholds
 from millwatch.operators.availability import classified_spans
-from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, collapse_copies, link_neighbours
+from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, link_neighbours
 from millwatch.session import new_run_dir
 
 
@@ -32,12 +32,11 @@ def span_pieces(
     reading (state: its status); piece 1 the span to the next distinct
     reading.  Each piece carries ``pred``, the state of the piece before it
     in the tag (null for the tag's first piece), and ``_chunk``, the time
-    chunk the rows are partitioned by.
+    chunk it starts in.
     """
-    cols = ("tag", "time", "value", "unit")
-    picked = readings.select(*cols)
-    base = collapse_copies(picked, cols)
-    linked = link_neighbours(base, chunk_seconds, carry=("value",), keep_chunk=True, edge_rows=picked)
+    linked = link_neighbours(readings.select("tag", "time", "value", "unit"), chunk_seconds, carry=("value",), keep_chunk=True)
+    # Inside a struct a null tag equals itself, so a plain join can match it.
+    linked = linked.withColumn("_k", F.struct(F.col("tag").alias("k")))
     status = classify_status("value", thresholds.running_above_value)
     a_state = F.when(F.col("n") > 1, status)
     b_state = F.when(F.col("next_us").isNotNull(), span_state(F.col("next_us") - F.col("us"), "value", thresholds))

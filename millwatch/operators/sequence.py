@@ -5,18 +5,15 @@ of the same tag, in the order ``time, value, unit``.  The plain way is one
 window partitioned by ``tag``, but then a tag's whole history is sorted by a
 single task, and one tag may carry a large share of all rows.
 
-Here the series is cut into chunks of fixed time width per tag.  The window
-runs over ``(tag, chunk)``, which bounds the rows a task must sort by the
-chunk width.  A small per-chunk summary (first and last timestamp) links the
-edge rows of neighbouring chunks; it has one row per non-empty chunk, and its
-own window over ``tag`` holds at most one row per chunk of a tag's history.
-
-Exact copies of a reading are folded into one row with a count ``n`` before
-any shuffle (partial aggregation on the map side), so a burst of repeated
-inserts cannot pile up in one task either.  A chunk that still holds more
-than ``MAX_ROWS_PER_CHUNK`` readings (found by a counting pass over the time
-column, aggregated on the map side) is cut into finer chunks of its own
-width, so no single tag-hour can overload a task.
+Here the series is cut into chunks of fixed time width per tag.  The rows are
+dealt out by ``(tag, chunk)`` once; exact copies are folded into one row with
+a count ``n`` and neighbours are found inside each chunk, which bounds the
+rows a task must sort by the chunk width.  Only the first and last row of
+each chunk then go through a window over the whole tag.
+
+A chunk that holds more than ``MAX_ROWS_PER_CHUNK`` readings (found by a
+counting pass over the time column, aggregated on the map side) is cut into
+finer chunks of its own width, so no single tag-hour can overload a task.
 """
 
 from __future__ import annotations
@@ -27,8 +24,8 @@ from pyspark.sql import functions as F
 from millwatch.functions.columns import MICROS_PER_SECOND, epoch_us, floor_us
 
 # Width of the time chunks that bound one window task.  At a 2 s sampling
-# rate an hour holds 1,800 readings of a tag; the summary table that links
-# chunks has one row per tag and non-empty hour.
+# rate an hour holds 1,800 readings of a tag, two of which link the hour to
+# its neighbours.
 DEFAULT_CHUNK_SECONDS = 3600
 
 # A chunk holding more readings than this is cut into finer chunks, so even a
@@ -42,127 +39,80 @@ MAX_LISTED_HOT_CHUNKS = 100_000
 ORDER_TAIL = ("value", "unit")
 
 
-def collapse_copies(readings: DataFrame, keys=("tag", "time", "value", "unit")) -> DataFrame:
-    """Distinct readings with ``n``, the number of identical rows folded in.
-
-    The aggregate runs partially on the map side, so copies never travel.
-    """
-    return readings.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-
-
 def link_neighbours(
-    rows: DataFrame,
+    readings: DataFrame,
     chunk_seconds: float = DEFAULT_CHUNK_SECONDS,
     key: str = "tag",
-    order_tail=ORDER_TAIL,
     carry: tuple[str, ...] = (),
     keep_chunk: bool = False,
-    edge_rows: DataFrame | None = None,
     max_rows_per_chunk: int | None = None,
 ) -> DataFrame:
-    """Add ``us``, ``prev_us`` and ``next_us`` to each row.
+    """Distinct rows of ``readings``, each linked to its neighbours.
 
-    ``us`` is the row's time in epoch microseconds; ``prev_us`` and
-    ``next_us`` are those of the previous and next row of the same ``key`` in
-    the order ``time, *order_tail``, null at either end of the series.  Each
-    column named in ``carry`` is copied from the neighbours as well, as
-    ``prev_<c>`` and ``next_<c>``.  With ``keep_chunk`` the chunk id stays
-    as ``_chunk``: the output is hash-partitioned by ``(key, _chunk)``, so a
-    later window over the same pair needs no new exchange.
+    Adds ``n`` (identical rows folded into this one), ``us`` (the row's time
+    in epoch microseconds) and ``prev_us`` and ``next_us``, the times of the
+    previous and next distinct row of the same ``key`` in the order ``time,
+    value, unit``, null at either end of the series.  Each column named in
+    ``carry`` is copied from the neighbours as well, as ``prev_<c>`` and
+    ``next_<c>``.  With ``keep_chunk`` the chunk id stays as ``_chunk``.
 
-    One hash exchange on ``(key, chunk)`` carries the rows; the edge summary
-    is aggregated partially before its own, small, exchange; the final join
-    reuses the rows' partitioning, so only the summary moves again.
+    A row with ``n`` copies stands for ``n`` consecutive readings: ``n - 1``
+    spans of zero length between the copies, then one span from the last copy
+    to the next distinct row.
 
-    ``edge_rows`` (same readings, before copies were folded) lets the edge
-    summary aggregate straight from the scan, partially on the map side,
-    instead of reading the folded rows a second time.
+    One hash exchange on ``(key, chunk)`` carries the rows; copies are folded
+    and neighbours looked up behind it.  Only the first and last row of each
+    chunk travel again, to meet those of the adjacent chunks.
 
     ``max_rows_per_chunk`` (default ``MAX_ROWS_PER_CHUNK``; 0 turns it off)
     bounds the readings of one chunk: busier chunks are cut finer.
     """
-    if any(c != "value" for c in carry):
-        raise ValueError("only 'value' can be carried across chunk edges")
     chunk_us = max(1, int(chunk_seconds * MICROS_PER_SECOND))
     limit = MAX_ROWS_PER_CHUNK if max_rows_per_chunk is None else max_rows_per_chunk
-    hot = None
-    if limit > 0:
-        counted = edge_rows if edge_rows is not None else rows
-        hot = _hot_chunks(rows.sparkSession, counted, key, chunk_us, limit)
-    base = _keyed(rows, key, chunk_us, hot=hot)
-    w = Window.partitionBy("_k", "_chunk").orderBy("us", *order_tail)
-    linked = base
-    for c in ("us",) + tuple(carry):
-        linked = linked.withColumn(f"_p_{c}", F.lag(c).over(w)).withColumn(f"_n_{c}", F.lead(c).over(w))
-
-    src = base if edge_rows is None else _keyed(edge_rows, key, chunk_us, wrap=False, hot=hot)
-    edges = _chunk_edges(src, "_k" if edge_rows is None else key, carry).withColumn(
-        "_k", F.struct(F.col(key).alias("k")) if edge_rows is not None else F.col("_k")
+    hot = _hot_chunks(readings.sparkSession, readings, key, chunk_us, limit) if limit > 0 else None
+    dealt = _chunked(readings, key, chunk_us, hot).repartition(key, "_chunk")
+    folded = dealt.groupBy("_chunk", *readings.columns).agg(F.count(F.lit(1)).alias("n"))
+
+    within = Window.partitionBy(key, "_chunk").orderBy("us", *ORDER_TAIL)
+    linked = folded.withColumn("us", epoch_us("time"))
+    neighbours = [(f"{side}_{c}", c, step) for c in ("us", *carry) for side, step in (("prev", F.lag), ("next", F.lead))]
+    linked = linked.select("*", *[step(c).over(within).alias(name) for name, c, step in neighbours])
+
+    # Rows at a chunk's edge find the missing neighbour among the edge rows of
+    # the whole series: at most two for each chunk.
+    first, last = F.col("prev_us").isNull(), F.col("next_us").isNull()
+    across = Window.partitionBy(key).orderBy("_chunk", ~first)
+    kept = [*readings.columns, "n", "us"] + (["_chunk"] if keep_chunk else [])
+    edges = linked.where(first | last).select(
+        *kept,
+        *[
+            F.when(first if step is F.lag else last, step(c).over(across)).otherwise(F.col(name)).alias(name)
+            for name, c, step in neighbours
+        ],
     )
-    ew = Window.partitionBy("_k").orderBy("_chunk")
-    picked = [
-        F.col("_k"),
-        F.col("_chunk"),
-        F.lag("_last_us").over(ew).alias("_chunk_prev_us"),
-        F.lead("_first_us").over(ew).alias("_chunk_next_us"),
-    ]
-    for c in carry:
-        picked.append(F.lag(f"_last_{c}").over(ew).alias(f"_chunk_prev_{c}"))
-        picked.append(F.lead(f"_first_{c}").over(ew).alias(f"_chunk_next_{c}"))
-    edges = edges.select(*picked)
-    # Plain equality on (_k, _chunk): the rows are already hash-partitioned
-    # by exactly these columns, so only the small edge table moves.
-    joined = linked.join(edges, ["_k", "_chunk"], "inner")
-    # A row with no neighbour inside its chunk is the first (or last) of the
-    # chunk; its neighbour is then the edge row of the adjacent chunk.
-    first_in_chunk = F.col("_p_us").isNull()
-    last_in_chunk = F.col("_n_us").isNull()
-
-    def pick(side_flag, local, edge):
-        return F.when(side_flag, F.col(edge)).otherwise(F.col(local))
-
-    out = [F.col(c) for c in rows.columns]
-    out.append(F.col("us"))
-    if keep_chunk:
-        out += [F.col("_k"), F.col("_chunk")]
-    out.append(pick(first_in_chunk, "_p_us", "_chunk_prev_us").alias("prev_us"))
-    out.append(pick(last_in_chunk, "_n_us", "_chunk_next_us").alias("next_us"))
-    for c in carry:
-        out.append(pick(first_in_chunk, f"_p_{c}", f"_chunk_prev_{c}").alias(f"prev_{c}"))
-        out.append(pick(last_in_chunk, f"_n_{c}", f"_chunk_next_{c}").alias(f"next_{c}"))
-    return joined.select(*out)
+    return linked.where(~first & ~last).select(*kept, *[name for name, _, _ in neighbours]).unionByName(edges)
 
 
-def _keyed(rows: DataFrame, key: str, chunk_us: int, wrap: bool = True, hot: tuple | None = None) -> DataFrame:
-    """Add ``us``, the grouping key ``_k`` and the time chunk ``_chunk``.
+def _chunked(rows: DataFrame, key: str, chunk_us: int, hot: tuple | None) -> DataFrame:
+    """Add the time chunk ``_chunk``: the epoch micros of the chunk's start.
 
-    ``_k`` wraps the key in a struct, whose equality treats a null key as a
-    value, so joins on it need no null-safe rewrite (which would hash
-    differently from the window's partitioning).  A null time falls in a
-    chunk of its own.  Rows of a hot chunk (listed in ``hot`` with a finer
-    ``_width``) fall in finer chunks; a chunk id is always the epoch micros
-    of the chunk's start, so chunks of both widths order correctly.
+    A null time falls in a chunk of its own.  Rows of a hot chunk (listed in
+    ``hot`` with a finer ``_width``) fall in finer chunks; as ids are start
+    times, chunks of both widths order correctly.
     """
     us = epoch_us("time")
-    out = rows.withColumn("us", us).withColumn("_coarse", F.coalesce(floor_us("us", chunk_us), F.lit(-(2**63))))
-    if hot is not None:
-        table, listed = hot
-        right = table.select(F.col(key).alias("_hkey"), F.col("_chunk").alias("_hchunk"), "_width")
-        joined = out.join(
-            F.broadcast(right) if listed else right,
-            out[key].eqNullSafe(right["_hkey"]) & (out["_coarse"] == right["_hchunk"]),
-            "left",
-        )
-        fine = F.col("_coarse") + F.floor((F.col("us") - F.col("_coarse")) / F.col("_width")).cast("long") * F.col("_width")
-        out = joined.withColumn("_chunk", F.when(F.col("_width").isNull(), F.col("_coarse")).otherwise(fine)).drop(
-            "_hkey", "_hchunk", "_width"
-        )
-    else:
-        out = out.withColumn("_chunk", F.col("_coarse"))
-    out = out.drop("_coarse")
-    if wrap:
-        out = out.withColumn("_k", F.struct(F.col(key).alias("k")))
-    return out
+    coarse = F.coalesce(floor_us(us, chunk_us), F.lit(-(2**63)))
+    if hot is None:
+        return rows.withColumn("_chunk", coarse)
+    table, listed = hot
+    right = table.select(F.col(key).alias("_hkey"), F.col("_chunk").alias("_hchunk"), "_width")
+    joined = rows.join(
+        F.broadcast(right) if listed else right,
+        rows[key].eqNullSafe(F.col("_hkey")) & (coarse == F.col("_hchunk")),
+        "left",
+    )
+    fine = coarse + F.floor((us - coarse) / F.col("_width")).cast("long") * F.col("_width")
+    return joined.select(*rows.columns, F.when(F.col("_width").isNull(), coarse).otherwise(fine).alias("_chunk"))
 
 
 def _hot_chunks(spark, readings: DataFrame, key: str, chunk_us: int, max_rows: int) -> tuple | None:
@@ -194,42 +144,14 @@ def _hot_chunks(spark, readings: DataFrame, key: str, chunk_us: int, max_rows: i
     return spark.createDataFrame(listed, hot.schema), True
 
 
-def _chunk_edges(base: DataFrame, by: str, carry: tuple[str, ...]) -> DataFrame:
-    """Per ``(key, _chunk)``: the first and last timestamp, and the value of
-    the first and last row when ``value`` is carried.
-
-    Only fixed-width aggregates are used, so Spark plans hash aggregation
-    with a partial step on the map side.  With ties on the timestamp the
-    first row has the smallest value and the last row the largest, which
-    two levels of aggregation find (first per timestamp, then per chunk).
-    """
-    if not carry:
-        return base.groupBy(by, "_chunk").agg(F.min("us").alias("_first_us"), F.max("us").alias("_last_us"))
-    per_us = base.groupBy(by, "_chunk", "us").agg(F.min("value").alias("_vmin"), F.max("value").alias("_vmax"))
-    return per_us.groupBy(by, "_chunk").agg(
-        F.min("us").alias("_first_us"),
-        F.max("us").alias("_last_us"),
-        F.min_by("_vmin", "us").alias("_first_value"),
-        F.max_by("_vmax", "us").alias("_last_value"),
-    )
-
-
 def distinct_sequence(
     readings: DataFrame,
     chunk_seconds: float = DEFAULT_CHUNK_SECONDS,
     key: str = "tag",
     carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Distinct readings ``(key, time, value, unit, n)`` linked to their
-    neighbours (``us``, ``prev_us``, ``next_us``).
-
-    A distinct reading with ``n`` copies stands for ``n`` consecutive readings:
-    ``n - 1`` spans of zero length between the copies, then one span from the
-    last copy to the next distinct reading.
-    """
-    cols = (key, "time", "value", "unit")
-    picked = readings.select(*cols)
-    return link_neighbours(collapse_copies(picked, cols), chunk_seconds, key, carry=carry, edge_rows=picked)
+    """Distinct readings ``(key, time, value, unit, n)`` linked to their neighbours."""
+    return link_neighbours(readings.select(key, "time", "value", "unit"), chunk_seconds, key, carry)
 
 
 def edge_reading(

@@ -50,6 +50,11 @@ def machines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "machines"))
 
 
+def production_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece counts: one row per machine and shift."""
+    return spark.read.parquet(table_path(data_dir, "production_counts"))
+
+
 def status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display labels: one row per status and locale."""
     return spark.read.parquet(table_path(data_dir, "status_labels"))

@@ -2,7 +2,7 @@
 
 Each statement states, over the raw tables registered as views under their
 own names (``sensor_readings``, ``readings_increment``, ``machines``,
-``status_labels``), what the job of the same name returns.  They use plain
+``production_counts``, ``status_labels``), what the job of the same name returns.  They use plain
 whole-series windows, which is the simplest correct formulation; the tests
 compare every job with its statement.  Jobs whose result is approximate by
 design (quantile sketches, distinct-count sketches) or iterative have none.
@@ -547,7 +547,62 @@ SELECT time, tag, value::DOUBLE AS value, unit,
 FROM sensor_readings
 """
 
+EQUIPMENT_EFFECTIVENESS = f"""
+WITH {SPANS},
+shifts AS (
+    SELECT *, epoch_us(period_start) AS lo, epoch_us(period_end) AS hi FROM production_counts
+),
+cut AS (
+    SELECT c.tag, c.lo, c.hi, running_us > 0 AS is_running, stopped_us > 0 AS is_stopped,
+           least(next_us, hi) - greatest(us, lo) AS d
+    FROM shifts c JOIN spans s ON s.tag = c.tag AND s.us < c.hi AND s.next_us > c.lo
+),
+times AS (
+    SELECT tag, lo, hi,
+           CAST(sum(CASE WHEN is_running THEN d ELSE 0 END) AS BIGINT) / 1e6 AS r,
+           CAST(sum(CASE WHEN is_stopped THEN d ELSE 0 END) AS BIGINT) / 1e6 AS s,
+           CAST(sum(CASE WHEN NOT is_running AND NOT is_stopped THEN d ELSE 0 END) AS BIGINT) / 1e6 AS g
+    FROM cut GROUP BY tag, lo, hi
+),
+figures AS (
+    SELECT c.tag, period_start, period_end, coalesce(r, 0) AS r, coalesce(s, 0) AS s, coalesce(g, 0) AS g,
+           coalesce(produced_pieces * ideal_cycle_seconds / nullif(r, 0) * 100, 0) AS performance,
+           CASE WHEN rejected_pieces IS NOT NULL
+                THEN coalesce((produced_pieces - rejected_pieces) / nullif(produced_pieces, 0) * 100, 0) END AS quality
+    FROM shifts c LEFT JOIN times t ON t.tag = c.tag AND t.lo = c.lo AND t.hi = c.hi
+)
+SELECT tag, period_start, period_end, r AS running_seconds, s AS stopped_seconds, g AS gap_seconds,
+       {PERCENT} AS availability_percent, performance AS performance_percent, quality AS quality_percent,
+       {PERCENT} * performance * quality / 10000 AS oee_percent
+FROM figures"""
+
+LINE_STANDSTILLS = f"""
+WITH {LINKED},
+states AS (
+    SELECT site, line, us, next_us, value > coalesce(running_above_value, {RUNNING_ABOVE}) AS running
+    FROM linked JOIN machines USING (tag)
+    WHERE next_us > us AND (next_us - us) / 1e6 <= coalesce(gap_seconds, {GAP_SECONDS})
+),
+steps AS (
+    SELECT site, line, us, running::INT AS r, (NOT running)::INT AS s FROM states
+    UNION ALL SELECT site, line, next_us, -running::INT, -(NOT running)::INT FROM states
+),
+moments AS (SELECT site, line, us, sum(r) AS r, sum(s) AS s FROM steps GROUP BY ALL),
+counts AS (
+    SELECT site, line, us, sum(r) OVER w = 0 AND sum(s) OVER w > 0 AS still
+    FROM moments WINDOW w AS (PARTITION BY site, line ORDER BY us)
+),
+turns AS (
+    SELECT * FROM counts
+    QUALIFY still != coalesce(lag(still) OVER (PARTITION BY site, line ORDER BY us), false)
+),
+ends AS (SELECT *, lead(us) OVER (PARTITION BY site, line ORDER BY us) AS end_us FROM turns)
+SELECT site, line, make_timestamptz(us) AS start_time, make_timestamptz(end_us) AS end_time, (end_us - us) / 1e6 AS seconds
+FROM ends WHERE still"""
+
 QUERIES: dict[str, str] = {
+    "equipment_effectiveness": EQUIPMENT_EFFECTIVENESS,
+    "line_standstills": LINE_STANDSTILLS,
     "availability_trend": AVAILABILITY_TREND,
     "line_mtbf": LINE_MTBF,
     "gap_threshold_suggestion": GAP_THRESHOLD_SUGGESTION,
