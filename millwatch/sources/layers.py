@@ -40,9 +40,9 @@ def micros_timestamps(spark: SparkSession):
             spark.conf.set(key, old)
 
 
-def write_by_date(df: DataFrame, path: str, partition: str = "date") -> int:
+def write_by_date(df: DataFrame, path: str, partition: str = "date", whole: bool = False) -> int:
     """Write ``df`` partitioned by ``partition``, replacing only the partitions
-    it contains; returns the number of rows written.
+    it contains (with ``whole``, everything); returns the number of rows written.
 
     Within each task rows are sorted by date, tag and time, so each file
     holds a tag's readings together and its statistics let tag and time
@@ -56,13 +56,34 @@ def write_by_date(df: DataFrame, path: str, partition: str = "date") -> int:
             observed.hint("rebalance", partition)
             .sortWithinPartitions(*order)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if whole else "dynamic")
             .partitionBy(partition)
             .parquet(path)
         )
     return int(obs.get["rows"])
 
 
+def append_once(spark: SparkSession, df: DataFrame, path: str, staging: str) -> None:
+    """Append ``df`` (with a ``date``) to a layer exactly once, however often the
+    call is repeated with the same ``staging`` folder.
+
+    The rows are first written there whole, then each file is moved to its date.
+    A repeated call finds the finished folder and moves only what is left.  The
+    layer stays a plain folder of files, which any job may read or rewrite.
+    """
+    if not layer_exists(spark, f"{staging}/_SUCCESS"):
+        write_by_date(df, staging, whole=True)
+    fs, source = _fs(spark, staging)
+    for folder in fs.listStatus(source):
+        if not folder.isDirectory():
+            continue
+        target = f"{path}/{folder.getPath().getName()}"
+        fs.mkdirs(_fs(spark, target)[1])
+        for file in fs.listStatus(folder.getPath()):
+            if not fs.rename(file.getPath(), _fs(spark, f"{target}/{file.getPath().getName()}")[1]):
+                raise OSError(f"cannot move {file.getPath()} to {target}")
+
+
 def read_layer(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a date-partitioned layer with an explicit schema; ``date`` comes
     back from the folder names.  A layer that was never written has no rows."""

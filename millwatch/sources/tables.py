@@ -19,12 +19,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def normalize_readings(source: DataFrame) -> DataFrame:
     """The four reading columns, with the NUMERIC value turned into a double."""
-    return source.select(
-        F.col("time").cast("timestamp").alias("time"),
-        F.col("tag").cast("string").alias("tag"),
-        F.col("value").cast("double").alias("value"),
-        F.col("unit").cast("string").alias("unit"),
-    )
+    # A column that has its type already stays untouched: a renamed copy of it
+    # would keep Spark from reusing one shuffle for two branches of a plan.
+    has = dict(source.dtypes)
+    wanted = {"time": "timestamp", "tag": "string", "value": "double", "unit": "string"}
+    return source.select(*[F.col(c) if has[c] == t else F.col(c).cast(t).alias(c) for c, t in wanted.items()])
 
 
 def read_source(spark: SparkSession, path: str) -> DataFrame:

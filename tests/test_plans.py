@@ -88,9 +88,13 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert "ReadSchema: struct<time:timestamp,tag:string>" in p
 
 
-def test_no_window_over_a_whole_tag_in_availability(spark, small):
-    p = plan(jobs.availability(spark, small))
-    # The rows' window is partitioned by tag and time chunk; only the small
-    # per-chunk edge table is windowed by tag alone.
+@pytest.mark.parametrize("name", ["availability", "mtbf"])
+def test_readings_are_shuffled_once(spark, small, name):
+    df = getattr(jobs, name)(spark, small)
+    df.collect()
+    p = plan(df).split("== Initial Plan ==")[0]
     assert "SortAggregate" not in p
-    assert p.count("Window [") == 2
+    dealt = [line for line in p.splitlines() if "Exchange hashpartitioning(tag" in line and "ReusedExchange" not in line]
+    # All rows by tag and chunk; then only chunk edges and totals by tag.
+    assert sum("_chunk" in line for line in dealt) == 1
+    assert p.count("FileScan parquet") == 1
