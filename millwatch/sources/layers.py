@@ -71,6 +71,8 @@ def append_once(spark: SparkSession, df: DataFrame, path: str, staging: str) ->
     A repeated call finds the finished folder and moves only what is left.  The
     layer stays a plain folder of files, which any job may read or rewrite.
     """
+    if df.isEmpty():
+        return
     if not layer_exists(spark, f"{staging}/_SUCCESS"):
         write_by_date(df, staging, whole=True)
     fs, source = _fs(spark, staging)

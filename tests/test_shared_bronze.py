@@ -41,3 +41,10 @@ def test_repeated_append_adds_nothing(spark, work_dir):
     for _ in range(2):
         layers.append_once(spark, rows, f"{work_dir}/bronze", f"{work_dir}/staged")
     assert held(spark, f"{work_dir}/bronze") == {(0, 1.0): 1, (DAY, 3.0): 1}
+
+
+def test_stream_without_readings_writes_nothing(spark, work_dir):
+    source(spark, "").write.parquet(f"{work_dir}/landing")
+    stream = live.file_stream(spark, f"{work_dir}/landing")
+    live.append_bronze(stream, f"{work_dir}/bronze", f"{work_dir}/checkpoint").awaitTermination()
+    assert held(spark, f"{work_dir}/bronze") == {}
