@@ -5,11 +5,15 @@ corpus ranks the window, and a window that ranks rarest among its neighbours in
 enough positions is a feature.  Features go into Bloom filters, 160 to a filter,
 chained as a text grows.  Two digests are alike as far as their filters share
 more bits than chance would set in both.
+
+A short or uniform text has no such window.  Its digest holds the hashes of the
+whole text and of its rarest windows instead, so only equal texts have equal ones.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -25,6 +29,8 @@ WINDOW = 64
 POPULARITY = 16
 LEVELS = 1000
 FILTER_BYTES, FILTER_FEATURES, HASHES = 256, 160, 5
+#: The digest of a text without features is shorter than a filter: at most ``POPULARITY + 1`` hashes of so many bytes.
+HASH_BYTES = 8
 CHUNK = 1 << 18
 #: c * log2(c) for the count of a byte in a window, in whole units, so that sums are exact.
 _CONTENT = np.array([0, *(round(c * np.log2(c) * 4096) for c in range(1, WINDOW + 1))], np.int32)
@@ -90,13 +96,21 @@ def _own(offsets: np.ndarray, n: int) -> np.ndarray:
     return own
 
 
+def _hashes(text: np.ndarray, order: np.ndarray) -> bytes:
+    """Hashes of ``text`` and its rarest windows, the windows being ranked by ``order``; nothing for an empty text."""
+    whole = text.tobytes()
+    pieces = [whole, *(whole[at : at + WINDOW] for at in np.argsort(order)[:POPULARITY].tolist())] if whole else []
+    return b"".join(blake2b(piece, digest_size=HASH_BYTES).digest() for piece in dict.fromkeys(pieces))
+
+
 def digests(texts: pa.Array, ranks: np.ndarray) -> list[bytes]:
-    """The chained Bloom filters of each text; none for a text without features."""
+    """The chained Bloom filters of each text, or a few hashes for a text without features; none for an empty text."""
     data, offsets = buffers(texts)
     levels = _all_levels(data)
     n = len(levels)
+    spans = list(zip(offsets.tolist(), offsets[1:].tolist()))
     if not n:
-        return [b""] * len(texts)
+        return [_hashes(data[a:b], levels) for a, b in spans]
     # Rarest first, and of equals the first: one number orders the windows of a neighbourhood.
     rank = np.where(_own(offsets, n), ranks[levels], LEVELS).astype(np.int64)
     order = (rank << 40) + np.arange(n)
@@ -121,7 +135,8 @@ def digests(texts: pa.Array, ranks: np.ndarray) -> list[bytes]:
     for k in range(HASHES):
         bits[base + ((value >> np.uint64(11 * k)) & np.uint64(2047)).astype(np.int64)] = 1
     packed = np.packbits(bits).tobytes()
-    return [packed[a * FILTER_BYTES : b * FILTER_BYTES] for a, b in zip(begin.tolist(), begin[1:].tolist())]
+    chains = [packed[a * FILTER_BYTES : b * FILTER_BYTES] for a, b in zip(begin.tolist(), begin[1:].tolist())]
+    return [chain or _hashes(data[a:b], order[a : max(b - WINDOW + 1, a)]) for chain, (a, b) in zip(chains, spans)]
 
 
 def likeness(a: bytes, b: bytes) -> float:
@@ -129,12 +144,18 @@ def likeness(a: bytes, b: bytes) -> float:
 
     For each filter the bits set in both are counted beyond what chance gives,
     as a share of the most there could be, and its best partner counts.
-    Digests without features are alike only if both have none.
+    Of two digests without filters, the share of common hashes counts; they are
+    unlike any digest with filters, and empty ones are alike only to each other.
     """
     if a == b:
         return 1.0
     if not a or not b:
         return 0.0
+    if min(len(a), len(b)) < FILTER_BYTES:
+        if max(len(a), len(b)) >= FILTER_BYTES:
+            return 0.0
+        own, other = ({x[k : k + HASH_BYTES] for k in range(0, len(x), HASH_BYTES)} for x in (a, b))
+        return len(own & other) / len(own | other)
     rows = [np.frombuffer(x, np.uint64).reshape(-1, FILTER_BYTES // 8) for x in (a, b)]
     few, many = sorted(rows, key=len)
     set_few, set_many = (np.bitwise_count(x).sum(1, dtype=np.int64) for x in (few, many))
@@ -150,7 +171,7 @@ def likeness(a: bytes, b: bytes) -> float:
 def with_digests(df: DataFrame, ranks: np.ndarray, digest_of: dict[str, str]) -> DataFrame:
     """``df`` with each text column in ``digest_of`` replaced by its digest (binary) under the given name.
 
-    Null texts count as empty; an empty digest means that a text has no feature.
+    Null texts count as empty; only empty texts have an empty digest.
     """
     kept = [c for c in df.columns if c not in digest_of]
     schema = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept] + [f"`{c}` binary" for c in digest_of.values()])
@@ -165,7 +186,7 @@ def with_digests(df: DataFrame, ranks: np.ndarray, digest_of: dict[str, str]) ->
 
 
 def likeness_of(a: str, b: str) -> Column:
-    """``likeness`` of two digest columns; nulls count as digests without features."""
+    """``likeness`` of two digest columns; nulls count as digests of empty texts."""
 
     @F.pandas_udf("double")
     def alike(x: pd.Series, y: pd.Series) -> pd.Series:

@@ -316,6 +316,19 @@ def test_likeness_follows_shared_text(sample):
     assert fingerprints.likeness(b"", b"") == 1 and fingerprints.likeness(b"", own[0]) == 0
 
 
+def test_only_equal_short_texts_are_wholly_alike(sample):
+    import pyarrow as pa
+
+    ranks = fingerprints.entropy_ranks(sample)
+    line = "A short line about a mill, its two machines and the people who run it all day."
+    texts = ["", "a", "b", "short", line[:63], line[:64], line[:65], line[:77], line[1:78], line[:76] + "?", "x" * 5000, "x" * 4999, "y" * 5000]
+    made = fingerprints.digests(pa.array(texts), ranks)
+    assert made == [fingerprints.digests(pa.array([t]), ranks)[0] for t in texts]
+    for i, a in enumerate(made):
+        assert [fingerprints.likeness(a, b) == 1 for b in made] == [i == j for j in range(len(made))]
+    assert fingerprints.likeness(made[7], made[9]) > 0.5 and fingerprints.likeness(made[1], made[2]) == 0
+
+
 # --- licences --------------------------------------------------------------
 
 
