@@ -21,14 +21,44 @@ SHINGLE = 5
 BANDS, BAND_ROWS = 12, 2
 SIMILARITY = 0.8
 
+_BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+_BSD_CONDITIONS = (
+    f"{_BSD_OPENING}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+    "in the documentation and/or other materials provided with the distribution."
+)
+_FREE = "is free software: you can redistribute it and/or modify it under the terms of the GNU"
+_PUBLISHED = "as published by the Free Software Foundation"
+_LATER = "of the License, or (at your option) any later version"
+
 #: Notices by which files commonly state their licence, by SPDX identifier.
 NOTICES = [
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0-or-later", f"This program {_FREE} Affero General Public License {_PUBLISHED}, either version 3 {_LATER}"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", f"{_BSD_CONDITIONS} This software is provided by the copyright holders and contributors"),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software"),
+    ("BSD-3-Clause", _BSD_OPENING),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC0-1.0", "Released under CC0 1.0 Universal."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0-or-later", f"This program {_FREE} General Public License {_PUBLISHED}; either version 2 {_LATER}"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("GPL-3.0-or-later", f"This program {_FREE} General Public License {_PUBLISHED}, either version 3 {_LATER}"),
+    ("GPL-3.0-or-later", f"This program {_FREE} General Public License {_PUBLISHED}"),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1-or-later", f"This library {_FREE} Lesser General Public License {_PUBLISHED}; either version 2.1 {_LATER}"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0-or-later", f"This program {_FREE} Lesser General Public License {_PUBLISHED}, either version 3 {_LATER}"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -39,10 +69,10 @@ _PLACE = _random.integers(1, 1 << 63, SHINGLE, np.uint64) * np.uint64(2) + np.ui
 _TURN = _random.integers(1, 1 << 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def shingles(hashes: np.ndarray) -> np.ndarray:
-    """One hash for each run of five words."""
-    total = np.zeros(max(len(hashes) - SHINGLE + 1, 0), np.uint64)
-    for k in range(SHINGLE):
+def shingles(hashes: np.ndarray, length: int = SHINGLE) -> np.ndarray:
+    """One hash for each run of ``length`` words, five at most."""
+    total = np.zeros(max(len(hashes) - length + 1, 0), np.uint64)
+    for k in range(length):
         total += hashes[k : k + len(total)] * _PLACE[k]
     return total ^ (total >> np.uint64(31))
 
@@ -74,7 +104,7 @@ class Template(NamedTuple):
 
 
 def templates(notices: list[tuple[str, str]]) -> dict[int, list[Template]]:
-    """Templates by their number of shingles, ascending; a notice needs at least five words."""
+    """Templates by their number of shingles, ascending, of the notices of at least five words."""
     found: dict[int, list[Template]] = {}
     for name, text in notices:
         values = shingles(split_words(*buffers(pa.array([text]))).hashes)
@@ -83,27 +113,54 @@ def templates(notices: list[tuple[str, str]]) -> dict[int, list[Template]]:
     return dict(sorted(found.items()))
 
 
+def short_notices(notices: list[tuple[str, str]]) -> list[tuple[str, int, np.uint64]]:
+    """Name, number of words and the one shingle of each notice of fewer than five words."""
+    found = [(name, split_words(*buffers(pa.array([text]))).hashes) for name, text in notices]
+    return [(name, len(words), shingles(words, len(words))[0]) for name, words in found if 0 < len(words) < SHINGLE]
+
+
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """``doc_id, licenses``: the sorted names of all notices that stand in each whole text (null: none).
 
     A notice counts if one window holds at least 0.8 of its five-word shingles.
+    Where notices of several names resemble the same words, the one that shares
+    most with them counts.  A notice of fewer than five words must stand there
+    unchanged.
     """
-    by_size = templates(notices)
+    by_size, short = templates(notices), short_notices(notices)
 
     def scanned(part: pa.RecordBatch) -> dict:
         words = split_words(*buffers(part.column("text")))
         counts = np.diff(words.firsts)
         found: list[set[str]] = [set() for _ in counts]
+        for length in {length for _, length, _ in short}:
+            runs = shingles(words.hashes, length)
+            for name in {name for name, n, _ in short if n == length}:
+                at = np.flatnonzero(np.isin(runs, [value for other, n, value in short if (other, n) == (name, length)]))
+                owners = np.searchsorted(words.firsts, at, "right") - 1
+                for owner in np.unique(owners[at + length <= words.firsts[owners + 1]]).tolist():
+                    found[owner].add(name)
         values = shingles(words.hashes)
         retrieved = set()
         for band, size, keys in band_keys(values, list(by_size)):
-            for template in by_size[size]:
-                retrieved |= {(at, size, template.name) for at in np.flatnonzero(keys == template.bands[band]).tolist()}
-        for at, size, name in retrieved:
+            for number, template in enumerate(by_size[size]):
+                retrieved |= {(at, size, number) for at in np.flatnonzero(keys == template.bands[band]).tolist()}
+        matches = []
+        for at, size, number in retrieved:
             owner = int(np.searchsorted(words.firsts, at, "right")) - 1
             end = max(words.firsts[owner + 1] - SHINGLE + 1, words.firsts[owner])  # later shingles reach into the next text
+            template = by_size[size][number]
             window = values[at : min(at + size, end)]
-            if any(t.name == name and np.isin(t.shingles, window).mean() >= SIMILARITY for t in by_size[size]):
+            shared = int(np.isin(template.shingles, window).sum())
+            if shared / len(template.shingles) >= SIMILARITY:
+                places = at + np.flatnonzero(np.isin(window, template.shingles))
+                matches.append((-shared, len(template.shingles), at, template.name, owner, places))
+        taken = np.zeros(len(values), np.int32)
+        numbers = {name: k for k, name in enumerate(sorted({m[3] for m in matches}), 1)}
+        for _, _, _, name, owner, places in sorted(matches, key=lambda m: m[:4]):
+            others = (taken[places] != 0) & (taken[places] != numbers[name])
+            if 2 * others.sum() < len(places):
+                taken[places[~others]] = numbers[name]
                 found[owner].add(name)
         return {"licenses": pa.array([sorted(f) for f in found], pa.list_(pa.string()))}
 

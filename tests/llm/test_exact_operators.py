@@ -348,3 +348,14 @@ def test_a_changed_notice_is_found_if_most_of_it_is_left(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = dict(licenses.license_notices(docs).collect())
     assert found[0] == ["GPL-3.0-or-later"] and found[2] == []
+
+
+def test_every_notice_is_found_under_its_own_name_only(spark):
+    texts = [f"Some words before. {text} And some after." for _, text in licenses.NOTICES]
+    texts += ["ALL RIGHTS\nRESERVED", "all rights", "reserved", "all rights are reserved"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = dict(licenses.license_notices(docs).collect())
+    want = [[name] for name, _ in licenses.NOTICES] + [["LicenseRef-All-Rights-Reserved"], [], [], []]
+    assert [found[i] for i in range(len(texts))] == want
+    names = {name for name, _ in licenses.NOTICES}
+    assert {"BSD-2-Clause", "LGPL-2.1", "AGPL-3.0", "GPL-2.0", "ISC", "CC0-1.0", "CC-BY-SA-4.0"} <= names
