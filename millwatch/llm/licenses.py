@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millwatch.llm.texts import buffers, map_texts, split_words
+from millwatch.llm.texts import Words, buffers, map_texts, split_words
 
 SHINGLE = 5
 #: With 12 bands of 2, a window that shares 0.8 of its shingles is retrieved with probability 1 - (1 - 0.8^2)^12 > 0.99999.
@@ -77,13 +77,31 @@ def shingles(hashes: np.ndarray, length: int = SHINGLE) -> np.ndarray:
     return total ^ (total >> np.uint64(31))
 
 
-def band_keys(values: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
+def padded_shingles(words: Words, padding: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The five-word shingles of each text, those of a text followed by ``padding`` empty places.
+
+    Returns the shingles, which places hold one, and each text's first place (and the end).
+    """
+    counts = np.maximum(np.diff(words.firsts) - SHINGLE + 1, 0)
+    paddings = np.where(counts > 0, padding, 0)
+    filled = np.repeat(np.tile([True, False], len(counts)), np.column_stack([counts, paddings]).ravel())
+    before = np.cumsum(counts) - counts
+    values = np.zeros(len(filled), np.uint64)
+    values[filled] = shingles(words.hashes)[np.arange(counts.sum()) + np.repeat(words.firsts[:-1] - before, counts)]
+    return values, filled, np.append(0, np.cumsum(counts + paddings))
+
+
+def band_keys(values: np.ndarray, sizes: list[int], filled: np.ndarray | None = None) -> Iterator[tuple[int, int, np.ndarray]]:
     """Band, size and the band's keys of all windows of that size, for ascending ``sizes``.
 
-    A band joins the smallest values of its hash functions in the window.
+    A band joins the smallest values of its hash functions in the window, over
+    the places that are ``filled`` (all by default).
     """
+    empty = np.zeros(0, np.int64) if filled is None else np.flatnonzero(~filled)
     for band in range(BANDS):
         least = [(mixed := values * turn) ^ (mixed >> np.uint64(32)) for turn in _TURN[band * BAND_ROWS : (band + 1) * BAND_ROWS]]
+        for x in least:
+            x[empty] = np.iinfo(np.uint64).max
         width = 1
         for size in sizes:
             if size > len(values):
@@ -128,6 +146,8 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -
     unchanged.
     """
     by_size, short = templates(notices), short_notices(notices)
+    # A window that reaches further beyond its text than this holds too little of it to count.
+    padding = int(max(by_size, default=0) * (1 - SIMILARITY)) + 1
 
     def scanned(part: pa.RecordBatch) -> dict:
         words = split_words(*buffers(part.column("text")))
@@ -140,17 +160,16 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -
                 owners = np.searchsorted(words.firsts, at, "right") - 1
                 for owner in np.unique(owners[at + length <= words.firsts[owners + 1]]).tolist():
                     found[owner].add(name)
-        values = shingles(words.hashes)
+        values, filled, firsts = padded_shingles(words, padding)
         retrieved = set()
-        for band, size, keys in band_keys(values, list(by_size)):
+        for band, size, keys in band_keys(values, list(by_size), filled):
             for number, template in enumerate(by_size[size]):
                 retrieved |= {(at, size, number) for at in np.flatnonzero(keys == template.bands[band]).tolist()}
         matches = []
         for at, size, number in retrieved:
-            owner = int(np.searchsorted(words.firsts, at, "right")) - 1
-            end = max(words.firsts[owner + 1] - SHINGLE + 1, words.firsts[owner])  # later shingles reach into the next text
+            owner = int(np.searchsorted(firsts, at, "right")) - 1
             template = by_size[size][number]
-            window = values[at : min(at + size, end)]
+            window = values[at : min(at + size, firsts[owner + 1] - padding)]
             shared = int(np.isin(template.shingles, window).sum())
             if shared / len(template.shingles) >= SIMILARITY:
                 places = at + np.flatnonzero(np.isin(window, template.shingles))

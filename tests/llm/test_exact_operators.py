@@ -347,7 +347,15 @@ def test_a_changed_notice_is_found_if_most_of_it_is_left(spark):
     texts = [f"header {notice} footer", notice.replace("free software", "free program", 1), notice[: len(notice) // 2]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     found = dict(licenses.license_notices(docs).collect())
-    assert found[0] == ["GPL-3.0-or-later"] and found[2] == []
+    assert found[0] == found[1] == ["GPL-3.0-or-later"] and found[2] == []
+
+
+def test_a_shortened_notice_is_found_wherever_its_text_lies(spark):
+    notice = dict(licenses.NOTICES)["BSD-3-Clause"].rsplit(" ", 1)[0]
+    for texts in ([notice], [notice, "Other words follow in the next text. " * 9], ["", "Two words", notice, "", notice]):
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+        found = dict(licenses.license_notices(docs).collect())
+        assert [found[i] for i in range(len(texts))] == [["BSD-3-Clause"] if t == notice else [] for t in texts]
 
 
 def test_every_notice_is_found_under_its_own_name_only(spark):
