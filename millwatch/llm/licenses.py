@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 from millwatch.llm.texts import Words, buffers, map_texts, split_words
 
 SHINGLE = 5
-#: With 12 bands of 2, a window that shares 0.8 of its shingles is retrieved with probability 1 - (1 - 0.8^2)^12 > 0.99999.
-BANDS, BAND_ROWS = 12, 2
+#: A window that holds 0.8 of a template of its size has a Jaccard similarity of 0.8 / 1.2 = 2/3 to it.
+#: With 20 bands of 2 it is retrieved with probability 1 - (1 - (2/3)^2)^20 > 0.99999.
+BANDS, BAND_ROWS = 20, 2
 SIMILARITY = 0.8
 
 _BSD_OPENING = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"

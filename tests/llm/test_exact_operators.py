@@ -367,3 +367,8 @@ def test_every_notice_is_found_under_its_own_name_only(spark):
     assert [found[i] for i in range(len(texts))] == want
     names = {name for name, _ in licenses.NOTICES}
     assert {"BSD-2-Clause", "LGPL-2.1", "AGPL-3.0", "GPL-2.0", "ISC", "CC0-1.0", "CC-BY-SA-4.0"} <= names
+
+
+def test_borderline_notices_are_retrieved():
+    jaccard = licenses.SIMILARITY / (2 - licenses.SIMILARITY)
+    assert 1 - (1 - jaccard**licenses.BAND_ROWS) ** licenses.BANDS > 0.99999
