@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.texts import buffers, id_type, slices, split_words
+from millwatch.llm.texts import buffers, id_type, share, slices, split_words
 
 WINDOW = 13
 #: Free places between two documents, so that no phrase reaches from one into the next.
@@ -113,10 +113,10 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
     With ``slop`` 0 the words must follow one another; else each may stand up
     to ``slop`` words (below 64) before or after its place.
     """
-    shared = index.sparkSession.sparkContext.broadcast(phrases)
+    shared = share(index, phrases)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        phrases = shared.value
+        phrases = shared()
         length = (phrases.words >= 0).sum(1)
         for batch in batches:
             for row in batch.to_pylist():

@@ -3,17 +3,22 @@
 Texts are cut as the model's own normalizer asks: a space is written as ``▁``,
 and one is put before the text.  No piece holds ``▁`` after another character,
 so a text falls into pre-tokens that can be segmented one by one.
+
+A model made by merging pairs scores its pieces by rank, not by probability.
+Zipf's law, in Mandelbrot's form, turns ranks into probabilities; segmentations
+then come close to the model's own, but are not always the same.
 """
 
 from __future__ import annotations
 
-import re
+import math
 from typing import NamedTuple
 
 import sentencepiece
 
 SPACE = "▁"
-PRE_TOKEN = re.compile("▁+[^▁]*")
+#: Pieces of the first ranks are about equally frequent, up to this one.
+RANK_SHIFT = 100
 
 
 class Pieces(NamedTuple):
@@ -31,9 +36,7 @@ def load(model_file: str) -> Pieces:
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ordinary = [i for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
     scores = {model.id_to_piece(i): model.get_score(i) for i in ordinary}
+    if all(score <= 0 and score == int(score) for score in scores.values()):
+        scores = {piece: -math.log(RANK_SHIFT - score) for piece, score in scores.items()}
     return Pieces(scores, {model.id_to_piece(i): i for i in ordinary}, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], max(map(len, scores)), min(scores.values()) - 10)
 
-
-def pre_tokens(text: str) -> list[str]:
-    """The pre-tokens of a text; they join to the text with ``▁`` for spaces and one more before it."""
-    return PRE_TOKEN.findall(SPACE + text.replace(" ", SPACE)) if text else []

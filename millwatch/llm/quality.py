@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm import sparse_models
-from millwatch.llm.texts import map_texts
+from millwatch.llm.texts import map_texts, share
 
 
 def fit(labelled: DataFrame, training_rows: int = 20_000, rank: int = 6) -> sparse_models.Model | None:
@@ -34,9 +34,9 @@ def score(docs: DataFrame, model: sparse_models.Model | None) -> DataFrame:
     """
     if model is None:
         return docs.select("doc_id", F.lit(0.5).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs, model)
 
     def scored(part: pa.RecordBatch) -> dict:
-        return {"score": pa.array(shared.value.probability(sparse_models.text_rows(part.column("text"))), pa.float64())}
+        return {"score": pa.array(shared().probability(sparse_models.text_rows(part.column("text"))), pa.float64())}
 
     return map_texts(docs, scored, "score double")

@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millwatch.llm import decontamination, licenses, near_duplicates, personal_data, pieces, quality, sentencepiece_lattice, token_counts, token_files, toxicity
+from millwatch.llm import decontamination, licenses, near_duplicates, packing, personal_data, pieces, quality, sentencepiece_lattice, token_counts, token_files, toxicity, whitening
 from millwatch.session import new_run_dir
 from millwatch.sources.tables import table_path
 
 END_OF_DOCUMENT = 2
+SEQUENCE_LENGTH, SEQUENCE_END = 4096, 1
+COMPONENTS = 8
 ACCEPTED_QUALITY = 0.7
 
 
@@ -112,3 +114,25 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     table = pieces.load(vocabulary("piece_bpe_32k.model"))
     encoded = sentencepiece_lattice.encode(documents(spark, data_dir), table)
     return sentencepiece_lattice.with_decoded(encoded, table).select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids", F.sha2(F.col("text").cast("binary"), 256).alias("text_sha256"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which training sequence each piece of each document lies, and where."""
+    cut = packing.token_pieces(documents(spark, data_dir), vocabulary("word_bpe_49k.json"), SEQUENCE_END, SEQUENCE_LENGTH)
+    packed = packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_LENGTH, new_run_dir(spark, "packed"))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main components of each embedding, scaled to a variance of 1; one row for each vector and component."""
+    vectors = whitening.usable(spark.read.parquet(table_path(data_dir, "embeddings")))
+    model = whitening.fit(vectors, COMPONENTS)
+    columns = "vec_id", "component", "n", "deviation", "whitened", "explained", "identity_error"
+    if model is None or not len(model.variances):
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, identity_error double")
+    rows = whitening.whiten(vectors, model).select("vec_id", F.col("deviation").cast("bigint"), F.posexplode("whitened").alias("at", "whitened"))
+    explained = F.array(*[F.lit(float(v / model.total)) for v in model.variances])
+    return rows.select(
+        "*", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), explained[F.col("at")].alias("explained"),
+        F.lit(whitening.identity_error(vectors, model)).alias("identity_error"),
+    ).select(*columns)

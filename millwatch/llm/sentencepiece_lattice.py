@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from millwatch.llm.pieces import SPACE, Pieces, pre_tokens
-from millwatch.llm.texts import id_type, map_texts
+from millwatch.llm.pieces import SPACE, Pieces
+from millwatch.llm.texts import id_type, map_texts, share
 from millwatch.llm.word_cache import WordCache
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -36,14 +37,14 @@ class PieceTable:
             order = np.argsort(keys)
             self.by_length.append((keys[order], np.array([pieces.scores[p] for p in own])[order], np.array([pieces.ids[p] for p in own], np.int64)[order]))
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        """Ids of each word's best path; of equal scores the path with the longest last piece.
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of each word's best path, and how many each word has; of equal scores the path with the longest last piece.
 
-        A character without a piece gives the ids of its UTF-8 bytes.
+        A space counts as ``▁``, and a character without a piece gives the ids of
+        its UTF-8 bytes.  No word is empty.
         """
-        if not words:
-            return []
         characters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64) + np.uint64(1)
+        characters[characters == ord(" ") + 1] = ord(SPACE) + 1
         lengths = np.array(list(map(len, words)))
         firsts = np.cumsum(lengths) - lengths
         depth = np.arange(len(characters)) - np.repeat(firsts, lengths)  # of a character in its word
@@ -87,25 +88,26 @@ class PieceTable:
         word, edge = (np.concatenate(x)[::-1] for x in zip(*steps))
         order = np.argsort(word, kind="stable")
         found, edge = piece[edge[order]], edge[order]
-        ends = np.cumsum(np.bincount(word, minlength=len(words)))
-        data = found.astype("<u4").tobytes()
-        out = [data[4 * a : 4 * b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-        for number in np.unique(word[order][found < 0]).tolist():
-            own = slice(ends[number - 1] if number else 0, ends[number])
-            parts = [[i] if i >= 0 else [self.pieces.bytes[b] for b in words[number][depth[start[e]]].encode()] for i, e in zip(found[own].tolist(), edge[own])]
-            out[number] = np.array([i for part in parts for i in part], "<u4").tobytes()
-        return out
+        counts = np.bincount(word, minlength=len(words))
+        lone = np.flatnonzero(found < 0)
+        if len(lone):
+            spelled = [chr(int(characters[start[e]]) - 1).encode() for e in edge[lone].tolist()]
+            size = np.ones(len(found), np.int64)
+            size[lone] = list(map(len, spelled))
+            counts = np.bincount(word[order], size, len(words)).astype(np.int64)
+            found, of_lone = np.repeat(found, size), np.repeat(found < 0, size)
+            found[of_lone] = np.array(self.pieces.bytes)[np.frombuffer(b"".join(spelled), np.uint8)]
+        return found, counts
 
 
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id, ids`` of each whole text; null and empty texts have no ids."""
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
-    cache = None
+    shared, cache = share(docs, pieces), None
 
     def encoded(part: pa.RecordBatch) -> dict:
         nonlocal cache
-        cache = cache or WordCache(pre_tokens, PieceTable(shared.value).encode)
-        ids, firsts = cache.ids(part.column("text").to_pylist())
+        cache = cache or WordCache(PieceTable(shared()).encode)
+        ids, firsts = cache.ids(part.column("text"))
         return {"ids": pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(ids.astype(np.int32)))}
 
     return map_texts(docs, encoded, "ids array<int>")
@@ -115,15 +117,29 @@ def with_decoded(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id, ids, text``: rows ``doc_id, ids`` with the text that they stand for.
 
     It is the text that was encoded, but for ``▁``, which comes back as a space.
-    Null ids give an empty text.
+    Null ids give an empty text; ids that no piece has, and null ones, give nothing.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
+    text = {i: piece.replace(SPACE, " ").encode() for piece, i in pieces.ids.items()} | {i: bytes([b]) for b, i in enumerate(pieces.bytes)}
+    shared = share(encoded, [text.get(i, b"") for i in range(max(text) + 2)])
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text = {i: piece.replace(SPACE, " ").encode() for piece, i in shared.value.ids.items()} | {i: bytes([b]) for b, i in enumerate(shared.value.bytes)}
+        spelled = pa.array(shared(), pa.large_binary())
         for whole in batches:
-            for part in (whole.slice(i, 256) for i in range(0, len(whole), 256)):
-                texts = [b"".join(map(text.__getitem__, row.as_py() or ()))[1:].decode(errors="replace") for row in part.column("ids")]
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": part.column("ids"), "text": pa.array(texts, pa.string())})
+            for part in (whole.slice(i, 1024) for i in range(0, len(whole), 1024)):
+                ids = part.column("ids")
+                counts = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+                number = pc.fill_null(ids.flatten(), -1).to_numpy()
+                known = np.where((number >= 0) & (number < len(spelled)), number, len(spelled) - 1)
+                _, ends, data = spelled.take(pa.array(known)).buffers()
+                ends = np.frombuffer(ends, np.int64, len(known) + 1)[np.append(0, np.cumsum(counts))]
+                spaces = np.diff(ends) > 0  # the one before the text goes
+                data = np.delete(np.frombuffer(data or b"", np.uint8)[: ends[-1]], ends[:-1][spaces])
+                ends = pa.py_buffer(ends - np.append(0, np.cumsum(spaces)))
+                rows = pa.Array.from_buffers(pa.large_binary(), len(part), [None, ends, pa.py_buffer(data)])
+                try:
+                    texts = rows.cast(pa.string())
+                except pa.ArrowInvalid:  # ids that no text gives
+                    texts = pa.array([row.decode(errors="replace") for row in rows.to_pylist()], pa.string())
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": ids, "text": texts})
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, f"doc_id {id_type(encoded)}, ids array<int>, text string")

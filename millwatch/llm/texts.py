@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,18 @@ def slices(batches: Iterator[pa.RecordBatch], most_bytes: int = SLICE_BYTES, col
             begin = end
 
 
+def share(docs: DataFrame, value: object) -> Callable[[], object]:
+    """``value`` sent once to each worker, which need not be able to import the classes it is made of."""
+    sent, opened = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def get() -> object:
+        if not opened:
+            opened.append(cloudpickle.loads(sent.value))
+        return opened[0]
+
+    return get
+
+
 def id_type(docs: DataFrame) -> str:
     """The SQL type of column ``doc_id``."""
     return docs.schema["doc_id"].dataType.simpleString()

@@ -8,13 +8,15 @@ where a word ends holds its count.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from millwatch.llm.pieces import Pieces, pre_tokens
-from millwatch.llm.texts import map_texts
+from millwatch.llm.pieces import SPACE, Pieces
+from millwatch.llm.texts import map_texts, share
+from millwatch.llm.word_cache import WordCache
 
-#: The trie and the counts of words start anew beyond this many nodes, which bounds a task's memory.
+#: The trie starts anew beyond this many nodes, which bounds a task's memory.
 MOST_NODES = 400_000
 
 
@@ -32,7 +34,6 @@ class CountingTrie:
     def clear(self) -> None:
         self.children: dict[tuple[int, str], int] = {}
         self.scores, self.counts = [0.0], [0]
-        self.words: dict[str, int] = {}
 
     def insert(self, word: str) -> int:
         """The number of tokens of ``word``; adds the nodes that its prefixes lack.
@@ -63,26 +64,21 @@ class CountingTrie:
             path.append(node)
         return counts[path[-1]]
 
-    def count(self, texts: list[str]) -> list[int]:
-        """Token counts of whole texts."""
-        words = self.words
-        split = [pre_tokens(text) for text in texts]
-        for word in set().union(*split).difference(words):
-            words[word] = self.insert(word)
-        found = [sum(map(words.__getitem__, text)) for text in split]
+    def count(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The token count of each word, as the one value that the word has; a space counts as ``▁``."""
         if len(self.scores) > MOST_NODES:
             self.clear()
-        return found
+        return np.array([self.insert(word.replace(" ", SPACE)) for word in words], np.int64), np.ones(len(words), np.int64)
 
 
 def token_counts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id, n_tokens`` for each whole text; null and empty texts have none."""
-    shared = docs.sparkSession.sparkContext.broadcast(pieces)
-    trie = None
+    shared, cache = share(docs, pieces), None
 
     def counted(part: pa.RecordBatch) -> dict:
-        nonlocal trie
-        trie = trie or CountingTrie(shared.value)
-        return {"n_tokens": pa.array(trie.count(part.column("text").to_pylist()), pa.int64())}
+        nonlocal cache
+        cache = cache or WordCache(CountingTrie(shared()).count)
+        counts, firsts = cache.ids(part.column("text"))
+        return {"n_tokens": pa.array(np.diff(np.append(0, np.cumsum(counts, dtype=np.int64))[firsts]), pa.int64())}
 
     return map_texts(docs, counted, "n_tokens bigint")

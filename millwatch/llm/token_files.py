@@ -13,22 +13,17 @@ over the parts: ``slice`` and ``doc_id``, ``n_tokens``, ``words`` (little-endian
 
 from __future__ import annotations
 
-import os
-import re
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from millwatch.llm.id_order import order_key, slice_number, slice_starts
 from millwatch.llm.texts import id_type, map_texts
-from millwatch.llm.word_cache import WordCache
+from millwatch.llm.tokenizer_words import TokenizerWords
 
 BLOCK = 256
 #: Ids per word by selector, most first; selector 14 fills a word with one id and 15 escapes.
@@ -112,46 +107,6 @@ def unpack(words: np.ndarray, blocks: np.ndarray, counts: np.ndarray) -> np.ndar
     return np.where(raw[word], words[word], value)
 
 
-#: Spark already runs a task on every core.
-os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-
-
-#: Words of Latin letters, whose lower case has as many letters, with marks after them.
-PLAIN_WORD = re.compile("([a-zA-ZÀ-ÖØ-öø-ý]*)([!\"#$%&()*+,./:;<=>?@^_`{|}~-]*)")
-
-
-def word_cache(definition: str) -> WordCache:
-    """Ids by a tokenizer, given as JSON, that never joins text over a space.
-
-    Most time of such a tokenizer goes into finding where letters end.  If it
-    lower-cases words and parts them from marks, as a trial shows, plain words
-    go straight to its model.
-    """
-    tokenizer = Tokenizer.from_str(definition)
-    whole = lambda words: [found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-    letters = "".join(map(chr, range(0xDF, 0xFE))).replace("÷", "")
-    spelled = {ord(c): "".join(x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(c)) for c in letters} if tokenizer.pre_tokenizer else {}
-    tokenize = tokenizer.model.tokenize
-
-    @lru_cache(1 << 14)
-    def of_marks(marks: str) -> list[int]:
-        return [t.id for t in tokenize(marks)] if marks else []
-
-    def plain(word: str, marks: str) -> list[int]:
-        word = word.lower() if word.isascii() else word.lower().translate(spelled)
-        return [t.id for t in tokenize(word)] + of_marks(marks) if word else of_marks(marks)
-
-    probe = ["Word", "ÉtÉñ", "und,", "a.", "***", "I", "Straße%%%", "###"]
-    trusted = [plain(*PLAIN_WORD.fullmatch(w).groups()) for w in probe] == whole(probe)
-
-    def encode(words: list[str]) -> list[bytes]:
-        found = list(map(PLAIN_WORD.fullmatch, words)) if trusted else [None] * len(words)
-        others = iter(whole([w for w, m in zip(words, found) if m is None]))
-        return [array("I", plain(*m.groups()) if m else next(others)).tobytes() for m in found]
-
-    return WordCache(lambda text: text.replace("\n", " ").split(" "), encode)
-
-
 def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, slice_rows: int = 8192) -> None:
     """Tokenizes ``doc_id, text`` with the tokenizer file ``tokenizer`` and writes the ids to ``path``.
 
@@ -164,8 +119,8 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, slice_rows: i
 
     def encoded(part: pa.RecordBatch) -> dict:
         nonlocal cache
-        cache = cache or word_cache(content)
-        ids, firsts = cache.ids(part.column("text").to_pylist(), np.array([end_id], "<u4").tobytes())
+        cache = cache or TokenizerWords(content)
+        ids, firsts = cache.ids(part.column("text"), end_id)
         words, document, blocks = pack(ids.astype(np.uint64), firsts)
         per = np.append(0, np.cumsum(-(-np.diff(firsts) // BLOCK)))
         cut = lambda x, at: pa.array([x[a:b].tobytes() for a, b in zip(at.tolist(), at[1:].tolist())], pa.binary())

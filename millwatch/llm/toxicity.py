@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millwatch.llm import sparse_models
 from millwatch.llm.sparse_models import Model, Rows
-from millwatch.llm.texts import map_texts
+from millwatch.llm.texts import map_texts, share
 
 FOLDS = 3
 
@@ -54,11 +54,11 @@ def fit(labelled: DataFrame, categories: list[str], training_rows: int = 20_000)
 
 def score(docs: DataFrame, models: list[Model], categories: list[str]) -> DataFrame:
     """``doc_id`` and the probability of each category, one row per row of ``docs``; null texts count as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = share(docs, models)
 
     def scored(part: pa.RecordBatch) -> dict:
         rows, out = sparse_models.text_rows(part.column("text"), presence=True), {}
-        for number, (name, model) in enumerate(zip(categories, shared.value)):
+        for number, (name, model) in enumerate(zip(categories, shared())):
             out[name] = pa.array(model.probability(rows), pa.float64())
             rows = with_feature(rows, number, out[name].to_numpy())
         return out

@@ -1,17 +1,21 @@
 """Operators with one right answer, against plain versions that compare everything with everything."""
 
+import os
 import re
 import zlib
 from collections import Counter
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from millwatch.llm import decontamination, fingerprints, licenses, near_duplicates, personal_data, pieces, sentencepiece_lattice, token_counts, token_files
+from millwatch.llm import decontamination, fingerprints, licenses, near_duplicates, personal_data, pieces, sentencepiece_lattice, token_counts, token_files, word_cache
+from millwatch.llm.tokenizer_words import TokenizerWords
 from millwatch.session import new_run_dir
 
 TABLES = ["odd_docs", "sample", "no_docs"]
@@ -227,6 +231,30 @@ def test_token_files(spark, docs, vocabulary):
     assert order == sorted(order)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.text(st.one_of(st.characters(max_codepoint=0x24F), st.sampled_from(" \n'\u0301—▁中\u2003")), max_size=30), max_size=20), st.sampled_from(["", "<|endoftext|>", "<|ENDOFTEXT|>", "it's 'll!'s"]))
+def test_word_ids_equal_those_of_the_tokenizer(texts, extra):
+    texts = [*texts, *(t + extra for t in texts), extra]
+    ids, firsts = known_words().ids(pa.array(texts), 7)
+    assert [ids[a:b].tolist() for a, b in zip(firsts, firsts[1:])] == [[*x.ids, 7] for x in known_words().tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
+@lru_cache
+def known_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return TokenizerWords(file.read())
+
+
+def test_forgotten_words_are_encoded_again(monkeypatch):
+    monkeypatch.setattr(word_cache, "CACHED_WORDS", 20)
+    cache = word_cache.WordCache(lambda words: (np.array([ord(w[-1]) for w in words for _ in w]), np.array(list(map(len, words)))))
+    random = np.random.default_rng(4)
+    for _ in range(60):
+        texts = [" ".join(chr(97 + c) * (1 + c % 3) for c in random.zipf(1.5, 9) % 60) for _ in range(3)]
+        ids, firsts = cache.ids(pa.array([*texts, ""]))
+        assert [ids[a:b].tolist() for a, b in zip(firsts, firsts[1:])] == [[ord(w[-1]) for w in t.split(" ") for _ in " " + w] for t in texts] + [[]]
+
+
 # --- token counts ----------------------------------------------------------
 
 
@@ -242,7 +270,8 @@ def plain_segmentation(word, table):
 
 
 def plain_ids(text, table):
-    return [i for word in pieces.pre_tokens(text or "") for i in plain_segmentation(word, table)[1]]
+    text = f" {text}".replace(" ", "▁") if text else ""
+    return [i for word in re.findall("▁+[^▁]*", text) for i in plain_segmentation(word, table)[1]]
 
 
 def test_best_scores_equal_those_of_the_library(sample, vocabulary):
@@ -252,12 +281,14 @@ def test_best_scores_equal_those_of_the_library(sample, vocabulary):
     model, table = sentencepiece_model_pb2.ModelProto(), pieces.load(path)
     with open(path, "rb") as file:
         model.ParseFromString(file.read())
-    model.trainer_spec.model_type = 1  # the library's unigram search over the same pieces
+    model.trainer_spec.model_type = 1  # the library's unigram search over the same pieces and scores
+    for piece in model.pieces:
+        piece.score = table.scores.get(piece.piece, piece.score)
     library = SentencePieceProcessor(model_proto=model.SerializeToString())
     for word in sorted({w for r in sample.limit(20).collect() for w in r.text.split()})[:1500]:
         if re.fullmatch("[A-Za-zäöüßéèñó.,]+", word):
             best = library.nbest_encode_as_pieces(word, 2)[0]
-            assert plain_segmentation("▁" + word, table)[0] == sum(table.scores[p] for p in best)
+            assert plain_segmentation("▁" + word, table)[0] == pytest.approx(sum(table.scores[p] for p in best), abs=1e-4)
 
 
 def test_token_counts(docs, vocabulary):
