@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from millwatch.llm import decontamination, near_duplicates, personal_data, pieces, quality, queries, sentencepiece_lattice, sparse_models
-from millwatch.llm.texts import map_rows
+from millwatch.llm.texts import map_rows, share
 from millwatch.session import new_run_dir
 from millwatch.sources.tables import table_path
 
@@ -24,10 +24,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     model = quality.fit(queries.training_labels(spark, sf_dir, docs, "quality").withColumnRenamed("quality", "label"))
     if model is None:
         return docs
-    shared = spark.sparkContext.broadcast(model)
+    shared = share(docs, model)
 
     def accepted(part: pa.RecordBatch) -> pa.RecordBatch:
-        scores = shared.value.probability(sparse_models.text_rows(part.column("text")))
+        scores = shared().probability(sparse_models.text_rows(part.column("text")))
         return part.filter(pc.greater_equal(pa.array(scores), queries.ACCEPTED_QUALITY))
 
     return map_rows(docs, accepted)
