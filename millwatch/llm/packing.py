@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from millwatch.llm.numbering import store_numbered
 from millwatch.llm.texts import map_texts, share
-from millwatch.llm.tokenizer_words import TokenizerWords
+from millwatch.llm.tokenizer_words import tokenizer_words
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
@@ -33,12 +33,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     """
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
-    cache = None
 
     def encoded(part: pa.RecordBatch) -> dict:
-        nonlocal cache
-        cache = cache or TokenizerWords(content)
-        ids, firsts = cache.ids(part.column("text"), end_id)
+        ids, firsts = tokenizer_words(content).ids(part.column("text"), end_id)
         data = ids.astype("<u4").tobytes()
         cuts = [[data[4 * at : 4 * min(at + capacity, end)] for at in range(begin, end, capacity)] for begin, end in zip(firsts.tolist(), firsts[1:].tolist())]
         return {"parts": pa.array(cuts, pa.list_(pa.binary()))}

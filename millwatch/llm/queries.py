@@ -23,6 +23,8 @@ END_OF_DOCUMENT = 2
 SEQUENCE_LENGTH, SEQUENCE_END = 4096, 1
 COMPONENTS = 8
 ACCEPTED_QUALITY = 0.7
+#: What the quality classifier sees besides the text.
+METADATA = ["n_chars"]
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,16 +42,16 @@ def held_out() -> Column:
 
 
 def training_labels(spark: SparkSession, data_dir: str, docs: DataFrame, label: str) -> DataFrame:
-    """``doc_id, text`` and column ``label`` of the labelled documents that are not held out."""
+    """``docs`` with column ``label``: the labelled documents that are not held out."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out()).select("doc_id", label)
-    return docs.select("doc_id", "text").join(labels, "doc_id")
+    return docs.join(labels, "doc_id")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each text is of good quality, and whether it is accepted."""
-    docs = documents(spark, data_dir)
-    model = quality.fit(training_labels(spark, data_dir, docs, "quality").withColumnRenamed("quality", "label"))
-    return quality.score(docs, model).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= ACCEPTED_QUALITY).cast("int").alias("predicted"))
+    docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text", *METADATA)
+    model = quality.fit(training_labels(spark, data_dir, docs, "quality").withColumnRenamed("quality", "label"), metadata=METADATA)
+    return quality.score(docs, model, METADATA).select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= ACCEPTED_QUALITY).cast("int").alias("predicted"))
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +105,9 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probabilities of insults, contempt and toxicity as a whole, and whether a text counts as toxic."""
-    docs, categories = documents(spark, data_dir), ["insult", "contempt", "toxic"]
-    models = toxicity.fit(toxicity.with_categories(training_labels(spark, data_dir, docs, "toxic")), categories)
+    """Probabilities of two kinds of toxic text and of toxicity as a whole, and whether a text counts as toxic."""
+    docs, categories = documents(spark, data_dir), ["kind_1", "kind_2", "toxic"]
+    models = toxicity.fit(training_labels(spark, data_dir, docs, "toxic"), ["toxic"], more=2)
     return toxicity.score(docs, models, categories).withColumn("predicted", (F.col("toxic") >= 0.5).cast("int"))
 
 

@@ -10,10 +10,12 @@ arrays inside the task that holds the documents, so no word is ever shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from millwatch.llm.pieces import SPACE, Pieces
@@ -100,14 +102,18 @@ class PieceTable:
         return found, counts
 
 
+@lru_cache(maxsize=1)
+def _words(pieces: bytes) -> WordCache:
+    """Words encoded by a pickled piece table; a worker keeps them from one task to the next."""
+    return WordCache(PieceTable(cloudpickle.loads(pieces)).encode)
+
+
 def encode(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id, ids`` of each whole text; null and empty texts have no ids."""
-    shared, cache = share(docs, pieces), None
+    shared = share(docs, cloudpickle.dumps(pieces))
 
     def encoded(part: pa.RecordBatch) -> dict:
-        nonlocal cache
-        cache = cache or WordCache(PieceTable(shared()).encode)
-        ids, firsts = cache.ids(part.column("text"))
+        ids, firsts = _words(shared()).ids(part.column("text"))
         return {"ids": pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(ids.astype(np.int32)))}
 
     return map_texts(docs, encoded, "ids array<int>")

@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,9 @@ WORD_SPACE = 1 << 16
 #: Structure statistics: each is cut into steps, and each step is a feature.
 STEPS, STATISTICS = 32, 7
 SPACE = WORD_SPACE + STEPS * STATISTICS
+#: After the text's own features there is room for others and for the steps of a few metadata columns.
+OTHERS, METADATA = 16, 4
+WIDTH = SPACE + OTHERS + METADATA * STEPS
 SYMBOLS = np.isin(np.arange(256), np.frombuffer(b"|*#$%&=+/\\_~^@<>{}[]", np.uint8))
 DIGITS = np.isin(np.arange(256), np.frombuffer(b"0123456789", np.uint8))
 CAPITALS = (np.arange(256) >= 65) & (np.arange(256) <= 90)
@@ -78,6 +82,17 @@ def text_rows(texts: pa.Array, presence: bool = False) -> Rows:
     return Rows(features, values, firsts)
 
 
+def with_metadata(rows: Rows, columns: list[pa.Array]) -> Rows:
+    """``rows`` with a feature for each of a few numeric columns: its magnitude in steps of a factor 1.8, or that it is null."""
+    ends = rows.firsts[1:]
+    for number, column in enumerate(columns):
+        value = pc.fill_null(column.cast(pa.float64()), -1.0).to_numpy(zero_copy_only=False)
+        step = np.where(value < 0, 0, np.clip(np.log(np.maximum(value, 0) + 1) / np.log(1.8) + 1, 1, STEPS - 1)).astype(np.int64)
+        rows = Rows(np.insert(rows.features, ends, SPACE + OTHERS + number * STEPS + step), np.insert(rows.values, ends, np.float32(0.5)), rows.firsts + np.arange(len(rows.firsts)))
+        ends = rows.firsts[1:]
+    return rows
+
+
 class Model(NamedTuple):
     """``weights``: of the features; ``vectors``: one low-rank vector a feature (rank 0: a linear model)."""
 
@@ -101,9 +116,8 @@ class Model(NamedTuple):
 def fit(rows: Rows, labels: np.ndarray, rank: int, epochs: int = 8, batch: int = 128, rate: float = 0.08, decay: float = 1e-5) -> Model:
     """A model of ``labels`` (0 or 1, both present) by adaptive gradient steps; both classes weigh the same."""
     random = np.random.default_rng(5)
-    space = max(SPACE, int(rows.features.max()) + 1)
-    table = np.zeros((space, rank + 1), np.float32)
-    table[:, 1:] = random.normal(0, 0.05, (space, rank))
+    table = np.zeros((WIDTH, rank + 1), np.float32)
+    table[:, 1:] = random.normal(0, 0.05, (WIDTH, rank))
     seen = np.full_like(table, 1e-6)
     bias, seen_bias = 0.0, 1e-6
     importance = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
@@ -139,17 +153,16 @@ def fit_linear(rows: Rows, labels: np.ndarray) -> Model:
     that occur in a few rows from explaining the labels.  Features after the
     text's own ones are taken as they are.
     """
-    space = max(SPACE, int(rows.features.max()) + 1)
-    expected = np.bincount(rows.features, minlength=space) * labels.mean()
-    seen = np.bincount(rows.features, np.repeat(labels, np.diff(rows.firsts)), space)
+    expected = np.bincount(rows.features, minlength=WIDTH) * labels.mean()
+    seen = np.bincount(rows.features, np.repeat(labels, np.diff(rows.firsts)), WIDTH)
     scale = np.clip((np.abs(seen - expected) / np.sqrt(expected + 1) - 3) / 5, 0, 1).astype(np.float32)
     scale[SPACE:] = 1
     model = fit(Rows(rows.features, rows.values * scale[rows.features], rows.firsts), labels, 0, epochs=10, rate=0.3)
     return model._replace(weights=model.weights * scale)
 
 
-def sample(labelled: DataFrame, columns: list[str], most: int, presence: bool = False) -> tuple[Rows, np.ndarray]:
-    """Features and label columns of about ``most`` rows at most of ``doc_id, text`` and ``columns``.
+def sample(labelled: DataFrame, columns: list[str], most: int, presence: bool = False, metadata: list[str] = ()) -> tuple[Rows, np.ndarray]:
+    """Features and label columns of about ``most`` rows at most of ``doc_id, text``, ``columns`` and ``metadata``.
 
     The share is even over all rows, picked by the hash of ``doc_id``.
     """
@@ -157,10 +170,10 @@ def sample(labelled: DataFrame, columns: list[str], most: int, presence: bool =
     count = known.count()
     if count > most:
         known = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * most / count))
-    known = known.select(F.struct("doc_id", *columns).alias("doc_id"), "text")
+    known = known.select(F.struct("doc_id", *columns, *metadata).alias("doc_id"), "text")
 
     def featured(part: pa.RecordBatch) -> dict:
-        rows = text_rows(part.column("text"), presence)
+        rows = with_metadata(text_rows(part.column("text"), presence), [pc.struct_field(part.column("doc_id"), m) for m in metadata])
         lists = lambda x, kind: pa.array([x[a:b].astype(kind).tobytes() for a, b in zip(rows.firsts, rows.firsts[1:])], pa.binary())
         return {"features": lists(rows.features, np.uint32), "values": lists(rows.values, np.float32)}
 

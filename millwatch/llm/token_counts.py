@@ -8,8 +8,11 @@ where a word ends holds its count.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from millwatch.llm.pieces import SPACE, Pieces
@@ -71,14 +74,18 @@ class CountingTrie:
         return np.array([self.insert(word.replace(" ", SPACE)) for word in words], np.int64), np.ones(len(words), np.int64)
 
 
+@lru_cache(maxsize=1)
+def _counts(pieces: bytes) -> WordCache:
+    """Counts of words under a pickled piece table; a worker keeps them from one task to the next."""
+    return WordCache(CountingTrie(cloudpickle.loads(pieces)).count)
+
+
 def token_counts(docs: DataFrame, pieces: Pieces) -> DataFrame:
     """``doc_id, n_tokens`` for each whole text; null and empty texts have none."""
-    shared, cache = share(docs, pieces), None
+    shared = share(docs, cloudpickle.dumps(pieces))
 
     def counted(part: pa.RecordBatch) -> dict:
-        nonlocal cache
-        cache = cache or WordCache(CountingTrie(shared()).count)
-        counts, firsts = cache.ids(part.column("text"))
+        counts, firsts = _counts(shared()).ids(part.column("text"))
         return {"n_tokens": pa.array(np.diff(np.append(0, np.cumsum(counts, dtype=np.int64))[firsts]), pa.int64())}
 
     return map_texts(docs, counted, "n_tokens bigint")

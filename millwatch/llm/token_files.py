@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from millwatch.llm.id_order import order_key, slice_number, slice_starts
 from millwatch.llm.texts import id_type, map_texts
-from millwatch.llm.tokenizer_words import TokenizerWords
+from millwatch.llm.tokenizer_words import tokenizer_words
 
 BLOCK = 256
 #: Ids per word by selector, most first; selector 14 fills a word with one id and 15 escapes.
@@ -115,12 +115,9 @@ def write(docs: DataFrame, path: str, tokenizer: str, end_id: int, slice_rows: i
     """
     with open(tokenizer, encoding="utf-8") as file:
         content = file.read()
-    cache = None
 
     def encoded(part: pa.RecordBatch) -> dict:
-        nonlocal cache
-        cache = cache or TokenizerWords(content)
-        ids, firsts = cache.ids(part.column("text"), end_id)
+        ids, firsts = tokenizer_words(content).ids(part.column("text"), end_id)
         words, document, blocks = pack(ids.astype(np.uint64), firsts)
         per = np.append(0, np.cumsum(-(-np.diff(firsts) // BLOCK)))
         cut = lambda x, at: pa.array([x[a:b].tobytes() for a, b in zip(at.tolist(), at[1:].tolist())], pa.binary())

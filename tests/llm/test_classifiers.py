@@ -47,6 +47,21 @@ def test_machine_learns_that_two_words_matter_only_together():
     assert ((machine.probability(rows) > 0.5) == labels).all()
 
 
+def test_metadata_decides_where_texts_are_alike():
+    values = pa.array([1, 1000, None] * 40)
+    rows = sparse_models.with_metadata(sparse_models.text_rows(pa.array(["same text"] * 120)), [values])
+    labels = np.array([0, 1, 1] * 40, np.float32)
+    assert ((sparse_models.fit(rows, labels, rank=2, epochs=30).probability(rows) > 0.5) == labels).all()
+
+
+def test_kinds_part_toxic_texts_by_their_words():
+    # Made-up stand-ins for two vocabularies of abuse among harmless words.
+    texts = [f"grub snark w{i} plain" for i in range(60)] + [f"zorp blat w{i} plain" for i in range(60)] + [f"w{i} plain words" for i in range(400)]
+    labels = np.array([1.0] * 120 + [0.0] * 400, np.float32)
+    found = toxicity.kinds(sparse_models.text_rows(pa.array(texts), presence=True), labels, 2)
+    assert not found[120:].any() and {tuple(found[:60].sum(0)), tuple(found[60:120].sum(0))} == {(60, 0), (0, 60)}
+
+
 def test_odd_rows_have_scores(odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         model = quality.fit(docs)
