@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
-from millwatch.llm import decontamination, near_duplicates, personal_data, pieces, quality, queries, sentencepiece_lattice, sparse_models
+from millwatch.llm import decontamination, near_duplicates, personal_data, pieces, quality, queries, sentencepiece_lattice
 from millwatch.llm.texts import map_rows, share
 from millwatch.session import new_run_dir
 from millwatch.sources.tables import table_path
@@ -21,13 +21,14 @@ from millwatch.sources.tables import table_path
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text the quality classifier accepts; all of them if there is nothing to learn from."""
-    model = quality.fit(queries.training_labels(spark, sf_dir, docs, "quality").withColumnRenamed("quality", "label"))
+    known = docs.select("doc_id", "text", *queries.METADATA)
+    model = quality.fit(queries.training_labels(spark, sf_dir, known, "quality").withColumnRenamed("quality", "label"), metadata=queries.METADATA)
     if model is None:
         return docs
     shared = share(docs, model)
 
     def accepted(part: pa.RecordBatch) -> pa.RecordBatch:
-        scores = shared().probability(sparse_models.text_rows(part.column("text")))
+        scores = quality.probability(shared(), part.column("text"), [part.column(name) for name in queries.METADATA])
         return part.filter(pc.greater_equal(pa.array(scores), queries.ACCEPTED_QUALITY))
 
     return map_rows(docs, accepted)
