@@ -47,3 +47,13 @@ def availability_after_increment(spark: SparkSession, data_dir: str) -> DataFram
     """Per-tag availability over merged bronze."""
     _, paths, _ = _merged(spark, data_dir, with_silver=False)
     return availability(layers.read_bronze(spark, paths.bronze), DEFAULT_THRESHOLDS)
+
+
+def incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole incremental run over layers that hold the snapshot: per date, what it changed."""
+    root = new_run_dir(spark, "incremental-run")
+    paths = pipeline.LayerPaths(root)
+    pipeline.write_bronze(tables.source(spark, data_dir), paths.bronze)
+    if layers.layer_exists(spark, paths.bronze):
+        pipeline.write_silver(spark, paths.bronze, paths.silver, DEFAULT_THRESHOLDS)
+    return incremental.run_increment(spark, root, tables.source(spark, data_dir, "readings_increment"), f"{root}/work").changes

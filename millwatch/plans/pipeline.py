@@ -8,6 +8,7 @@ an immutable snapshot that a dashboard reads instead of recomputing it.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,8 @@ from millwatch.sources import layers
 from millwatch.sources.tables import normalize_readings
 from millwatch.model import SILVER_SCHEMA
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class RunResult:
@@ -110,6 +113,7 @@ def build_from_bronze(
     silver_count = write_silver(spark, paths.bronze, paths.silver, thresholds, chunk_seconds)
     gold = gold_from_silver(spark, paths.silver, thresholds, chunk_seconds)
     gold_count = write_gold(spark, gold, paths.gold)
+    log.info("run: bronze %d, silver %d, gold %d rows", bronze_count, silver_count, gold_count)
     return RunResult(layers.read_gold(spark, paths.gold), bronze_count, silver_count, gold_count)
 
 

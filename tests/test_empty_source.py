@@ -21,7 +21,7 @@ def empty_dir(spark, data_root):
     folder = new_run_dir(spark, "empty-tables")
     for name in ("sensor_readings", "readings_increment"):
         spark.createDataFrame([], SOURCE_SCHEMA).write.parquet(f"{folder}/{name}.parquet")
-    for name in ("machines", "status_labels"):
+    for name in ("machines", "status_labels", "production_counts"):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
     return folder
 
@@ -33,6 +33,8 @@ def test_job_runs_without_readings(spark, empty_dir, module, name):
         assert {r.layer: r.row_count for r in rows} == {"bronze": 0, "silver": 0, "gold": 0}
     elif name in ("line_availability", "line_mtbf"):
         assert [(r.level, r.machines) for r in rows] == [("total", 0)]
+    elif name == "equipment_effectiveness":  # pieces counted by hand while nothing was observed
+        assert rows and all(r.availability_percent == 0.0 for r in rows)
     elif name not in ("fleet_availability", "silent_machines"):
         assert rows == []
 
