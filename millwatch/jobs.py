@@ -3,7 +3,7 @@
 Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the tables as
 ``<name>.parquet``: ``sensor_readings`` (the source extract),
 ``readings_increment`` (the next extraction), ``machines`` (the registry),
-``production_counts`` and ``status_labels``.  Jobs that store layers write under a fresh folder of the
+``production_counts``, ``reading_arrivals`` and ``status_labels``.  Jobs that store layers write under a fresh folder of the
 session's shared work folder (see ``millwatch.session``) and return what they
 read back.  The global thresholds are 40.0 (running above) and 30.0 s (gap).
 """
@@ -19,7 +19,7 @@ from millwatch.functions.columns import canonical_tag, canonical_unit, classify_
 from millwatch.functions.labels import label_columns, locale_labels
 from millwatch.model import DEFAULT_THRESHOLDS, GOLD_COLUMNS
 from millwatch.operators import availability as avail
-from millwatch.operators import calendar, calibration, episodes, production, quality, spans, trends, views
+from millwatch.operators import calendar, calibration, curves, episodes, production, quality, reliability, spans, trends, views
 from millwatch.operators.enrich import silver as build_silver
 from millwatch.operators.thresholds import with_machine_thresholds
 from millwatch.plans import pipeline
@@ -406,3 +406,50 @@ def equipment_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each production line stood still: a machine stopped and none running."""
     return production.line_standstills(tables.readings(spark, data_dir), tables.machines(spark, data_dir), T)
+
+
+def daily_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each machine's readings were stored, day by day."""
+    return trends.daily_late_readings(tables.reading_arrivals(spark, data_dir), T.gap_seconds)
+
+
+def running_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each machine is to keep running for a given time."""
+    return reliability.running_survival(reliability.running_runs(tables.readings(spark, data_dir), T))
+
+
+def stop_followers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which machines of a line stop within a quarter of an hour after another one, against chance."""
+    return reliability.stop_followers(tables.readings(spark, data_dir), tables.machines(spark, data_dir))
+
+
+# --- long series ------------------------------------------------------------
+
+
+def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's whole history for a chart 1000 columns wide, every peak kept."""
+    return curves.chart_series(tables.readings(spark, data_dir))
+
+
+#: Date ranges of the percentile report, both ends included.
+REPORT_RANGES = [("2026-04-01", "2026-04-30"), ("2026-05-01", "2026-05-31"), ("2026-06-01", "2026-06-30"), ("2026-04-15", "2026-06-14")]
+
+
+def date_range_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles of each machine's values by month and over a longer range, from stored daily summaries."""
+    folder = new_run_dir(spark, "daily-summaries")
+    curves.daily_summaries(tables.readings(spark, data_dir)).write.partitionBy("date").parquet(folder)
+    stored = spark.read.schema("tag string, readings long, sketch binary, date date").parquet(folder)
+    return curves.range_percentiles(stored, REPORT_RANGES, {"p05": 0.05, "p50": 0.5, "p95": 0.95})
+
+
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each sensor's values moved to another level, and how clearly."""
+    return curves.level_shifts(tables.readings(spark, data_dir))
+
+
+def similar_machine_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every machine-day, another one with the most similar hours of operation."""
+    folder = new_run_dir(spark, "machine-days")
+    curves.machine_days(tables.readings(spark, data_dir), T).write.parquet(f"{folder}/days")
+    return curves.similar_days(spark.read.parquet(f"{folder}/days"), folder)

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millwatch.functions.columns import micros_to_seconds
-from millwatch.model import READING_COLUMNS
+from millwatch.functions.columns import MICROS_PER_SECOND, floor_us, micros_to_seconds, utc_date
+from millwatch.model import DEFAULT_THRESHOLDS, READING_COLUMNS
 from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, distinct_sequence
+from millwatch.operators.totals import with_running_totals
 
 
 def availability_trend(daily: DataFrame) -> DataFrame:
@@ -63,8 +64,7 @@ def gap_threshold_suggestion(readings: DataFrame, chunk_seconds: float = DEFAULT
     steps = distinct_sequence(times, chunk_seconds).where("prev_us is not null").select("tag", (F.col("us") - F.col("prev_us")).alias("length"))
     counted = steps.groupBy("tag", "length").agg(F.count(F.lit(1)).alias("n"))
     totals = counted.groupBy("tag").agg(F.sum("n").alias("intervals"), F.sum(F.col("n") * F.col("length")).alias("total_us"))
-    running = F.sum("n").over(Window.partitionBy("tag").orderBy("length").rowsBetween(Window.unboundedPreceding, 0))
-    reached = counted.withColumn("reached", running).join(totals, "tag").where(F.col("reached") * 10 >= F.col("intervals") * 9)
+    reached = with_running_totals(counted, ["tag"], "length", floor_us("length", MICROS_PER_SECOND // 10), {"reached": "n"}).join(totals, "tag").where(F.col("reached") * 10 >= F.col("intervals") * 9)
     p90 = reached.groupBy("tag", "intervals", "total_us").agg(F.min("length").alias("p90_us"))
     blind = F.sum(F.when(F.col("length") > 2 * F.col("p90_us"), F.col("length") * F.col("n")).otherwise(0))
     found = counted.join(p90, "tag").groupBy("tag", "intervals", "total_us", "p90_us").agg(blind.alias("blind_us"))
@@ -96,3 +96,21 @@ def late_readings(source: DataFrame, increment: DataFrame) -> DataFrame:
         F.max("time").alias("last_time"),
         micros_to_seconds(F.unix_micros(F.lit(mark).cast("timestamp")) - F.unix_micros(F.min("time"))).alias("overlap_seconds"),
     )
+
+
+def daily_late_readings(arrivals: DataFrame, late_seconds: float = DEFAULT_THRESHOLDS.gap_seconds) -> DataFrame:
+    """How late each tag's readings of each UTC date were stored, next to the date before.
+
+    ``arrivals`` holds ``time, tag, stored_at``.  A reading is late if its machine
+    looked blind until it came.
+    """
+    delay = F.unix_micros("stored_at") - F.unix_micros("time")
+    late = micros_to_seconds(delay) > F.lit(float(late_seconds))
+    days = arrivals.groupBy("tag", utc_date("time").alias("date")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(late, 1)).alias("late_readings"),
+        (micros_to_seconds(F.sum(delay)) / F.count(F.lit(1))).alias("mean_delay_seconds"),
+        micros_to_seconds(F.max(delay)).alias("max_delay_seconds"),
+    )
+    before = F.lag("mean_delay_seconds").over(Window.partitionBy("tag").orderBy("date"))
+    return days.withColumn("previous_mean_seconds", before)

@@ -123,6 +123,23 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The folders in ``path``; none if it does not exist."""
+    fs, jpath = _fs(spark, path)
+    return [f.getPath().getName() for f in fs.listStatus(jpath) if f.isDirectory()] if fs.exists(jpath) else []
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has written itself in this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
+def version_name() -> str:
+    """A name of its own for a new version; names sort by the time they were given."""
+    return f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_snapshot(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     """Store ``df`` as a new version of a table; returns the version folder.
 
@@ -132,7 +149,7 @@ def write_snapshot(spark: SparkSession, df: DataFrame, table_dir: str) -> str:
     version, so they see either the old or the new table, never a mix.
     Earlier versions are left in place for readers still using them.
     """
-    version = f"{table_dir}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    version = f"{table_dir}/{version_name()}"
     with micros_timestamps(spark):
         df.write.mode("errorifexists").parquet(version)
     return version

@@ -57,3 +57,8 @@ def production_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display labels: one row per status and locale."""
     return spark.read.parquet(table_path(data_dir, "status_labels"))
+
+
+def reading_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each reading was stored: ``time, tag, stored_at``."""
+    return spark.read.parquet(table_path(data_dir, "reading_arrivals"))

@@ -2,7 +2,7 @@
 
 Each statement states, over the raw tables registered as views under their
 own names (``sensor_readings``, ``readings_increment``, ``machines``,
-``production_counts``, ``status_labels``), what the job of the same name returns.  They use plain
+``production_counts``, ``reading_arrivals``, ``status_labels``), what the job of the same name returns.  They use plain
 whole-series windows, which is the simplest correct formulation; the tests
 compare every job with its statement.  Jobs whose result is approximate by
 design (quantile sketches, distinct-count sketches) or iterative have none.
@@ -600,6 +600,113 @@ ends AS (SELECT *, lead(us) OVER (PARTITION BY site, line ORDER BY us) AS end_us
 SELECT site, line, make_timestamptz(us) AS start_time, make_timestamptz(end_us) AS end_time, (end_us - us) / 1e6 AS seconds
 FROM ends WHERE still"""
 
+DATE_OF = "DATE '1970-01-01' + CAST(floor(epoch_us({}) / 86400000000) AS INTEGER)"
+
+INCREMENTAL_RUN = f"""
+WITH old AS (SELECT *, count(*) AS n FROM ({SILVER}) GROUP BY ALL),
+fresh AS (SELECT *, count(*) AS n FROM ({LATE_SILVER_REFRESH}) GROUP BY ALL),
+changes AS (
+    SELECT coalesce(f.date, o.date) AS date, greatest(coalesce(f.n, 0) - coalesce(o.n, 0), 0) AS more
+    FROM fresh f FULL JOIN old o
+      ON f.time = o.time AND f.tag = o.tag AND f.value = o.value AND f.unit = o.unit
+     AND f.interval_seconds IS NOT DISTINCT FROM o.interval_seconds
+    WHERE coalesce(f.n, 0) != coalesce(o.n, 0)
+),
+bronze AS (
+    SELECT {DATE_OF.format("time")} AS date, sum(k) AS k
+    FROM (SELECT time, 1 AS k FROM ({LATE_SILVER_REFRESH}) UNION ALL SELECT time, -1 FROM sensor_readings) GROUP BY ALL
+)
+SELECT c.date, CAST(any_value(b.k) AS BIGINT) AS added_readings, CAST(sum(c.more) AS BIGINT) AS changed_silver_rows,
+       (SELECT CAST(sum(n) AS BIGINT) FROM fresh f WHERE f.date = c.date) AS silver_rows
+FROM changes c JOIN bronze b ON b.date = c.date GROUP BY c.date"""
+
+SILENCE_ALARMS = f"""
+WITH newest AS (
+    SELECT tag, max(time) AS last_time
+    FROM (SELECT tag, time FROM sensor_readings UNION ALL SELECT tag, time FROM readings_increment) GROUP BY tag
+),
+silent AS (SELECT *, (max(epoch_us(last_time)) OVER () - epoch_us(last_time)) / 1e6 AS silent_seconds FROM newest)
+SELECT tag, last_time, last_time + INTERVAL 30 SECOND AS alarm_time, silent_seconds
+FROM silent WHERE silent_seconds > {GAP_SECONDS}"""
+
+DAILY_LATE_READINGS = f"""
+WITH delays AS (
+    SELECT tag, {DATE_OF.format("time")} AS date, epoch_us(stored_at) - epoch_us(time) AS delay FROM reading_arrivals
+),
+days AS (
+    SELECT tag, date, count(*) AS readings, count(*) FILTER (delay / 1e6 > {GAP_SECONDS}) AS late_readings,
+           CAST(sum(delay) AS BIGINT) / 1e6 / count(*) AS mean_delay_seconds, max(delay) / 1e6 AS max_delay_seconds
+    FROM delays GROUP BY ALL
+)
+SELECT *, lag(mean_delay_seconds) OVER (PARTITION BY tag ORDER BY date) AS previous_mean_seconds FROM days"""
+
+RUNNING_SURVIVAL = f"""
+WITH {READINGS},
+numbered AS (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY us, value, unit) AS k FROM readings),
+steps AS (SELECT *, lag(value) OVER w AS prev_value, lag(us) OVER w AS prev_us FROM numbered WINDOW w AS (PARTITION BY tag ORDER BY k)),
+grouped AS (
+    SELECT *, sum(CASE WHEN prev_value > {RUNNING_ABOVE} AND us - prev_us <= {GAP_SECONDS} * 1e6 THEN 0 ELSE 1 END)
+                  OVER (PARTITION BY tag ORDER BY k) AS run
+    FROM steps
+),
+runs AS (
+    SELECT tag, max(us) - min(us) AS length, arg_max(value, k) <= {RUNNING_ABOVE} AS failed
+    FROM grouped GROUP BY tag, run HAVING count(*) >= 2
+),
+ends AS (
+    SELECT tag, length, count(*) FILTER (failed) AS failures,
+           CAST(sum(count(*)) OVER (PARTITION BY tag ORDER BY length DESC) AS BIGINT) AS at_risk
+    FROM runs GROUP BY tag, length
+)
+SELECT tag, length / 1e6 AS run_seconds, at_risk, failures,
+       product(1 - failures / at_risk) OVER (PARTITION BY tag ORDER BY length) AS survival
+FROM ends WHERE failures > 0"""
+
+STOP_FOLLOWERS = f"""
+WITH {LINKED},
+spans AS (
+    SELECT l.tag, m.site, m.line, us, next_us,
+           value > coalesce(m.running_above_value, {RUNNING_ABOVE})
+               AND next_value <= coalesce(m.running_above_value, {RUNNING_ABOVE}) AS stops
+    FROM linked l JOIN machines m USING (tag)
+    WHERE (next_us - us) / 1e6 <= coalesce(m.gap_seconds, {GAP_SECONDS})
+),
+stops AS (SELECT DISTINCT tag, site, line, next_us AS at FROM spans WHERE stops),
+reach AS (
+    SELECT s.tag, s.site, s.line, s.us, s.next_us, t.at AS next_stop
+    FROM spans s ASOF LEFT JOIN stops t ON s.tag = t.tag AND s.next_us <= t.at
+),
+chances AS (
+    SELECT tag, sum(greatest(0, next_us - greatest(us, coalesce(next_stop - 900000000, next_us)))) / sum(next_us - us) AS chance
+    FROM reach GROUP BY tag
+),
+pairs AS (
+    SELECT l.site, l.line, l.tag AS leader_tag, f.tag AS follower_tag, count(*) AS leader_stops,
+           count(*) FILTER (f.next_stop - l.at <= 900000000) AS followed_stops
+    FROM stops l JOIN reach f ON l.site = f.site AND l.line = f.line AND l.tag != f.tag AND l.at >= f.us AND l.at < f.next_us
+    GROUP BY ALL
+)
+SELECT p.*, c.chance, CASE WHEN c.chance > 0 THEN followed_stops / leader_stops / c.chance END AS lift
+FROM pairs p JOIN chances c ON c.tag = p.follower_tag"""
+
+CHART_SERIES = f"""
+WITH {READINGS},
+ends AS (SELECT tag, min(us) AS a, max(us) AS b FROM readings GROUP BY tag),
+placed AS (
+    SELECT r.*, CASE WHEN a = b THEN 0 ELSE least(999, (1000 * (us - a)) // (b - a)) END AS part
+    FROM readings r JOIN ends USING (tag)
+)
+SELECT tag, CAST(part AS INTEGER) AS chart_column,
+       first(time ORDER BY us, value, unit) AS first_time, first(value ORDER BY us, value, unit) AS first_value,
+       last(time ORDER BY us, value, unit) AS last_time, last(value ORDER BY us, value, unit) AS last_value,
+       first(time ORDER BY value, us) AS min_time, min(value) AS min_value,
+       first(time ORDER BY value DESC, us) AS max_time, max(value) AS max_value
+FROM placed GROUP BY tag, part"""
+
+BRONZE_KEPT = f"""
+WITH bronze AS ({BRONZE})
+SELECT * FROM bronze WHERE date >= (SELECT max(date) FROM bronze) - 60"""
+
 QUERIES: dict[str, str] = {
     "equipment_effectiveness": EQUIPMENT_EFFECTIVENESS,
     "line_standstills": LINE_STANDSTILLS,
@@ -666,4 +773,11 @@ QUERIES: dict[str, str] = {
     "streaming_gap_alerts": OUTAGE_EPISODES,
     "streaming_availability": AVAILABILITY,
     "streaming_increment_merge": INCREMENTAL_INGEST,
+    "incremental_run": INCREMENTAL_RUN,
+    "bronze_maintenance": BRONZE_KEPT,
+    "streaming_silence_alarms": SILENCE_ALARMS,
+    "daily_late_readings": DAILY_LATE_READINGS,
+    "running_survival": RUNNING_SURVIVAL,
+    "stop_followers": STOP_FOLLOWERS,
+    "chart_series": CHART_SERIES,
 }

@@ -13,7 +13,7 @@ from millwatch.model import GOLD_SCHEMA
 from millwatch.plans import pipeline
 from millwatch.session import new_run_dir
 from millwatch.sources import layers, tables
-from millwatch.streaming import live
+from millwatch.streaming import live, silence
 
 
 # Files per micro-batch when a table is a folder of files.
@@ -66,3 +66,11 @@ def streaming_increment_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     pipeline.write_bronze(tables.source(spark, data_dir), paths.bronze)
     live.merge_increments(spark, _stream(spark, data_dir, "readings_increment"), paths.bronze, root).awaitTermination()
     return layers.read_bronze(spark, paths.bronze)
+
+
+def streaming_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines that are silent once both extractions have arrived."""
+    root = new_run_dir(spark, "live-silence")
+    stream = _stream(spark, data_dir).unionByName(_stream(spark, data_dir, "readings_increment"))
+    silence.silence_alarms(spark, stream, f"{root}/result", f"{root}/checkpoint").awaitTermination()
+    return live.read_snapshot(spark, f"{root}/result", silence.ALARMS_SCHEMA)

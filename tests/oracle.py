@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("sensor_readings", "readings_increment", "machines", "status_labels", "production_counts")
+TABLES = ("sensor_readings", "readings_increment", "machines", "status_labels", "production_counts", "reading_arrivals")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

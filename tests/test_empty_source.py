@@ -23,6 +23,7 @@ def empty_dir(spark, data_root):
         spark.createDataFrame([], SOURCE_SCHEMA).write.parquet(f"{folder}/{name}.parquet")
     for name in ("machines", "status_labels", "production_counts"):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    spark.createDataFrame([], "time timestamp, tag string, stored_at timestamp").write.parquet(f"{folder}/reading_arrivals.parquet")
     return folder
 
 
