@@ -21,7 +21,7 @@ from millwatch.llm.texts import buffers, id_type, share, slices, split_words
 
 WINDOW = 13
 #: Free places between two documents, so that no phrase reaches from one into the next.
-GAP = 64
+GAP = 256
 PLACES_AT_ONCE = 1 << 20
 
 
@@ -72,8 +72,16 @@ def windows(rows: list, length: int = WINDOW) -> Phrases:
     return Phrases(terms, np.array(phrases, np.int64).reshape(-1, length), items)
 
 
-def find(phrases: Phrases, terms: np.ndarray, ends: np.ndarray, places: np.ndarray, slop: int) -> tuple[np.ndarray, np.ndarray]:
-    """Phrase numbers and start places of all matches in one segment."""
+class Matches(NamedTuple):
+    """Hit words from ``begins`` to ``ends``, and the phrase that each belongs to."""
+
+    phrases: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
+
+
+def find(phrases: Phrases, terms: np.ndarray, ends: np.ndarray, places: np.ndarray, slop: int) -> Matches:
+    """All matches in one segment; see ``search``."""
     at = np.searchsorted(terms, phrases.terms)
     known = np.append(terms, 0)[at] == phrases.terms if len(terms) else np.zeros(len(at), bool)
     begins = np.append(0, ends).astype(np.int64)
@@ -88,13 +96,17 @@ def find(phrases: Phrases, terms: np.ndarray, ends: np.ndarray, places: np.ndarr
     order = np.argsort(size, axis=1, kind="stable")
     rarest = np.take_along_axis(size, order[:, :1], 1)[:, 0]
     alive = np.flatnonzero(size.min(axis=1, initial=1) > 0)
-    found_phrases, found_places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    group = np.cumsum(rarest[alive]) // PLACES_AT_ONCE
+    found = [(np.zeros(0, np.int64),) * 3]
+    length, shifts = (phrases.words >= 0).sum(1), np.arange(-slop, slop + 1)
+    group = np.cumsum(rarest[alive] * len(shifts)) // PLACES_AT_ONCE
     for part in np.split(alive, np.flatnonzero(np.diff(group)) + 1):
         term = phrases.words[part, order[part, 0]]
         phrase = np.repeat(part, count[term])
         within = np.arange(len(phrase)) - np.repeat(np.cumsum(count[term]) - count[term], count[term])
-        start = (postings[np.repeat(base[term], count[term]) + within] & 0xFFFFFFFF) - order[phrase, 0]
+        anchor = postings[np.repeat(base[term], count[term]) + within] & 0xFFFFFFFF
+        # Where the phrase would begin if its rarest term stood so many words from its place.
+        phrase, start = np.repeat(phrase, len(shifts)), np.repeat(anchor - order[phrase, 0], len(shifts)) + np.tile(shifts, len(phrase))
+        words = [np.repeat(anchor, len(shifts))]
         for step in range(1, phrases.words.shape[1]):
             offset = order[phrase, step]
             term = phrases.words[phrase, offset]
@@ -102,39 +114,45 @@ def find(phrases: Phrases, terms: np.ndarray, ends: np.ndarray, places: np.ndarr
             near = np.append(postings, -1)[np.searchsorted(postings, wanted)]
             kept = (term < 0) | ((near >= wanted) & (near <= (term << 32) + start + offset + slop))
             phrase, start = phrase[kept], start[kept]
-        found_phrases.append(phrase[start >= 0])
-        found_places.append(start[start >= 0])
-    return np.concatenate(found_phrases), np.concatenate(found_places)
+            if slop:
+                words = [w[kept] for w in words] + [np.where(term[kept] < 0, words[0][kept], near[kept] & 0xFFFFFFFF)]
+        if slop:
+            found += [(phrase, w, w + 1) for w in words]
+        else:
+            found.append((phrase, start, start + length[phrase]))
+    return Matches(*map(np.concatenate, zip(*found)))
 
 
 def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
     """Documents of ``index`` that hold a phrase: ``segment, place`` (which document), ``ranges`` of hit words, ``items``.
 
     With ``slop`` 0 the words must follow one another; else each may stand up
-    to ``slop`` words (below 64) before or after its place.
+    to ``slop`` words before or after its place, wherever the phrase begins, and
+    one word may stand for two equal ones.
     """
+    if 2 * slop + phrases.words.shape[1] > GAP:
+        raise ValueError(f"a phrase and twice the slop must not exceed {GAP} words")
     shared = share(index, phrases)
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases = shared()
-        length = (phrases.words >= 0).sum(1)
         for batch in batches:
             for row in batch.to_pylist():
-                phrase, start = find(phrases, np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["ends"], np.uint32), np.frombuffer(row["places"], np.uint32), slop)
+                hits = find(phrases, np.frombuffer(row["terms"], np.uint64), np.frombuffer(row["ends"], np.uint32), np.frombuffer(row["places"], np.uint32), slop)
                 counts = np.array(row["n_words"], np.int64)
                 begins = np.cumsum(counts + GAP) - counts - GAP
-                owner = np.searchsorted(begins, start, "right") - 1
+                owner = np.searchsorted(begins, hits.begins, "right") - 1
                 out = {"segment": [], "place": [], "ranges": [], "items": []}
                 for document in np.unique(owner).tolist():
                     mine = owner == document
-                    spans = np.unique(np.stack([start[mine] - begins[document], start[mine] - begins[document] + length[phrase[mine]]], 1), axis=0)
+                    spans = np.unique(np.stack([hits.begins[mine], hits.ends[mine]], 1) - begins[document], axis=0)
                     reach = np.maximum.accumulate(spans[:, 1])
                     new = np.append(True, spans[1:, 0] > reach[:-1])
                     last = np.append(np.flatnonzero(new)[1:] - 1, len(spans) - 1)
                     out["segment"].append(row["segment"])
                     out["place"].append(document)
                     out["ranges"].append([{"first": int(a), "end": int(b)} for a, b in zip(spans[new, 0], reach[last])])
-                    out["items"].append(sorted({phrases.items[i] for i in np.unique(phrase[mine])}))
+                    out["items"].append(sorted({phrases.items[i] for i in np.unique(hits.phrases[mine])}))
                 yield pa.RecordBatch.from_pydict(out, schema=pa.schema({"segment": pa.int64(), "place": pa.int32(), "ranges": pa.list_(pa.struct({"first": pa.int64(), "end": pa.int64()})), "items": pa.list_(pa.string())}))
 
     rows = index.select("segment", F.col("documents.n_words").alias("n_words"), "terms", "ends", "places")

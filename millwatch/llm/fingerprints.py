@@ -6,14 +6,14 @@ enough positions is a feature.  Features go into Bloom filters, 160 to a filter,
 chained as a text grows.  Two digests are alike as far as their filters share
 more bits than chance would set in both.
 
-A short or uniform text has no such window.  Its digest holds the hashes of the
-whole text and of its rarest windows instead, so only equal texts have equal ones.
+Short texts and short common passages have no whole such window.  So the chain of
+every text begins with one more filter, for windows of 8 bytes: all of them, or of
+a longer text about a hundred, picked by their hashes alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -29,8 +29,8 @@ WINDOW = 64
 POPULARITY = 16
 LEVELS = 1000
 FILTER_BYTES, FILTER_FEATURES, HASHES = 256, 160, 5
-#: The digest of a text without features is shorter than a filter: at most ``POPULARITY + 1`` hashes of so many bytes.
-HASH_BYTES = 8
+#: About half to all of so many short windows of a text are kept.
+SHORT_WINDOWS = 128
 CHUNK = 1 << 18
 #: c * log2(c) for the count of a byte in a window, in whole units, so that sums are exact.
 _CONTENT = np.array([0, *(round(c * np.log2(c) * 4096) for c in range(1, WINDOW + 1))], np.int32)
@@ -96,21 +96,38 @@ def _own(offsets: np.ndarray, n: int) -> np.ndarray:
     return own
 
 
-def _hashes(text: np.ndarray, order: np.ndarray) -> bytes:
-    """Hashes of ``text`` and its rarest windows, the windows being ranked by ``order``; nothing for an empty text."""
-    whole = text.tobytes()
-    pieces = [whole, *(whole[at : at + WINDOW] for at in np.argsort(order)[:POPULARITY].tolist())] if whole else []
-    return b"".join(blake2b(piece, digest_size=HASH_BYTES).digest() for piece in dict.fromkeys(pieces))
+def _short_windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of windows of 8 bytes (fewer at the end of a text), one of all windows of a text, and the texts that they lie in."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    value = np.lib.stride_tricks.sliding_window_view(np.append(data, np.zeros(7, np.uint8)), 8).copy().view(np.uint64).ravel()
+    for left in range(1, 8):
+        at = (offsets[1:] - left)[np.diff(offsets) >= left]
+        value[at] &= np.uint64((1 << 8 * left) - 1)
+    value = (value ^ (value >> np.uint64(32))) * _MIX[0]
+    value = (value ^ (value >> np.uint64(29))) * _MIX[1]
+    # Texts of about the same length keep the same hashes.
+    thinned = np.maximum(np.ceil(np.log2(np.maximum(np.diff(offsets), 1) / SHORT_WINDOWS)), 0).astype(np.uint64)
+    kept = np.flatnonzero((value >> np.uint64(32)) < np.repeat(np.uint64(1 << 32) >> thinned, np.diff(offsets)))
+    texts = np.flatnonzero(np.diff(offsets))
+    whole = np.add.reduceat(value, offsets[texts]) * _MIX[2]
+    return np.append(value[kept], whole), np.append(np.searchsorted(offsets, kept, "right") - 1, texts)
+
+
+def _set_bits(bits: np.ndarray, filters: np.ndarray, value: np.ndarray) -> None:
+    """Enters hashed features into filters by number."""
+    value = value * np.uint64(0x9E3779B97F4A7C15)
+    value ^= value >> np.uint64(7)
+    for k in range(HASHES):
+        bits[filters * FILTER_BYTES * 8 + ((value >> np.uint64(11 * k)) & np.uint64(2047)).astype(np.int64)] = 1
 
 
-def digests(texts: pa.Array, ranks: np.ndarray) -> list[bytes]:
-    """The chained Bloom filters of each text, or a few hashes for a text without features; none for an empty text."""
-    data, offsets = buffers(texts)
+def _popular_windows(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the windows that are rarest in enough neighbourhoods, and the texts that they lie in."""
     levels = _all_levels(data)
     n = len(levels)
-    spans = list(zip(offsets.tolist(), offsets[1:].tolist()))
     if not n:
-        return [_hashes(data[a:b], levels) for a, b in spans]
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     # Rarest first, and of equals the first: one number orders the windows of a neighbourhood.
     rank = np.where(_own(offsets, n), ranks[levels], LEVELS).astype(np.int64)
     order = (rank << 40) + np.arange(n)
@@ -119,51 +136,45 @@ def digests(texts: pa.Array, ranks: np.ndarray) -> list[bytes]:
         least, width = np.minimum(least[:-width], least[width:]), width * 2
     wins = np.bincount(least[rank < LEVELS] & ((1 << 40) - 1), minlength=n)
     chosen = np.flatnonzero((wins >= POPULARITY) & (rank < LEVELS))
-    # Five 11-bit places in a filter from a hash of the window's eight 8-byte words.
-    padded = np.append(data, np.zeros(8, np.uint8))
-    pieces = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[chosen].copy().view(np.uint64)
+    pieces = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[chosen].copy().view(np.uint64)
     mixed = (pieces ^ (pieces >> np.uint64(32))) * _MIX
-    value = (mixed ^ (mixed >> np.uint64(29))).sum(1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    value ^= value >> np.uint64(7)
-    owner = np.searchsorted(offsets, chosen, "right") - 1
-    number = np.arange(len(chosen)) - np.searchsorted(owner, owner)
-    filters = np.bincount(owner, minlength=len(texts)) + FILTER_FEATURES - 1
-    filters //= FILTER_FEATURES
+    return (mixed ^ (mixed >> np.uint64(29))).sum(1, dtype=np.uint64), np.searchsorted(offsets, chosen, "right") - 1
+
+
+def digests(texts: pa.Array, ranks: np.ndarray) -> list[bytes]:
+    """The chained Bloom filters of each text; none for an empty text."""
+    data, offsets = buffers(texts)
+    short, short_owner = _short_windows(data, offsets)
+    value, owner = _popular_windows(data, offsets, ranks)
+    number = np.arange(len(owner)) - np.searchsorted(owner, owner)
+    filters = (np.diff(offsets) > 0) + (np.bincount(owner, minlength=len(texts)) + FILTER_FEATURES - 1) // FILTER_FEATURES
     begin = np.append(0, np.cumsum(filters))
     bits = np.zeros(int(begin[-1]) * FILTER_BYTES * 8, np.uint8)
-    base = (begin[owner] + number // FILTER_FEATURES) * FILTER_BYTES * 8
-    for k in range(HASHES):
-        bits[base + ((value >> np.uint64(11 * k)) & np.uint64(2047)).astype(np.int64)] = 1
+    _set_bits(bits, begin[short_owner], short)
+    _set_bits(bits, begin[owner] + 1 + number // FILTER_FEATURES, value)
     packed = np.packbits(bits).tobytes()
-    chains = [packed[a * FILTER_BYTES : b * FILTER_BYTES] for a, b in zip(begin.tolist(), begin[1:].tolist())]
-    return [chain or _hashes(data[a:b], order[a : max(b - WINDOW + 1, a)]) for chain, (a, b) in zip(chains, spans)]
+    return [packed[a * FILTER_BYTES : b * FILTER_BYTES] for a, b in zip(begin.tolist(), begin[1:].tolist())]
 
 
 def likeness(a: bytes, b: bytes) -> float:
-    """0 to 1: how much of the smaller digest's filters is found in the larger one's.
+    """0 to 1: how much of the shorter digest's filters is found in the longer one's.
 
     For each filter the bits set in both are counted beyond what chance gives,
-    as a share of the most there could be, and its best partner counts.
-    Of two digests without filters, the share of common hashes counts; they are
-    unlike any digest with filters, and empty ones are alike only to each other.
+    as a share of the most there could be.  The filters of short windows are
+    compared with each other; of the rest the best partner counts.
     """
     if a == b:
         return 1.0
     if not a or not b:
         return 0.0
-    if min(len(a), len(b)) < FILTER_BYTES:
-        if max(len(a), len(b)) >= FILTER_BYTES:
-            return 0.0
-        own, other = ({x[k : k + HASH_BYTES] for k in range(0, len(x), HASH_BYTES)} for x in (a, b))
-        return len(own & other) / len(own | other)
-    rows = [np.frombuffer(x, np.uint64).reshape(-1, FILTER_BYTES // 8) for x in (a, b)]
-    few, many = sorted(rows, key=len)
+    few, many = sorted((np.frombuffer(x, np.uint64).reshape(-1, FILTER_BYTES // 8) for x in (a, b)), key=len)
     set_few, set_many = (np.bitwise_count(x).sum(1, dtype=np.int64) for x in (few, many))
     total = 0.0
-    for row, own in zip(few, set_few.tolist()):
-        both = np.bitwise_count(many & row).sum(1, dtype=np.int64)
-        chance = own * set_many / (FILTER_BYTES * 8)
-        most = np.minimum(own, set_many)
+    for number, (row, own) in enumerate(zip(few, set_few.tolist())):
+        partners = slice(1, None) if number else slice(0, 1)
+        both = np.bitwise_count(many[partners] & row).sum(1, dtype=np.int64)
+        chance = own * set_many[partners] / (FILTER_BYTES * 8)
+        most = np.minimum(own, set_many[partners])
         total += float(np.clip((both - chance) / np.maximum(most - chance, 1), 0, 1).max()) * own
     return total / max(int(set_few.sum()), 1)
 
@@ -171,9 +182,10 @@ def likeness(a: bytes, b: bytes) -> float:
 def with_digests(df: DataFrame, ranks: np.ndarray, digest_of: dict[str, str]) -> DataFrame:
     """``df`` with each text column in ``digest_of`` replaced by its digest (binary) under the given name.
 
-    Null texts count as empty; only empty texts have an empty digest.
+    Null texts count as empty; only empty texts have an empty digest.  A digest
+    takes the place of any other column that has its name.
     """
-    kept = [c for c in df.columns if c not in digest_of]
+    kept = [c for c in df.columns if c not in digest_of and c not in digest_of.values()]
     schema = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept] + [f"`{c}` binary" for c in digest_of.values()])
     first = next(iter(digest_of))
 

@@ -191,6 +191,29 @@ def test_proximity_allows_words_to_stand_apart(spark):
     assert near == {0: {1}, 1: {1, 2}, 4: {1, 2, 3}}
 
 
+def test_proximity_equals_a_search_of_every_place(spark):
+    random, slop = np.random.default_rng(8), 2
+    texts = ["green red red blue", "red green", *(" ".join(random.choice(["red", "green", "blue", "grey"], random.integers(0, 12))) for _ in range(60))]
+    phrases = [["red", "green"], ["grey", "blue", "grey"], ["green", "green", "blue", "red"]]
+    want = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        for phrase in phrases:
+            for start in range(-len(phrase) - slop, len(words) + slop):
+                if all(word in words[max(start + k - slop, 0) : max(start + k + slop + 1, 0)] for k, word in enumerate(phrase)):
+                    want.setdefault(i, set()).add(" ".join(phrase))
+    path = new_run_dir(spark, "index")
+    decontamination.build_index(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)).write.parquet(path)
+    got = {}
+    for phrase in phrases:
+        for r in decontamination.search(spark.read.parquet(path), decontamination.windows([(" ".join(phrase), " ".join(phrase))], len(phrase)), slop).collect():
+            got.setdefault(r.place, set()).update(r["items"])
+            words = texts[r.place].split()
+            hit = [word for part in r.ranges for word in words[part["first"] : part["end"]]]
+            assert set(hit) == set(phrase) and len(words) >= r.ranges[-1]["end"]
+    assert got == want
+
+
 def test_no_benchmark_means_no_contamination(spark, sample):
     path = new_run_dir(spark, "index")
     decontamination.build_index(sample).write.parquet(path)
@@ -327,16 +350,12 @@ def test_equal_texts_have_equal_digests_wherever_they_lie(docs):
     ranks = fingerprints.entropy_ranks(docs)
     made = fingerprints.with_digests(docs.select("doc_id", "text", docs.text.alias("copy")), ranks, {"text": "a", "copy": "b"}).collect()
     assert len(made) == docs.count() and all(r.a == r.b for r in made)
-    import pyarrow as pa
-
     texts = [r.text or "" for r in docs.select("text").collect()]
     together = fingerprints.digests(pa.array(texts, pa.string()), ranks)
     assert together == [fingerprints.digests(pa.array([t]), ranks)[0] for t in texts]
 
 
 def test_likeness_follows_shared_text(sample):
-    import pyarrow as pa
-
     ranks = fingerprints.entropy_ranks(sample)
     texts = [r.text for r in sample.where("n_chars between 3000 and 6000").select("text").distinct().limit(40).collect()]
     mixed = [a[: len(a) // 2] + b[: len(a) // 2] for a, b in zip(texts, texts[1:])]
@@ -348,8 +367,6 @@ def test_likeness_follows_shared_text(sample):
 
 
 def test_only_equal_short_texts_are_wholly_alike(sample):
-    import pyarrow as pa
-
     ranks = fingerprints.entropy_ranks(sample)
     line = "A short line about a mill, its two machines and the people who run it all day."
     texts = ["", "a", "b", "short", line[:63], line[:64], line[:65], line[:77], line[1:78], line[:76] + "?", "x" * 5000, "x" * 4999, "y" * 5000]
@@ -360,6 +377,16 @@ def test_only_equal_short_texts_are_wholly_alike(sample):
     assert fingerprints.likeness(made[7], made[9]) > 0.5 and fingerprints.likeness(made[1], made[2]) == 0
 
 
+def test_half_a_text_is_recognised_at_every_length(sample):
+    ranks = fingerprints.entropy_ranks(sample)
+    words = " ".join(r.text for r in sample.where("n_chars > 500").limit(9).collect())
+    lengths = [20, 25, 40, 70, 100, 130, 200, 400, 900, 3000]
+    texts = [words[1000 * i : 1000 * i + n] for i, n in enumerate(lengths)]
+    edited = [t[: n - n // 2] + "".join(reversed(t))[: n // 2] for t, n in zip(texts, lengths)]
+    own, other = (fingerprints.digests(pa.array(t), ranks) for t in (texts, edited))
+    assert min(fingerprints.likeness(a, b) for a, b in zip(own, other)) > 0.02
+
+
 # --- licences --------------------------------------------------------------
 
 
