@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millwatch.llm.texts import buffers, map_texts, slices
+from millwatch.llm.texts import SLICE_BYTES, buffers, map_texts, slices
 
 WINDOW = 64
 #: A feature is the rarest window in at least so many of the neighbourhoods that it lies in.
@@ -190,7 +190,7 @@ def with_digests(df: DataFrame, ranks: np.ndarray, digest_of: dict[str, str]) ->
     first = next(iter(digest_of))
 
     def digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column=first):
+        for part in slices(batches, SLICE_BYTES // 2, first):
             made = {name: pa.array(digests(pc.fill_null(part.column(text), ""), ranks), pa.binary()) for text, name in digest_of.items()}
             yield pa.RecordBatch.from_pydict({c: part.column(c) for c in kept} | made)
 
