@@ -50,7 +50,7 @@ def interval_quantiles(
     """Per tag: ``intervals`` (exact count) and approximate ``p50, p90, p99``
     of the seconds between consecutive readings.
 
-    Copies are folded before the shuffle, so the ``n - 1`` zero intervals of a
+    Copies are folded into one row, so the ``n - 1`` zero intervals of a
     reading stored ``n`` times are counted, not materialised: with ``z``
     such zeros among ``N`` intervals, the p-quantile is 0 when ``p * N <= z``
     and otherwise the quantile at ``(p * N - z) / (N - z)`` of the remaining

@@ -1,10 +1,12 @@
-"""Parallel extraction of one consistent snapshot of the source.
+"""Parallel extraction of the readings taken before a cutoff.
 
-Parallel slices of a live table are separate reads, not one snapshot.  A
-fixed cutoff applied as a filter (not only as slice bounds) makes every
-slice see the same set of readings: those taken before the cutoff.  Slice
-bounds only spread the work; rows outside them still land in the first or
-last slice, so each reading is read exactly once.
+A fixed cutoff applied as a filter (not only as slice bounds) keeps newer
+readings out of every slice.  Slice bounds only spread the work; rows outside
+them still land in the first or last slice, so each reading is read once.
+
+Parallel slices of a live table are separate reads, not one snapshot: a reading
+from before the cutoff that is inserted late, while slices are being read, may
+or may not be among them.  The next incremental run brings it in.
 """
 
 from __future__ import annotations
@@ -43,7 +45,7 @@ def read_jdbc_snapshot(
     ``cutoff``, with the declared four columns and the value as a double.
 
     ``fetch_size`` streams rows in batches instead of holding a slice in
-    memory.  The cutoff is a filter, so every slice reads the same snapshot.
+    memory.  Readings inserted late, while slices are read, may be missing.
     """
     if cutoff.tzinfo is None:
         cutoff = cutoff.replace(tzinfo=timezone.utc)
