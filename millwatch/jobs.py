@@ -22,7 +22,7 @@ from millwatch.operators import availability as avail
 from millwatch.operators import calendar, calibration, curves, episodes, production, quality, reliability, spans, trends, views
 from millwatch.operators.enrich import silver as build_silver
 from millwatch.operators.thresholds import with_machine_thresholds
-from millwatch.plans import pipeline
+from millwatch.plans import machine_runs, pipeline
 from millwatch.session import new_run_dir
 from millwatch.sources import layers, tables
 from millwatch.sources.snapshot import snapshot_before
@@ -211,9 +211,9 @@ def status_label(spark: SparkSession, data_dir: str, locale: str = "en") -> Data
 
 def status_overview(spark: SparkSession, data_dir: str, locale: str = "en") -> DataFrame:
     """Per machine: availability figures next to its newest reading, status and label."""
-    r = tables.readings(spark, data_dir)
-    gold = avail.availability(r, T)
-    newest = views.newest_per_tag(r)
+    spans = avail.classified_spans(tables.readings(spark, data_dir), T.running_above_value, T.gap_seconds)
+    gold = avail.gold_columns(avail.state_totals(spans).where("readings >= 2"))
+    newest = spans.where("next_us is null").select("tag", "time", "value", "unit")
     mapping = locale_labels(tables.status_labels(spark, data_dir), locale)
     status = classify_status("value", T.running_above_value)
     label, _ = label_columns(status, mapping, fallback_label=None, fallback_icon=None)
@@ -355,6 +355,21 @@ def machine_threshold_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.read_silver(spark, out)
 
 
+def cleaned_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole run over dirty readings: unusable rows apart, tag spellings joined, copies
+    dropped, availability with each machine's own thresholds; returns the stored gold."""
+    root = new_run_dir(spark, "cleaned-run")
+    return machine_runs.cleaned_run(spark, tables.source(spark, data_dir), tables.machines(spark, data_dir), root, T).gold
+
+
+def recalibration_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn both thresholds of every machine from bronze, rebuild silver and gold with
+    them, and show how each availability changes."""
+    root = new_run_dir(spark, "recalibration")
+    pipeline.write_bronze(tables.source(spark, data_dir), pipeline.LayerPaths(root).bronze)
+    return machine_runs.recalibrate(spark, root, f"{root}/work", T)
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per date, bronze and silver row counts after a build, and whether they match."""
     paths = pipeline.LayerPaths(new_run_dir(spark, "reconcile"))

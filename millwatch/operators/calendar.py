@@ -21,7 +21,9 @@ from millwatch.functions.columns import (
 )
 from millwatch.model import DEFAULT_THRESHOLDS, RUNNING, STOPPED, Thresholds
 from millwatch.operators.availability import classified_spans
-from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, edge_reading
+from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS
+from millwatch.operators.thresholds import BROADCAST_MAX_ROWS
+from millwatch.session import new_run_dir
 
 
 def _state(spans: DataFrame) -> DataFrame:
@@ -119,17 +121,24 @@ def availability_drops(daily: DataFrame, min_drop_points: float = 10.0) -> DataF
     )
 
 
-def range_edges(readings: DataFrame, start_us: int, end_us: int) -> DataFrame:
-    """The readings a range needs: those inside ``[start, end)`` plus, per
-    tag, the last reading before the range and the first one at or after its
-    end.  The edges are hash aggregates (partial on the map side), so the
-    rows outside the range are never shuffled or sorted."""
-    us = epoch_us("time")
-    inside = readings.where((us >= F.lit(start_us)) & (us < F.lit(end_us)))
-    before = edge_reading(readings.where(us < F.lit(start_us)), "tag", last=True)
-    after = edge_reading(readings.where(us >= F.lit(end_us)), "tag", last=False)
-    cols = ["time", "tag", "value", "unit"]
-    return inside.select(*cols).unionByName(before.select(*cols)).unionByName(after.select(*cols))
+def range_rows(readings: DataFrame, start_us: int, end_us: int) -> DataFrame:
+    """The readings a range needs: those inside ``[start, end)`` plus, per tag,
+    those at the last time before it and at the first time from its end on.
+
+    Both times come from one aggregation over ``tag`` and ``time``, stored with
+    a row per tag, so that the readings themselves are scanned once.
+    """
+    spark, us = readings.sparkSession, epoch_us("time")
+    edges = readings.groupBy(F.col("tag").alias("_tag")).agg(
+        F.max(F.when(us < F.lit(start_us), us)).alias("_before"), F.min(F.when(us >= F.lit(end_us), us)).alias("_after")
+    )
+    folder = new_run_dir(spark, "range-edges")
+    edges.write.parquet(folder)
+    edges = spark.read.schema(edges.schema).parquet(folder)
+    right = F.broadcast(edges) if edges.count() <= BROADCAST_MAX_ROWS else edges
+    inside = (us >= F.lit(start_us)) & (us < F.lit(end_us))
+    joined = readings.join(right, readings["tag"].eqNullSafe(F.col("_tag")))
+    return joined.where(inside | (us == F.col("_before")) | (us == F.col("_after"))).select("time", "tag", "value", "unit")
 
 
 def window_availability(
@@ -141,7 +150,7 @@ def window_availability(
 ) -> DataFrame:
     """Availability per tag over ``[start, end)``: the part of each span inside
     the range counts, classified by the span's whole length."""
-    rows = range_edges(readings, start_us, end_us)
+    rows = range_rows(readings, start_us, end_us)
     spans = _state(
         classified_spans(rows, thresholds.running_above_value, thresholds.gap_seconds, chunk_seconds=chunk_seconds)
     )

@@ -111,7 +111,7 @@ def learn_running_threshold(
         j = values.join(centres, "tag", "inner")
         v = F.col("value").cast("double")
         idle = F.abs(v - F.col("c0")) <= F.abs(v - F.col("c1"))
-        n = F.col("n").cast("decimal(10,0)")
+        n = F.col("n").cast("decimal(18,0)")
         # Whole and fractional parts apart: a product with the count then keeps every decimal.
         whole = F.floor("value")
         fraction = F.pmod("value", F.lit(1)).cast("decimal(19,18)")

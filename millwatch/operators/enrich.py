@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.functions.columns import classify_status, flag_gap, micros_to_seconds, utc_date
-from millwatch.model import DEFAULT_THRESHOLDS, SILVER_COLUMNS, Thresholds
+from millwatch.model import DEFAULT_THRESHOLDS, Thresholds
 from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, link_neighbours
 
 # Copies of one reading are emitted in blocks of at most this many rows, so
@@ -47,6 +47,8 @@ def silver(
     running_above: float | Column | None = None,
     gap_seconds: float | Column | None = None,
     extra: tuple[str, ...] = (),
+    spans: bool = False,
+    fold_copies: bool = False,
 ) -> DataFrame:
     """Silver rows ``time, tag, value, unit, interval_seconds, is_gap, status, date``.
 
@@ -54,12 +56,16 @@ def silver(
     first copy carries the interval since the previous distinct reading, the
     others 0.  ``running_above`` and ``gap_seconds`` may be columns (per-tag
     thresholds carried in ``extra`` columns of ``readings``).
+
+    With ``spans`` each row also has ``previous_value``, the value that held
+    during its interval, so that totals need no second look at neighbours.
+    With ``fold_copies`` copies stay one row, with their number as ``copies``.
     """
     run_t = thresholds.running_above_value if running_above is None else running_above
     gap_t = thresholds.gap_seconds if gap_seconds is None else gap_seconds
     cols = ["tag", "time", "value", "unit", *extra]
-    seq = link_neighbours(readings.select(*cols), chunk_seconds)
-    rows = expand_copies(seq)
+    seq = link_neighbours(readings.select(*cols), chunk_seconds, carry=("value",) if spans else ())
+    rows = seq.withColumn("copy", F.lit(1)) if fold_copies else expand_copies(seq)
     interval = (
         F.when(F.col("copy") > 1, F.lit(0.0))
         .otherwise(micros_to_seconds(F.col("us") - F.col("prev_us")))
@@ -73,4 +79,6 @@ def silver(
         flag_gap(interval, _lit(gap_t)).alias("is_gap"),
         classify_status("value", _lit(run_t)).alias("status"),
         utc_date("time").alias("date"),
-    ).select(*SILVER_COLUMNS)
+        *([F.when(F.col("copy") > 1, F.col("value")).otherwise(F.col("prev_value")).alias("previous_value")] if spans else []),
+        *([F.col("n").alias("copies")] if fold_copies else []),
+    )

@@ -26,3 +26,19 @@ def with_running_totals(rows: DataFrame, keys: list[str], order: str, stretch: C
     summed = rows.select("*", *[F.sum(c).over(within).alias(name) for name, c in totals.items()])
     joined = summed.join(before, [*keys, "_stretch"])
     return joined.select(*[c for c in rows.columns if c != "_stretch"], *[(F.col(name) + F.col(f"_{name}")).alias(name) for name in totals])
+
+
+def exact_percentiles(counted: DataFrame, key: str, order: str, percents: dict[str, int], stretches: int = 256) -> DataFrame:
+    """``key`` and a column for each of ``percents``: the smallest value of ``order``
+    that at least so many percent of the key's rows do not exceed.
+
+    ``counted`` holds each distinct value of a key once, with its rows as ``n``.
+    Stretches of about equally many values come from a sketch; it only deals out
+    the work, so the result is exact.
+    """
+    grid = [i / stretches for i in range(1, stretches)]
+    bounds = counted.groupBy(key).agg(F.percentile_approx(order, grid, 10 * stretches).alias("_bounds"), F.sum("n").alias("_rows"))
+    rows = counted.join(bounds, key)
+    stretch = F.size(F.filter("_bounds", lambda bound: bound < F.col(order)))
+    reached = with_running_totals(rows.select(key, order, "n", "_rows", stretch.alias("_dealt")), [key], order, F.col("_dealt"), {"_reached": "n"})
+    return reached.groupBy(key).agg(*[F.min(F.when(F.col("_reached") * 100 >= F.col("_rows") * percent, F.col(order))).alias(name) for name, percent in percents.items()])

@@ -44,7 +44,8 @@ def exact_mean(c: str | Column) -> Column:
 
 def minute_average(source: DataFrame, key: str | None = None) -> DataFrame:
     """Mean value per UTC minute over all tags and units (``minute, avg_value``),
-    oldest first; with ``key="tag"`` per tag and minute with a ``readings`` count.
+    oldest first; with ``key="tag"`` per tag and minute with a ``readings`` count,
+    in any order.
 
     ``source`` carries the stored decimal ``value``.
     """
@@ -53,7 +54,7 @@ def minute_average(source: DataFrame, key: str | None = None) -> DataFrame:
     if key:
         aggs.append(F.count(F.lit(1)).alias("readings"))
     out = source.groupBy(*keys).agg(*aggs)
-    return out.orderBy(*([key] if key else []), "minute")
+    return out if key else out.orderBy("minute")
 
 
 def top_per_tag(

@@ -48,7 +48,7 @@ class BatchedBronze:
             folder = f"{self.root}/batches/{stream_id}/{number}"
             if not layers.layer_exists(self.spark, f"{folder}/_SUCCESS"):
                 self.written.add(folder)
-                layers.write_by_date(bronze_rows(batch), folder, whole=True)
+                layers.write_dates(bronze_rows(batch), folder)
 
         writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
         return writer.foreachBatch(step).start()
@@ -105,7 +105,7 @@ class BatchedBronze:
         if wanted:
             target = f"{self.root}/merged/{layers.version_name()}"
             old = self._rows([current[day] for day in wanted if day in current])
-            layers.write_by_date(new.where(F.col("date").isin(wanted)).unionByName(old), target, whole=True)
+            layers.write_dates(new.where(F.col("date").isin(wanted)).unionByName(old), target)
             current |= {day: f"{target}/date={day}" for day in wanted}
             self.written |= {current[day] for day in wanted}
         through |= {stream: numbers[-1] for stream, numbers in fresh.items()}

@@ -4,8 +4,7 @@ Writes replace only the dates present in what is written (dynamic partition
 overwrite), so a rerun never disturbs other days.  Rows are rebalanced by
 date before the write: Spark splits an oversized date into several tasks and
 merges small ones, so each task writes few files and no task writes a whole
-busy day alone.  Counts are observed during the write, so reporting them
-costs no second pass.
+busy day alone.  Counts come from the footers of the files written.
 """
 
 from __future__ import annotations
@@ -40,27 +39,37 @@ def micros_timestamps(spark: SparkSession):
             spark.conf.set(key, old)
 
 
-def write_by_date(df: DataFrame, path: str, partition: str = "date", whole: bool = False) -> int:
-    """Write ``df`` partitioned by ``partition``, replacing only the partitions
-    it contains (with ``whole``, everything); returns the number of rows written.
+def write_dates(df: DataFrame, path: str, partition: str = "date", whole: bool = True) -> None:
+    """Write ``df`` partitioned by ``partition``, replacing everything in ``path``
+    or, unless ``whole``, only the partitions that ``df`` contains.
 
     Within each task rows are sorted by date, tag and time, so each file
     holds a tag's readings together and its statistics let tag and time
     filters skip row groups.
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     order = [partition] + [c for c in ("tag", "time") if c in df.columns]
     with micros_timestamps(df.sparkSession):
         (
-            observed.hint("rebalance", partition)
+            df.hint("rebalance", partition)
             .sortWithinPartitions(*order)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static" if whole else "dynamic")
             .partitionBy(partition)
             .parquet(path)
         )
-    return int(obs.get["rows"])
+
+
+def write_by_date(df: DataFrame, path: str, partition: str = "date") -> int:
+    """Write ``df``, replacing only the partitions it contains;
+    returns the number of rows in their files.
+
+    The partitions are noted during the write.  A task that runs twice notes the
+    same ones again, so a lost executor does not change the count.
+    """
+    obs = Observation()
+    write_dates(df.observe(obs, F.collect_set(partition).alias("written")), path, partition, whole=False)
+    written = obs.get["written"]
+    return df.sparkSession.read.schema(df.schema).parquet(path).where(F.col(partition).isin(written)).count() if written else 0
 
 
 def append_once(spark: SparkSession, df: DataFrame, path: str, staging: str) -> None:
@@ -74,7 +83,7 @@ def append_once(spark: SparkSession, df: DataFrame, path: str, staging: str) ->
     if df.isEmpty():
         return
     if not layer_exists(spark, f"{staging}/_SUCCESS"):
-        write_by_date(df, staging, whole=True)
+        write_dates(df, staging)
     fs, source = _fs(spark, staging)
     for folder in fs.listStatus(source):
         if not folder.isDirectory():

@@ -218,6 +218,33 @@ SELECT tag, r AS running_seconds, s AS stopped_seconds, g AS gap_seconds, {PERCE
        running_threshold, gap_threshold
 FROM t WHERE n >= 2"""
 
+CLEANED_REFRESH_RUN = f"""
+WITH judged AS (
+    SELECT {CANON} AS tag, time, CAST(value AS DOUBLE) AS value, unit,
+           {_blank('tag')} OR {_blank('unit')} OR CAST(value AS DOUBLE) IN (-999, 9999.99) AS bad
+    FROM sensor_readings
+),
+clean AS (
+    SELECT tag, time, value, unit, count(*) AS copies FROM judged WHERE NOT bad GROUP BY ALL
+),
+sp AS (
+    SELECT c.*, coalesce(m.running_above_value, {RUNNING_ABOVE}) AS rt, coalesce(m.gap_seconds, {GAP_SECONDS}) AS gt,
+           lead(epoch_us(c.time)) OVER (PARTITION BY c.tag ORDER BY c.time, c.value, c.unit) - epoch_us(c.time) AS d
+    FROM clean c LEFT JOIN machines m ON m.tag = c.tag
+),
+t AS (
+    SELECT tag, count(*) AS n, CAST(sum(copies - 1) AS BIGINT) AS repeated,
+           CAST(sum(CASE WHEN d / 1e6 <= gt AND value > rt THEN d ELSE 0 END) AS BIGINT) / 1e6 AS r,
+           CAST(sum(CASE WHEN d / 1e6 <= gt AND NOT (value > rt) THEN d ELSE 0 END) AS BIGINT) / 1e6 AS s,
+           CAST(sum(CASE WHEN d / 1e6 > gt THEN d ELSE 0 END) AS BIGINT) / 1e6 AS g
+    FROM sp GROUP BY tag
+),
+q AS (SELECT tag, count(*) AS held_back FROM judged WHERE bad GROUP BY tag)
+SELECT tag AS canonical_tag, n AS clean_readings, coalesce(held_back, 0) AS quarantined_readings,
+       repeated AS repeated_readings, r AS running_seconds, s AS stopped_seconds, g AS gap_seconds,
+       {PERCENT} AS availability_percent
+FROM t LEFT JOIN q USING (tag) WHERE n >= 2"""
+
 CANONICAL_TAG_AVAILABILITY = (
     AVAILABILITY.replace(
         "FROM sensor_readings\n)",
@@ -764,6 +791,7 @@ QUERIES: dict[str, str] = {
     "incremental_ingest": INCREMENTAL_INGEST,
     "late_silver_refresh": LATE_SILVER_REFRESH,
     "availability_after_increment": AVAILABILITY_AFTER_INCREMENT,
+    "cleaned_refresh_run": CLEANED_REFRESH_RUN,
     "layer_counts": LAYER_COUNTS,
     "layer_reconciliation": LAYER_RECONCILIATION,
     "streaming_bronze_append": BRONZE,

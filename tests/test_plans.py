@@ -88,6 +88,16 @@ def test_scan_reads_only_needed_columns(spark, small):
     assert "ReadSchema: struct<time:timestamp,tag:string>" in p
 
 
+def test_range_scans_the_readings_once(spark, small):
+    assert plan(jobs.availability_window(spark, small)).count("sensor_readings.parquet") <= 2  # the two branches share an exchange
+
+
+def test_overview_scans_the_readings_once(spark, small):
+    df = jobs.status_overview(spark, small)
+    df.collect()
+    assert plan(df).split("== Initial Plan ==")[0].count("FileScan parquet") == 1
+
+
 @pytest.mark.parametrize("name", ["availability", "mtbf"])
 def test_readings_are_shuffled_once(spark, small, name):
     df = getattr(jobs, name)(spark, small)
