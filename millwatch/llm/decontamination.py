@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millwatch.llm.texts import buffers, id_type, share, slices, split_words
+from millwatch.session import new_run_dir
 
 WINDOW = 13
 #: Free places between two documents, so that no phrase reaches from one into the next.
@@ -159,25 +160,44 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
     return rows.mapInArrow(searched, "segment bigint, place int, ranges array<struct<first: bigint, end: bigint>>, items array<string>")
 
 
-def contamination(index: DataFrame, benchmark: DataFrame, length: int = WINDOW, items_at_once: int = 20_000) -> DataFrame:
+def benchmark_pieces(benchmark: DataFrame, length: int, piece_windows: int = 4096) -> DataFrame:
+    """``item_id`` (as text), ``text`` and ``windows``: items cut into pieces of at most so many windows.
+
+    A piece shares its last ``length - 1`` words with the next one, so each run of
+    ``length`` words lies in exactly one piece.  Equal pieces come once.
+    """
+    lower = F.translate(F.col("text").cast("string"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = F.filter(F.split(lower, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), lambda word: word != "")
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words.alias("words")).where("item_id is not null and size(words) > 0")
+    last = F.greatest(F.size("words") - length, F.lit(0))
+    cut = items.select("item_id", "words", last.alias("last"), F.explode(F.sequence(F.lit(0), last, F.lit(piece_windows))).alias("first"))
+    text = F.array_join(F.slice("words", F.col("first") + 1, F.lit(piece_windows + length - 1)), " ")
+    return cut.select("item_id", text.alias("text"), F.least(F.col("last") - F.col("first") + 1, F.lit(piece_windows)).alias("windows")).distinct()
+
+
+def contamination(index: DataFrame, benchmark: DataFrame, length: int = WINDOW, windows_at_once: int = 500_000) -> DataFrame:
     """Per document: ``doc_id, n_words, n_hit, items`` for the ``item_id, text`` rows of ``benchmark``.
 
     A word is hit if it lies in any occurrence of a run of ``length`` words of
     an item; ``items`` are the sorted ids, as text, of the items met.  The test
-    set is searched in blocks of about ``items_at_once`` items, so its size
-    never has to fit into one task.  Null texts have no words; items without an
-    id are left out.
+    set is cut by tasks and stored, then searched for in blocks of about
+    ``windows_at_once`` windows: the driver and each task hold one block at a
+    time, however large the test set or an item is.  Null texts have no words;
+    items without an id are left out.
     """
-    benchmark = benchmark.where("item_id is not null").select("item_id", "text")
-    blocks = 1 + benchmark.count() // items_at_once
-    parts = [benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == k).orderBy("item_id").collect() for k in range(blocks)]
-    found = [search(index, windows([tuple(r) for r in part], length)) for part in parts if part]
+    spark, folder = index.sparkSession, new_run_dir(index.sparkSession, "passages")
+    pieces = benchmark_pieces(benchmark, length)
+    pieces.write.parquet(f"{folder}/pieces")
+    pieces = spark.read.schema(pieces.schema).parquet(f"{folder}/pieces")
+    blocks = -(-(pieces.agg(F.sum("windows")).first()[0] or 0) // windows_at_once)
     documents = index.select("segment", F.posexplode("documents").alias("place", "d")).select("segment", "place", "d.doc_id", "d.n_words")
-    if not found:
+    if not blocks:
         return documents.select("doc_id", "n_words", F.lit(0).cast("bigint").alias("n_hit"), F.array().cast("array<string>").alias("items"))
-    hits = found[0]
-    for more in found[1:]:
-        hits = hits.unionByName(more)
+    for block in range(blocks):
+        part = pieces.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect()
+        if part:
+            search(index, windows([tuple(row) for row in part], length)).write.parquet(f"{folder}/hits/block={block}")
+    hits = spark.read.parquet(f"{folder}/hits")
     hits = hits.groupBy("segment", "place").agg(F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
     covered = F.aggregate(
         "ranges", F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0).cast("bigint").alias("reach")),

@@ -168,7 +168,7 @@ def plain_contamination(text, items):
     return len(own), len(hit), sorted(met)
 
 
-@pytest.mark.parametrize("at_once", [20_000, 2])
+@pytest.mark.parametrize("at_once", [500_000, 400])
 def test_contamination(spark, docs, data_root, at_once):
     from tests.llm.conftest import PASSAGE
 
@@ -177,11 +177,20 @@ def test_contamination(spark, docs, data_root, at_once):
     path = new_run_dir(spark, "index")
     decontamination.build_index(docs).write.parquet(path)
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
-    got = decontamination.contamination(spark.read.parquet(path), benchmark, items_at_once=at_once * 10)
+    got = decontamination.contamination(spark.read.parquet(path), benchmark, windows_at_once=at_once)
     want = Counter((str(r.doc_id), *map(str, plain_contamination(r.text, [i for i in items if i[0] is not None]))) for r in docs.select("doc_id", "text").collect())
     assert rows(got, "doc_id", "n_words", "n_hit", "items") == want
 
 
+@pytest.mark.parametrize("at_once", [1, 3, 100])
+def test_pieces_of_items_keep_every_window_once(spark, at_once):
+    items = [("long", "A b-C d e f1 ü g h"), ("long", "A b-C d e f1 ü g h"), ("short", " x, y"), ("none", " .,"), ("null", None), (None, "a b c d")]
+    pieces = decontamination.benchmark_pieces(spark.createDataFrame(items, "item_id string, text string"), 3, at_once)
+    want = [("long", "a b c d e f1 ü g h".split()[i : i + 3]) for i in range(7)] + [("short", ["x", "y"])]
+    got = [(r.item_id, r.text.split()[i : i + 3]) for r in pieces.collect() for i in range(r.windows)]
+    assert sorted(got) == sorted(want)
+
+
 def test_proximity_allows_words_to_stand_apart(spark):
     docs = spark.createDataFrame([(1, "red green blue"), (2, "red and green blue"), (3, "red a b c d green blue"), (4, "red"), (5, "green blue")], "doc_id bigint, text string")
     path = new_run_dir(spark, "index")
