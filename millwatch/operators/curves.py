@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millwatch.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, epoch_us, floor_us, from_epoch_us, micros_to_seconds, utc_date
@@ -17,6 +17,7 @@ from millwatch.operators.calendar import cut_by_period
 from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS
 from millwatch.operators.thresholds import join_small
 from millwatch.operators.totals import with_running_totals
+from millwatch.session import new_run_dir
 
 
 def chart_series(readings: DataFrame, columns: int = 1000) -> DataFrame:
@@ -70,27 +71,84 @@ def level_shifts(readings: DataFrame) -> DataFrame:
     earlier part, the score changes by how many of the tag's readings are higher
     less how many are lower, whatever their time.  So scores are running totals
     over time of a figure that comes from running totals over values.
+
+    The readings are dealt out twice, by stretches of value and by days.  What
+    one stretch or day must know of the others is a row for each of them, and the
+    best split is stored, so that the medians do not search for it again.
     """
-    rows = readings.select("tag", epoch_us("time").alias("us"), "value")
-    values = rows.groupBy("tag", "value").agg(F.count(F.lit(1)).alias("n"))
-    sizes = rows.groupBy("tag").agg(F.count(F.lit(1)).alias("size"))
-    ranked = with_running_totals(values, ["tag"], "value", F.floor("value"), {"up_to": "n"}).join(sizes, "tag")
-    weights = ranked.select("tag", "value", "size", (F.col("size") - 2 * F.col("up_to") + F.col("n")).alias("weight"))
-    moments = rows.groupBy("tag", "us", "value").agg(F.count(F.lit(1)).alias("n")).join(weights, ["tag", "value"])
-    moments = moments.groupBy("tag", "us", "size").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("weight")).alias("weight"))
-    passed = with_running_totals(moments, ["tag"], "us", floor_us("us", MICROS_PER_DAY), {"before": "n", "score": "weight"})
-    splits = passed.select("tag", "us", "size", (F.col("before") - F.col("n")).alias("before"), (F.col("score") - F.col("weight")).alias("score"))
-    best = splits.where("before > 0 and score != 0").groupBy("tag", "size").agg(F.max(F.struct(F.abs("score").alias("most"), (-F.col("us")).alias("us"), "score", "before")).alias("b"))
-    best = best.select("tag", (-F.col("b.us")).alias("shift_us"), "b.score", "b.before", (F.col("size") - F.col("b.before")).alias("after"))
-
-    later = F.col("us") >= F.col("shift_us")
-    parts = join_small(rows, best, "tag", "inner").groupBy("tag", later.alias("later"), "value", F.when(later, F.col("after")).otherwise(F.col("before")).alias("size")).agg(F.count(F.lit(1)).alias("n"))
-    halves = with_running_totals(parts, ["tag", "later"], "value", F.floor("value"), {"up_to": "n"}).where("2 * up_to >= size")
-    medians = halves.groupBy("tag").agg(F.min(F.when(~F.col("later"), F.col("value"))).alias("level_before"), F.min(F.when(F.col("later"), F.col("value"))).alias("level_after"))
+    spark = readings.sparkSession
+    rows = readings.select("tag", epoch_us("time").alias("us"), "value", F.floor("value").alias("_stretch"))
+    found = _best_splits(_rank_weights(rows))
+    folder = new_run_dir(spark, "level-shifts")
+    found.write.parquet(folder)
+    best = spark.read.schema(found.schema).parquet(folder)
+    medians = _levels(rows, best).groupBy("tag").agg(
+        F.min(F.when(~F.col("later"), F.col("level"))).alias("level_before"), F.min(F.when(F.col("later"), F.col("level"))).alias("level_after")
+    )
     strength = F.col("score") / (F.col("before").cast("double") * F.col("after"))
     return best.join(medians, "tag").select("tag", from_epoch_us("shift_us").alias("shift_time"), "score", strength.alias("strength"), "level_before", "level_after")
 
 
+def _rank_weights(rows: DataFrame) -> DataFrame:
+    """``tag, us, weight``: how many of its tag's readings are higher than each reading, less how many are lower."""
+    whole = Window.partitionBy("tag")
+    held = rows.groupBy("tag", "_stretch").agg(F.count(F.lit(1)).alias("_held"))
+    held = held.select("tag", "_stretch", (F.sum("_held").over(whole.orderBy("_stretch")) - F.col("_held")).alias("_below"), F.sum("_held").over(whole).alias("_size"))
+    # Hashing the few stretches spares a sort of the readings; the window needs no other shuffle.
+    placed = rows.join(held.hint("shuffle_hash"), ["tag", "_stretch"])
+    by_value = Window.partitionBy("tag", "_stretch").orderBy("value")
+    lower, up_to = F.rank().over(by_value) - 1, F.count(F.lit(1)).over(by_value)
+    return placed.select("tag", "us", (F.col("_size") - 2 * F.col("_below") - lower - up_to).alias("weight"))
+
+
+def _best_splits(weights: DataFrame) -> DataFrame:
+    """``tag, shift_us, score, before, after``: each tag's split with the score furthest from 0, the earliest of equals.
+
+    Scores of earlier days shift all scores of a day alike, so only a day's
+    highest and lowest can be the one.
+    """
+    days = weights.withColumn("_day", floor_us("us", MICROS_PER_DAY))
+    earlier = Window.partitionBy("tag", "_day").orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
+    splits = days.select("tag", "_day", "us", "weight", F.coalesce(F.sum("weight").over(earlier), F.lit(0)).alias("score"), F.count(F.lit(1)).over(earlier).alias("before"))
+    ends = splits.groupBy("tag", "_day").agg(
+        F.sum("weight").alias("weight"),
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.struct("score", (-F.col("us")).alias("_us"), "before")).alias("high"),
+        F.min(F.struct("score", "us", "before")).alias("low"),
+    )
+    whole = Window.partitionBy("tag")
+    so_far = whole.orderBy("_day")
+    ends = ends.select(
+        "tag", "high", "low",
+        (F.sum("weight").over(so_far) - F.col("weight")).alias("_score"),
+        (F.sum("n").over(so_far) - F.col("n")).alias("_before"),
+        F.sum("n").over(whole).alias("size"),
+    )
+    either = [F.struct(us.alias("us"), F.col(f"{end}.score").alias("score"), F.col(f"{end}.before").alias("before")) for end, us in (("high", -F.col("high._us")), ("low", F.col("low.us")))]
+    # Exploded after the sums above: in one select with them, each day would count twice.
+    ends = ends.select("tag", "size", "_score", "_before", F.explode(F.array(*either)).alias("s"))
+    splits = ends.select("tag", "size", "s.us", (F.col("_score") + F.col("s.score")).alias("score"), (F.col("_before") + F.col("s.before")).alias("before"))
+    best = splits.where("score != 0").groupBy("tag", "size").agg(F.max(F.struct(F.abs("score").alias("most"), (-F.col("us")).alias("us"), "score", "before")).alias("b"))
+    return best.select("tag", (-F.col("b.us")).alias("shift_us"), "b.score", "b.before", (F.col("size") - F.col("b.before")).alias("after"))
+
+
+def _levels(rows: DataFrame, best: DataFrame) -> DataFrame:
+    """``tag, later, level``: the median of the readings before and from each tag's split on.
+
+    Counts by stretches of value tell which stretch holds it; only the readings
+    of that stretch are dealt out.
+    """
+    part = ["tag", "later"]
+    parted = join_small(rows, best.select("tag", "shift_us"), "tag", "inner").withColumn("later", F.col("us") >= F.col("shift_us"))
+    held = parted.groupBy(*part, "_stretch").agg(F.count(F.lit(1)).alias("_held"))
+    whole = Window.partitionBy(*part)
+    held = held.select(*part, "_stretch", "_held", F.sum("_held").over(whole.orderBy("_stretch")).alias("_up_to"), F.sum("_held").over(whole).alias("_size"))
+    middle = held.where("2 * _up_to >= _size and 2 * (_up_to - _held) < _size").select(*part, "_stretch", (F.col("_up_to") - F.col("_held")).alias("_below"), "_size")
+    values = join_small(parted, middle, [*part, "_stretch"], "inner").groupBy(*part, "_below", "_size", "value").agg(F.count(F.lit(1)).alias("n"))
+    reached = with_running_totals(values, part, "value", F.floor(F.col("value") * 1000), {"up_to": "n"}).where("2 * (_below + up_to) >= _size")
+    return reached.groupBy(*part).agg(F.min("value").alias("level"))
+
+
 HOURS = 24
 
 

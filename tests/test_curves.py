@@ -99,3 +99,10 @@ def test_chart_keeps_every_peak(spark):
     r = got["M1", 0]
     assert (r.first_value, r.last_value, r.min_value, r.min_time, r.max_value, r.max_time) == (5.0, 7.0, -999.0, at(2), 9.0, at(1))
     assert (got["alone", 0].first_value, got["alone", 0].last_value) == (2.0, 3.0)
+
+
+def test_level_shifts_deal_out_the_readings_few_times(spark):
+    df = curves.level_shifts(readings(spark, "0:5 1:9 2:3 3:30 4:31 5:30"))
+    assert df.count() == 1
+    # Twice for the splits, which are stored by now; what is left is for the medians alone.
+    assert df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning") <= 12
