@@ -19,6 +19,7 @@ from millwatch.operators.enrich import silver
 from millwatch.operators.episodes import state_episodes
 from millwatch.sources.tables import normalize_readings
 from tests.oracle import diff, norm
+from tests.util import readings
 
 T = Thresholds(40.0, 30.0)
 BASE = dt.datetime(2026, 6, 8, 23, 59, 0)
@@ -124,3 +125,13 @@ def test_hot_chunks_are_cut_finer(spark, rows):
         assert diff(spark_rows(state_episodes(r, T)), sql_rows(rows, sql_statements.STATE_EPISODES)) is None
     finally:
         sequence.MAX_ROWS_PER_CHUNK = old
+
+
+def test_more_readings_are_shared_by_more_tasks(spark, monkeypatch):
+    from millwatch.operators import sequence
+
+    monkeypatch.setattr(sequence, "READINGS_PER_TASK", 1)
+    linked = sequence.link_neighbours(readings(spark, " ".join(f"{7200 * i}:55" for i in range(40))))
+    plan = linked._jdf.queryExecution().executedPlan().toString()
+    assert any("Exchange hashpartitioning(tag" in line and "_chunk" in line and ", 40)" in line for line in plan.splitlines())
+    assert [r.us - r.prev_us for r in linked.collect() if r.prev_us is not None] == [7_200_000_000] * 39
