@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from millwatch.functions.columns import MICROS_PER_SECOND, floor_us, micros_to_seconds, utc_date
 from millwatch.model import DEFAULT_THRESHOLDS, READING_COLUMNS
 from millwatch.operators.sequence import DEFAULT_CHUNK_SECONDS, distinct_sequence
-from millwatch.operators.totals import with_running_totals
+from millwatch.operators.thresholds import join_small
+from millwatch.session import new_run_dir
 
 
 def availability_trend(daily: DataFrame) -> DataFrame:
@@ -57,17 +58,30 @@ def line_mtbf(per_tag: DataFrame, machines: DataFrame) -> DataFrame:
 def gap_threshold_suggestion(readings: DataFrame, chunk_seconds: float = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Twice the 90th percentile of each tag's intervals, and the share of time that it would call blind.
 
-    Intervals lie between distinct times.  They are counted by length first, so
-    the exact percentile is a running total over a tag's distinct lengths.
+    Intervals lie between distinct times.  They are found once and stored.  Their
+    counts by tenths of a second tell which tenth holds the percentile, and only
+    intervals of that tenth are told apart: at most 100,000 lengths for a tag.
     """
+    spark = readings.sparkSession
     times = readings.select("time", "tag", F.lit(0.0).alias("value"), F.lit("").alias("unit"))
-    steps = distinct_sequence(times, chunk_seconds).where("prev_us is not null").select("tag", (F.col("us") - F.col("prev_us")).alias("length"))
-    counted = steps.groupBy("tag", "length").agg(F.count(F.lit(1)).alias("n"))
-    totals = counted.groupBy("tag").agg(F.sum("n").alias("intervals"), F.sum(F.col("n") * F.col("length")).alias("total_us"))
-    reached = with_running_totals(counted, ["tag"], "length", floor_us("length", MICROS_PER_SECOND // 10), {"reached": "n"}).join(totals, "tag").where(F.col("reached") * 10 >= F.col("intervals") * 9)
-    p90 = reached.groupBy("tag", "intervals", "total_us").agg(F.min("length").alias("p90_us"))
-    blind = F.sum(F.when(F.col("length") > 2 * F.col("p90_us"), F.col("length") * F.col("n")).otherwise(0))
-    found = counted.join(p90, "tag").groupBy("tag", "intervals", "total_us", "p90_us").agg(blind.alias("blind_us"))
+    found = distinct_sequence(times, chunk_seconds).where("prev_us is not null").select("tag", (F.col("us") - F.col("prev_us")).alias("length"))
+    folder = new_run_dir(spark, "intervals")
+    found.write.parquet(f"{folder}/steps")
+    steps = spark.read.schema(found.schema).parquet(f"{folder}/steps").withColumn("_tenth", floor_us("length", MICROS_PER_SECOND // 10))
+
+    whole = Window.partitionBy("tag")
+    tenths = steps.groupBy("tag", "_tenth").agg(F.count(F.lit(1)).alias("n"), F.sum("length").alias("us"))
+    tenths = tenths.select("tag", "_tenth", "n", F.sum("n").over(whole.orderBy("_tenth")).alias("up_to"), F.sum("n").over(whole).alias("intervals"), F.sum("us").over(whole).alias("total_us"))
+    holds = tenths.where("up_to * 10 >= intervals * 9 and (up_to - n) * 10 < intervals * 9").select("tag", "_tenth", (F.col("up_to") - F.col("n")).alias("below"), "intervals", "total_us")
+    totals = ["tag", "intervals", "total_us"]
+    lengths = join_small(steps, holds, ["tag", "_tenth"], "inner").groupBy(*totals, "below", "length").agg(F.count(F.lit(1)).alias("n"))
+    reached = lengths.withColumn("reached", F.col("below") + F.sum("n").over(whole.orderBy("length")))
+    p90 = reached.where("reached * 10 >= intervals * 9").groupBy(*totals).agg(F.min("length").alias("p90_us"))
+    p90.write.parquet(f"{folder}/p90")
+    p90 = spark.read.schema(p90.schema).parquet(f"{folder}/p90")
+
+    blind = F.sum(F.when(F.col("length") > 2 * F.col("p90_us"), F.col("length")).otherwise(0))
+    found = join_small(steps, p90, "tag", "inner").groupBy(*totals, "p90_us").agg(blind.alias("blind_us"))
     return found.select(
         "tag",
         "intervals",

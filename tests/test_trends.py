@@ -54,3 +54,10 @@ def test_threshold_learning_goes_on_until_no_reading_moves(spark):
             break
         before = len(idle)
     assert row.idle_readings == len(idle) and abs(row.threshold - (low + high) / 2) < 1e-6
+
+
+def test_gap_suggestion_finds_the_intervals_once(spark):
+    df = trends.gap_threshold_suggestion(readings(spark, "0:1 2:1 4:1 7:1 60:1"))
+    assert df.count() == 1
+    # What is left to do reads stored intervals: readings are neither sorted nor linked again.
+    assert "Window" not in df._jdf.queryExecution().executedPlan().toString()
