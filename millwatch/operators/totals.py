@@ -7,9 +7,14 @@ sums of the stretches before it are added.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millwatch.operators.thresholds import join_small
+
 
 def with_running_totals(rows: DataFrame, keys: list[str], order: str, stretch: Column, totals: dict[str, str]) -> DataFrame:
     """``rows`` with a column for each of ``totals`` (name to summed column): the
@@ -28,17 +33,22 @@ def with_running_totals(rows: DataFrame, keys: list[str], order: str, stretch: C
     return joined.select(*[c for c in rows.columns if c != "_stretch"], *[(F.col(name) + F.col(f"_{name}")).alias(name) for name in totals])
 
 
-def exact_percentiles(counted: DataFrame, key: str, order: str, percents: dict[str, int], stretches: int = 256) -> DataFrame:
+def exact_percentiles(counted: DataFrame, key: str, order: str, percents: dict[str, int], stretches: int = 1000) -> DataFrame:
     """``key`` and a column for each of ``percents``: the smallest value of ``order``
     that at least so many percent of the key's rows do not exceed.
 
     ``counted`` holds each distinct value of a key once, with its rows as ``n``.
-    Stretches of about equally many values come from a sketch; it only deals out
-    the work, so the result is exact.
+    Counts by whole numbers tell between which two of them a percentile lies;
+    only the values there are put in order, ``stretches`` to each whole number.
     """
-    grid = [i / stretches for i in range(1, stretches)]
-    bounds = counted.groupBy(key).agg(F.percentile_approx(order, grid, 10 * stretches).alias("_bounds"), F.sum("n").alias("_rows"))
-    rows = counted.join(bounds, key)
-    stretch = F.size(F.filter("_bounds", lambda bound: bound < F.col(order)))
-    reached = with_running_totals(rows.select(key, order, "n", "_rows", stretch.alias("_dealt")), [key], order, F.col("_dealt"), {"_reached": "n"})
-    return reached.groupBy(key).agg(*[F.min(F.when(F.col("_reached") * 100 >= F.col("_rows") * percent, F.col(order))).alias(name) for name, percent in percents.items()])
+    rows = counted.select(key, order, "n", F.floor(order).alias("_whole"))
+    all_rows = Window.partitionBy(key)
+    held = rows.groupBy(key, "_whole").agg(F.sum("n").alias("_held"))
+    held = held.select(key, "_whole", "_held", F.sum("_held").over(all_rows.orderBy("_whole")).alias("_up_to"), F.sum("_held").over(all_rows).alias("_rows"))
+    below = F.col("_up_to") - F.col("_held")
+    holds = [(F.col("_up_to") * 100 >= F.col("_rows") * p) & (below * 100 < F.col("_rows") * p) for p in percents.values()]
+    near = held.where(reduce(or_, holds)).select(key, "_whole", below.alias("_below"), "_rows")
+    values = join_small(rows, near, [key, "_whole"], "inner")
+    reached = with_running_totals(values, [key, "_whole"], order, F.floor(F.col(order) * stretches), {"_reached": "n"})
+    up_to = (F.col("_below") + F.col("_reached")) * 100
+    return reached.groupBy(key).agg(*[F.min(F.when(up_to >= F.col("_rows") * percent, F.col(order))).alias(name) for name, percent in percents.items()])

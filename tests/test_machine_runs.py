@@ -95,3 +95,10 @@ def test_exact_percentiles(spark, stretches):
     spread = np.sort(np.repeat([v for k, v, _ in rows if k == "a"], [n for k, _, n in rows if k == "a"]))
     want = [spread[-(-p * len(spread) // 100) - 1] for p in (5, 95, 100)]
     assert {r.k: list(r)[1:] for r in found.collect()} == {"a": want, "b": [1.0] * 3}
+
+
+def test_percentiles_order_only_the_values_near_them(spark):
+    counted = spark.createDataFrame([("a", float(v), 1) for v in range(100)], "k string, v double, n long")
+    found = exact_percentiles(counted, "k", "v", {"p5": 5, "p95": 95})
+    assert [tuple(r) for r in found.collect()] == [("a", 4.0, 94.0)]
+    assert "percentile_approx" not in found._jdf.queryExecution().optimizedPlan().toString()
