@@ -70,10 +70,10 @@ def ended_spans(running_above: float | Column, gap_seconds: float | Column, pref
     return [F.sum(F.when(kind, length).otherwise(0)).alias(prefix + name) for name, kind in kinds.items()]
 
 
-def _write_version(df: DataFrame, table_dir: str) -> DataFrame:
+def _write_version(df: DataFrame, table_dir: str, like: DataFrame | None = None) -> DataFrame:
     """Write ``df`` by date as a new version of a layer and read that version back."""
     version = f"{table_dir}/{layers.version_name()}"
-    layers.write_dates(df, version)
+    layers.write_dates(df, version, like=like)
     return df.sparkSession.read.schema(df.schema).parquet(version)
 
 
@@ -107,7 +107,7 @@ def cleaned_run(
     good = with_machine_thresholds(spark, good, machines, defaults)
     own = ("running_threshold", "gap_threshold")
     rows = silver(good, running_above=F.col(own[0]), gap_seconds=F.col(own[1]), extra=own, spans=True, fold_copies=True)
-    stored = _write_version(rows, paths.silver)
+    stored = _write_version(rows, paths.silver, like=bronze)
 
     totals = with_machine_thresholds(spark, stored, machines, defaults).groupBy("tag").agg(
         F.count(F.lit(1)).alias("clean_readings"),
@@ -164,7 +164,7 @@ def recalibrate(spark: SparkSession, root: str, work_dir: str, defaults: Thresho
     learned = _replace(learn_thresholds(spark, readings, work_dir, defaults), f"{root}/thresholds")
     own = ("running_threshold", "gap_threshold")
     rows = silver(join_small(readings, learned, "tag", "inner"), running_above=F.col(own[0]), gap_seconds=F.col(own[1]), extra=own, spans=True)
-    stored = _write_version(rows, paths.silver)
+    stored = _write_version(rows, paths.silver, like=layers.read_bronze(spark, paths.bronze))
 
     totals = join_small(stored, learned, "tag", "inner").groupBy("tag", *own).agg(
         F.count(F.lit(1)).alias("readings"),
