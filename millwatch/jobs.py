@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millwatch.functions.columns import canonical_tag, canonical_unit, classify_status
+from millwatch.functions.columns import canonical_tag, canonical_unit, classify_status, utc_date
 from millwatch.functions.labels import label_columns, locale_labels
 from millwatch.model import DEFAULT_THRESHOLDS, GOLD_COLUMNS
 from millwatch.operators import availability as avail
@@ -351,7 +351,7 @@ def machine_threshold_silver(spark: SparkSession, data_dir: str) -> DataFrame:
         extra=("running_threshold", "gap_threshold"),
     )
     out = new_run_dir(spark, "silver-thresholds")
-    layers.write_by_date(s, out)
+    layers.write_by_date(s, out, like=r.select(utc_date("time").alias("date")))
     return layers.read_silver(spark, out)
 
 
