@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from millwatch.plans import pipeline
+from millwatch.operators import sequence
+from millwatch.plans import incremental, pipeline
 from millwatch.sources import layers
 from tests.util import source
 
@@ -49,3 +50,13 @@ def test_layers_are_dealt_out_by_the_rows_they_derive_from(spark, work_dir, monk
     assert pipeline.write_silver(spark, paths.bronze, paths.silver) == 1000
     for path in (paths.bronze, paths.silver):
         assert max(rows_per_file(spark.read.parquet(path))) < 170
+
+
+def test_merge_compares_few_readings_in_each_task(spark, work_dir, monkeypatch):
+    monkeypatch.setattr(sequence, "READINGS_PER_TASK", 20)
+    bronze = f"{work_dir}/bronze"
+    pipeline.write_bronze(source(spark, " ".join(f"{i}:55" for i in range(500))), bronze)
+    increment = source(spark, " ".join(f"{i}:55" for i in range(400, 1000)))
+    assert incremental.merge_increment(spark, bronze, increment, f"{work_dir}/work").rows_added == 500
+    assert layers.read_bronze(spark, bronze).distinct().count() == 1000
+    assert max(rows_per_file(spark.read.parquet(f"{work_dir}/work/bronze-extra"))) < 50
